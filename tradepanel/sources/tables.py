@@ -60,3 +60,8 @@ class StudyTables:
     @property
     def trade_flows(self) -> DataFrame:
         return self._read("trade_flows").select(*TRADE_COLUMNS)
+
+    @property
+    def trade_flows_all_columns(self) -> DataFrame:
+        """The extract as stored, for checks that compare whole rows."""
+        return self._read("trade_flows")
