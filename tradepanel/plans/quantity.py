@@ -15,7 +15,7 @@ from tradepanel.functions.rules import DEVIATION, RATIO, RuleGrid, surge_flag, t
 from tradepanel.operators import aggregates, cleaning, curves, groups, reshape, sweep, windows
 from tradepanel.plans.study import SurgeStudy
 from tradepanel.session import fresh_folder
-from tradepanel.sources import balance, reports
+from tradepanel.sources import balance, csv_files, reports, store
 
 SERIES = list(SERIES_KEYS)
 
@@ -38,6 +38,38 @@ def load_balance_observations(spark: SparkSession, folder: str) -> DataFrame:
     return _write_table(study.observations, f"{out}/observations")
 
 
+def balance_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw lines as one CSV file per source file, then load that folder.
+
+    Each file keeps its own header (only the years it carries), and the folder is
+    read header by header, so the observations equal those of the raw table.
+    """
+    study = SurgeStudy(spark, folder)
+    out = csv_files.write_balance_csv(study.lines, fresh_folder(spark, "balance-csv"))
+    return balance.load_observations(csv_files.read_balance_csv(spark, out))
+
+
+# Files that arrive at or after this time form the new batch of the merge job.
+MERGE_CUT = "2017-06-01 00:00:00"
+
+
+def observations_incremental_merge(spark: SparkSession, folder: str, cut: str = MERGE_CUT
+                                   ) -> DataFrame:
+    """Store the observations of files before ``cut``, then merge the later files in.
+
+    The merge is run twice to show that it is idempotent; the stored table after
+    it equals the load of the whole table.
+    """
+    lines = SurgeStudy(spark, folder).lines
+    arrived = F.col("file_time") < F.to_timestamp(F.lit(cut))
+    out = fresh_folder(spark, "observation-store")
+    observations, quarantine = f"{out}/observations", f"{out}/quarantine"
+    store.merge_lines(lines.where(arrived), observations, quarantine)
+    for _ in range(2):
+        store.merge_lines(lines.where(~arrived), observations, quarantine)
+    return spark.read.parquet(observations).select(*balance.OBSERVATION_COLUMNS)
+
+
 def malformed_balance_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines left out because a code is not a number, with the failing column."""
     return SurgeStudy(spark, folder).quarantine
@@ -252,7 +284,7 @@ def _country_by_year(study: SurgeStudy) -> DataFrame:
         *SERIES, "year", "rule", F.coalesce("surge", F.lit(0)).cast("bigint").alias("surges"))
 
 
-def _country_by_period(study: SurgeStudy) -> DataFrame:
+def country_period_table(study: SurgeStudy) -> DataFrame:
     flags = study.with_periods(study.flags())
     return flags.groupBy(*SERIES, "period", "rule").agg(
         aggregates.surges_sum().alias("surges"))
@@ -261,7 +293,7 @@ def _country_by_period(study: SurgeStudy) -> DataFrame:
 def country_surges_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Surges per series, five-year period and rule; written as a CSV report."""
     study = SurgeStudy(spark, folder)
-    table = _country_by_period(study)
+    table = country_period_table(study)
     reports.write_report_csv(table, fresh_folder(spark, "reports"), "surges_countries_by_periods",
                              run_date=reports.today())
     return table
@@ -272,12 +304,12 @@ def _regional(country: DataFrame, members: DataFrame, keys: list[str]) -> DataFr
     return joined.groupBy("group_name", *keys).agg(F.sum("surges").cast("bigint").alias("surges"))
 
 
-def _regional_by_period(study: SurgeStudy) -> DataFrame:
-    return _regional(_country_by_period(study), study.members(study.config.curve_schemes),
+def regional_period_table(study: SurgeStudy) -> DataFrame:
+    return _regional(country_period_table(study), study.members(study.config.curve_schemes),
                      ["comcode", "elecode", "period", "rule"])
 
 
-def _regional_by_year(study: SurgeStudy) -> DataFrame:
+def regional_year_table(study: SurgeStudy) -> DataFrame:
     # Roll up at area level first: one row per area, pair, year and rule.
     return _regional(_country_by_year(study), study.members(study.config.yearly_schemes),
                      ["comcode", "elecode", "year", "rule"])
@@ -286,7 +318,7 @@ def _regional_by_year(study: SurgeStudy) -> DataFrame:
 def regional_surges_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Surges per group, pair, period and rule; written as a CSV report."""
     study = SurgeStudy(spark, folder)
-    table = _regional_by_period(study)
+    table = regional_period_table(study)
     reports.write_report_csv(table, fresh_folder(spark, "reports"), "surges_regions_by_periods",
                              run_date=reports.today())
     return table
@@ -295,13 +327,13 @@ def regional_surges_by_period(spark: SparkSession, folder: str) -> DataFrame:
 def regional_surges_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Surges per group (income classes included), pair, year and rule; written as CSV."""
     study = SurgeStudy(spark, folder)
-    table = _regional_by_year(study)
+    table = regional_year_table(study)
     reports.write_report_csv(table, fresh_folder(spark, "reports"), "surges_regions_by_years",
                              run_date=reports.today())
     return table
 
 
-def _export(study: SurgeStudy) -> DataFrame:
+def export_table(study: SurgeStudy) -> DataFrame:
     flags = study.flags().join(F.broadcast(study.study_areas.select("areacode")), "areacode",
                                "left_semi")
     measures = {m: m for m in ("value", "roll_mean", "roll_sd", "threshold", "surge")}
@@ -311,7 +343,7 @@ def _export(study: SurgeStudy) -> DataFrame:
 def surges_by_country_year_export(spark: SparkSession, folder: str) -> DataFrame:
     """Long export of value, baseline, threshold and flag for the areas of interest."""
     study = SurgeStudy(spark, folder)
-    table = _export(study)
+    table = export_table(study)
     reports.write_report_csv(table, fresh_folder(spark, "reports"), "surges_by_country_year",
                              run_date=reports.today(), na="")
     return table

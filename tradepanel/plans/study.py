@@ -27,11 +27,17 @@ class SurgeStudy:
     """Stages of the study for one folder of tables and one configuration."""
 
     def __init__(self, spark: SparkSession, folder: str, config: StudyConfig = StudyConfig(),
-                 tables: StudyTables | None = None):
+                 tables: StudyTables | None = None, observations: DataFrame | None = None,
+                 years: list[int] | None = None):
+        """``observations`` replaces loading from the raw lines (an incremental job
+        passes its stored table); ``years`` fixes the year axis instead of reading it
+        from the cleaned observations."""
         self.spark = spark
         self.folder = folder
         self.config = config
         self.tables = tables or StudyTables(spark, folder)
+        self._observations = observations
+        self._years = years
 
     # -- loading -----------------------------------------------------------------
     @cached_property
@@ -40,6 +46,8 @@ class SurgeStudy:
 
     @cached_property
     def observations(self) -> DataFrame:
+        if self._observations is not None:
+            return self._observations
         return balance.load_observations(self.lines)
 
     @cached_property
@@ -59,6 +67,8 @@ class SurgeStudy:
     @cached_property
     def years(self) -> list[int]:
         """The year axis: every year left after cleaning, over all commodities."""
+        if self._years is not None:
+            return list(self._years)
         return cleaning.year_axis(self.cleaned)
 
     @cached_property

@@ -61,15 +61,20 @@ def price_table(flows: DataFrame) -> DataFrame:
     return reshape.pivot_years(long, [*REPORT_IDS, "measure"], "amount", years)
 
 
+def price_report(flows: DataFrame) -> DataFrame:
+    """The price table sorted by flow, measure and product description, as written."""
+    return price_table(flows).orderBy(
+        F.asc_nulls_last("trade_flow"), F.asc_nulls_last("measure"),
+        F.asc_nulls_last("product_description"))
+
+
 def import_price_table(spark: SparkSession, folder: str) -> DataFrame:
     """The price report, one column per year; written as ``imp_exp_prices_upd_2`` (NULL as NA),
     sorted by flow, measure and product description."""
-    wide = price_table(StudyTables(spark, folder).trade_flows)
-    ordered = wide.orderBy(
-        F.asc_nulls_last("trade_flow"), F.asc_nulls_last("measure"),
-        F.asc_nulls_last("product_description"))
-    reports.write_report_csv(ordered, fresh_folder(spark, "reports"), "imp_exp_prices_upd_2")
-    return wide
+    flows = StudyTables(spark, folder).trade_flows
+    reports.write_report_csv(price_report(flows), fresh_folder(spark, "reports"),
+                             "imp_exp_prices_upd_2")
+    return price_table(flows)
 
 
 def trade_flow_checks(spark: SparkSession, folder: str) -> DataFrame:
