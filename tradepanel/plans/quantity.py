@@ -186,7 +186,7 @@ def availability_by_commodity(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_series"), F.countDistinct("areacode").alias("n_areas"))
 
 
-def _availability_long(study: SurgeStudy) -> DataFrame:
+def availability_long(study: SurgeStudy) -> DataFrame:
     rows = study.panel.where(
         F.col("value").isNotNull() & (F.col("year") >= study.config.availability_from))
     rows = rows.join(F.broadcast(study.study_areas.select("areacode")), "areacode", "left_semi")
@@ -207,7 +207,7 @@ def quantity_data_availability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def availability_matrix(study: SurgeStudy) -> DataFrame:
-    long = _availability_long(study)
+    long = availability_long(study)
     years = [y for y in study.years if y >= study.config.availability_from]
     counted = sorted(r[0] for r in long.select("year").distinct().collect())
     wide = reshape.pivot_years(long, ["areacode", "areaname"], "n_series",
