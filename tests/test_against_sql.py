@@ -40,6 +40,14 @@ def test_job_matches_sql(spark, small, job, sql, columns):
     assert_same_rows(got, want)
 
 
+@pytest.mark.parametrize("job, sql, columns", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_tables(spark, odd, job, sql, columns):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    got = rows_of(job(spark, odd), columns)
+    want = sql_rows(odd, sql, columns)
+    assert_same_rows(got, want)
+
+
 def test_availability_matrix_matches_long_counts(spark, small):
     wide = quantity.quantity_data_availability(spark, small)
     years = [c for c in wide.columns if c.isdigit()]
