@@ -111,7 +111,7 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def densify_panel(observations: DataFrame, years: Sequence[int],
-                  keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+                  keys: Sequence[str] = SERIES_KEYS, partitions: int | None = None) -> DataFrame:
     """One row per series and axis year; value is the observation, else NULL.
 
     One shuffle groups each series' observations (at most one per axis year, a
@@ -120,6 +120,10 @@ def densify_panel(observations: DataFrame, years: Sequence[int],
     Downstream windows partition by the same keys and reuse this shuffle.
     """
     keys = list(keys)
+    if partitions:
+        # Hash partitioning by the series key with an explicit count: the groupBy
+        # below reuses it (one shuffle), and adaptive execution keeps the count.
+        observations = observations.repartition(partitions, *keys)
     grouped = observations.groupBy(*keys).agg(
         F.collect_list(F.struct("year", "value")).alias("entries")
     )

@@ -22,11 +22,19 @@ def run_counts(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranges.groupBy(*keys, "surge_start", "surge_stop").agg(F.count(F.lit(1)).alias("n"))
 
 
-def curve_from_runs(runs: DataFrame, keys: Sequence[str], grid: RuleGrid) -> DataFrame:
-    """keys, rule, family, multiplier, surges, eligible for every key with a judged row."""
+def curve_from_runs(runs: DataFrame, keys: Sequence[str], grid: RuleGrid,
+                    cells: DataFrame | None = None) -> DataFrame:
+    """keys, rule, family, multiplier, surges, eligible for every key with a judged row.
+
+    ``cells`` (distinct, non-NULL keys) widens the output to every listed key:
+    a key with no judged row gets every rule with surges and eligible 0.
+    """
     keys = list(keys)
     n_rules = grid.size
     eligible = runs.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("eligible"))
+    if cells is not None:
+        eligible = cells.select(*keys).join(eligible, keys, "left").select(
+            *keys, F.coalesce("eligible", F.lit(0)).cast("bigint").alias("eligible"))
     events = runs.where(F.col("surge_start") < F.col("surge_stop")).select(
         *keys,
         F.explode(

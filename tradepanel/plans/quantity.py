@@ -25,6 +25,18 @@ def _write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _report(df: DataFrame, name: str, run_date: str | None = None, na: str = "NA") -> DataFrame:
+    """Write a report as CSV under a new reports folder and return its DataFrame.
+
+    The returned DataFrame is the lazy plan, not a reread of the CSV: its steps
+    from the checkpointed cleaned observations onward are cheaper to run again
+    than storing and rereading their output.
+    """
+    reports.write_report_csv(df, fresh_folder(df.sparkSession, "reports"), name,
+                             run_date=run_date, na=na)
+    return df
+
+
 # -- loading and validation of the raw lines --------------------------------------
 
 def load_balance_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,8 +214,7 @@ def quantity_data_availability(spark: SparkSession, folder: str) -> DataFrame:
     """
     study = SurgeStudy(spark, folder)
     wide = availability_matrix(study)
-    reports.write_report_csv(wide, fresh_folder(spark, "reports"), "quantityDataAvailability")
-    return wide
+    return _report(wide, "quantityDataAvailability")
 
 
 def availability_matrix(study: SurgeStudy) -> DataFrame:
@@ -232,9 +243,7 @@ def surge_flags_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     study = SurgeStudy(spark, folder)
     flags = study.flags().select(*SERIES, "year", "rule", "value", "roll_mean", "roll_sd",
                                  "threshold", "surge")
-    reports.write_report_csv(flags, fresh_folder(spark, "reports"), "surges_calculations_by_year",
-                             run_date=reports.today(), na="")
-    return flags
+    return _report(flags, "surges_calculations_by_year", run_date=reports.today(), na="")
 
 
 def surge_flags_fixture_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,9 +303,7 @@ def country_surges_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Surges per series, five-year period and rule; written as a CSV report."""
     study = SurgeStudy(spark, folder)
     table = country_period_table(study)
-    reports.write_report_csv(table, fresh_folder(spark, "reports"), "surges_countries_by_periods",
-                             run_date=reports.today())
-    return table
+    return _report(table, "surges_countries_by_periods", run_date=reports.today())
 
 
 def _regional(country: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
@@ -310,27 +317,36 @@ def regional_period_table(study: SurgeStudy) -> DataFrame:
 
 
 def regional_year_table(study: SurgeStudy) -> DataFrame:
-    # Roll up at area level first: one row per area, pair, year and rule.
-    return _regional(_country_by_year(study), study.members(study.config.yearly_schemes),
-                     ["comcode", "elecode", "year", "rule"])
+    """Surges per group, pair, year and rule, zero cells kept, without rows x rules.
+
+    Each judged row's run of surging rules is counted per group, pair, year and
+    run; the runs become start/stop events summed over the rule index. Every
+    (group, pair, year) with a member series gets all rules, judged or not.
+    """
+    keys = ["comcode", "elecode", "year"]
+    members = F.broadcast(study.members(study.config.yearly_schemes))
+    grid = study.ratio_grid
+    cells = (study.baselines.select("areacode", *keys).distinct()
+             .join(members, "areacode").select("group_name", *keys).distinct())
+    runs = curves.run_counts(study.ranges(grid), ["areacode", *keys])
+    grouped = runs.join(members, "areacode").groupBy(
+        "group_name", *keys, "surge_start", "surge_stop").agg(F.sum("n").alias("n"))
+    curve = curves.curve_from_runs(grouped, ["group_name", *keys], grid, cells=cells)
+    return curve.select("group_name", *keys, "rule", "surges")
 
 
 def regional_surges_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Surges per group, pair, period and rule; written as a CSV report."""
     study = SurgeStudy(spark, folder)
     table = regional_period_table(study)
-    reports.write_report_csv(table, fresh_folder(spark, "reports"), "surges_regions_by_periods",
-                             run_date=reports.today())
-    return table
+    return _report(table, "surges_regions_by_periods", run_date=reports.today())
 
 
 def regional_surges_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Surges per group (income classes included), pair, year and rule; written as CSV."""
     study = SurgeStudy(spark, folder)
     table = regional_year_table(study)
-    reports.write_report_csv(table, fresh_folder(spark, "reports"), "surges_regions_by_years",
-                             run_date=reports.today())
-    return table
+    return _report(table, "surges_regions_by_years", run_date=reports.today())
 
 
 def export_table(study: SurgeStudy) -> DataFrame:
@@ -344,9 +360,7 @@ def surges_by_country_year_export(spark: SparkSession, folder: str) -> DataFrame
     """Long export of value, baseline, threshold and flag for the areas of interest."""
     study = SurgeStudy(spark, folder)
     table = export_table(study)
-    reports.write_report_csv(table, fresh_folder(spark, "reports"), "surges_by_country_year",
-                             run_date=reports.today(), na="")
-    return table
+    return _report(table, "surges_by_country_year", run_date=reports.today(), na="")
 
 
 # -- group tables and curves -----------------------------------------------------------

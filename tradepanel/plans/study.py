@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tradepanel.config import SERIES_KEYS, StudyConfig
 from tradepanel.functions.rules import DEVIATION, RATIO, RuleGrid, single_rule, surge_flag, threshold
 from tradepanel.operators import cleaning, groups, periods, sweep, windows
-from tradepanel.session import checkpoint_root
+from tradepanel.session import checkpoint_root, shuffle_partitions, spread_scan
 from tradepanel.sources import balance
 from tradepanel.sources.tables import StudyTables
 
@@ -42,7 +42,7 @@ class SurgeStudy:
     # -- loading -----------------------------------------------------------------
     @cached_property
     def lines(self) -> DataFrame:
-        return self.tables.balance_rows
+        return spread_scan(self.tables.balance_rows)
 
     @cached_property
     def observations(self) -> DataFrame:
@@ -74,7 +74,8 @@ class SurgeStudy:
     @cached_property
     def panel(self) -> DataFrame:
         series = cleaning.select_commodities(self.cleaned, self.config.commodities)
-        return cleaning.densify_panel(series, self.years)
+        return cleaning.densify_panel(series, self.years,
+                                      partitions=shuffle_partitions(self.spark))
 
     @cached_property
     def periods(self) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on; a cluster profile may add more.
 RECOMMENDED_CONF = {
@@ -46,3 +46,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Partitions for a stage whose output is many times its shuffled input.
+
+    The configured shuffle partitions, at least one per core. Used as an explicit
+    count, which adaptive execution keeps instead of merging small partitions:
+    a panel that is small to shuffle still fans out into rows x rules later.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than cores (one small file) over all cores.
+
+    A large table has many splits and is returned as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
