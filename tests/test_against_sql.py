@@ -27,6 +27,18 @@ CASES = [
      ["group_name", "rule", "family", "multiplier", "surges", "eligible", "frequency"]),
     (quantity.availability_by_commodity, quantity_sql.AVAILABILITY_BY_COMMODITY_SQL,
      ["comcode", "year", "n_series", "n_areas"]),
+    (quantity.surge_flags_by_rule, quantity_sql.FLAGS_BY_RULE_SQL,
+     ["areacode", "comcode", "elecode", "year", "rule", "value", "roll_mean", "roll_sd",
+      "threshold", "surge"]),
+    (quantity.year_periods, quantity_sql.YEAR_PERIODS_SQL, ["year", "period"]),
+    (quantity.country_surges_by_period, quantity_sql.COUNTRY_PERIOD_SQL,
+     ["areacode", "comcode", "elecode", "period", "rule", "surges"]),
+    (quantity.regional_surges_by_period, quantity_sql.REGIONAL_PERIOD_SQL,
+     ["group_name", "comcode", "elecode", "period", "rule", "surges"]),
+    (quantity.regional_surges_by_year, quantity_sql.REGIONAL_YEAR_SQL,
+     ["group_name", "comcode", "elecode", "year", "rule", "surges"]),
+    (quantity.group_surge_table, quantity_sql.GROUP_SURGE_TABLE_SQL,
+     ["group_name", "comcode", "elecode", "year", "rule", "surges", "eligible"]),
     (trade.import_unit_prices, trade_sql.UNIT_PRICES_SQL,
      ["nomenclature", "product_code", "reporter_iso3", "partner_iso3", "year",
       "trade_value_kusd", "quantity", "price_usd_per_tonne"]),

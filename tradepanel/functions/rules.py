@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Decimal places a grid multiplier is rounded to, so that start + i * step is
+# the double written in the rule name (1.13, not 1.1300000000000001).
+DECIMALS = 10
+
 # Family names as they appear in rule names ("mean*1.3", "mean+SD*1").
 RATIO = "mean"
 DEVIATION = "mean+SD"
@@ -68,11 +72,12 @@ class RuleGrid:
         return int(math.floor((self.stop - self.start) / self.step + 1e-10)) + 1
 
     def multiplier(self, index: int) -> float:
-        return self.start + index * self.step
+        """k_i as the double nearest its decimal value: the number in the rule's name."""
+        return round(self.start + index * self.step, DECIMALS)
 
     def multiplier_col(self, index: Column) -> Column:
         """The same double as :meth:`multiplier`, computed on the executors."""
-        return F.lit(self.start) + index.cast("double") * F.lit(self.step)
+        return F.round(F.lit(self.start) + index.cast("double") * F.lit(self.step), DECIMALS)
 
     def threshold(self, index: Column) -> Column:
         return threshold(self.family, self.multiplier_col(index))

@@ -119,7 +119,8 @@ members AS (
     WHERE lower(scheme) IN ('ldc', 'g33', 'sve', 'ram', 'wto', 'newgroupof92', 'oldgroupof103')
 ),
 rules AS (
-    SELECT 1.0 + i * 0.01 AS multiplier, 'mean*' || printf('%.15g', 1.0 + i * 0.01) AS rule
+    SELECT CAST(1 + i * 0.01 AS DOUBLE) AS multiplier,
+           'mean*' || printf('%.15g', CAST(1 + i * 0.01 AS DOUBLE)) AS rule
     FROM range(0, 201) t(i)
 ),
 flags AS (
@@ -155,3 +156,82 @@ FROM panel
 WHERE value IS NOT NULL AND year >= 1992
 GROUP BY comcode, year
 """
+
+
+# The 201 ratio rules mean*1 .. mean*3 with their multipliers.
+RATIO_RULES_SQL = """
+SELECT CAST(1 + i * 0.01 AS DOUBLE) AS multiplier,
+       'mean*' || printf('%.15g', CAST(1 + i * 0.01 AS DOUBLE)) AS rule
+FROM range(0, 201) t(i)
+"""
+
+# Every baseline row under every ratio rule: threshold and three-valued flag.
+FLAGS_BY_RULE_SQL = f"""
+WITH b AS ({BASELINES_SQL}), rules AS ({RATIO_RULES_SQL})
+SELECT b.areacode, b.comcode, b.elecode, b.year, r.rule, b.value, b.roll_mean, b.roll_sd,
+       b.roll_mean * r.multiplier AS threshold,
+       CAST(b.value > b.roll_mean * r.multiplier AS INTEGER) AS surge
+FROM b CROSS JOIN rules r
+"""
+
+# Five-year periods over the years present from 1992: '1992/96', ...; NULL before.
+YEAR_PERIODS_SQL = f"""
+WITH years AS (SELECT DISTINCT year FROM ({CLEAN_PANEL_SQL})),
+runs AS (
+    SELECT year, (row_number() OVER (ORDER BY year) - 1) // 5 AS run
+    FROM years WHERE year >= 1992
+),
+labels AS (SELECT run, min(year) AS first_year, max(year) AS last_year FROM runs GROUP BY run)
+SELECT y.year,
+       CAST(l.first_year AS VARCHAR) || '/' || right(CAST(l.last_year AS VARCHAR), 2) AS period
+FROM years y
+LEFT JOIN runs r ON r.year = y.year
+LEFT JOIN labels l ON l.run = r.run
+"""
+
+# Surges per series, period and rule; NULL flags count 0, the NULL period kept.
+COUNTRY_PERIOD_SQL = f"""
+WITH f AS ({FLAGS_BY_RULE_SQL}), p AS ({YEAR_PERIODS_SQL})
+SELECT f.areacode, f.comcode, f.elecode, p.period, f.rule,
+       coalesce(sum(f.surge), 0) AS surges
+FROM f JOIN p ON p.year = f.year
+GROUP BY f.areacode, f.comcode, f.elecode, p.period, f.rule
+"""
+
+
+def _members_sql(schemes: str) -> str:
+    return f"""
+    SELECT DISTINCT areacode, group_name FROM ({MEMBERSHIP_SQL})
+    WHERE lower(scheme) IN ({schemes})
+    """
+
+
+CURVE_SCHEMES_SQL = "'ldc', 'g33', 'sve', 'ram', 'wto', 'newgroupof92', 'oldgroupof103'"
+YEARLY_SCHEMES_SQL = "'ldc', 'g33', 'sve', 'ram', 'income', 'newgroupof92', 'oldgroupof103'"
+
+# Surges per group, pair, period and rule (curve schemes), zero cells kept.
+REGIONAL_PERIOD_SQL = f"""
+WITH c AS ({COUNTRY_PERIOD_SQL}), m AS ({_members_sql(CURVE_SCHEMES_SQL)})
+SELECT m.group_name, c.comcode, c.elecode, c.period, c.rule, sum(c.surges) AS surges
+FROM c JOIN m ON m.areacode = c.areacode
+GROUP BY m.group_name, c.comcode, c.elecode, c.period, c.rule
+"""
+
+# Surges per group, pair, year and rule (yearly schemes, income classes included).
+REGIONAL_YEAR_SQL = f"""
+WITH f AS ({FLAGS_BY_RULE_SQL}), m AS ({_members_sql(YEARLY_SCHEMES_SQL)})
+SELECT m.group_name, f.comcode, f.elecode, f.year, f.rule,
+       coalesce(sum(f.surge), 0) AS surges
+FROM f JOIN m ON m.areacode = f.areacode
+GROUP BY m.group_name, f.comcode, f.elecode, f.year, f.rule
+"""
+
+# Surges and judged rows per group, pair, year and rule, where some row is judged.
+GROUP_SURGE_TABLE_SQL = f"""
+WITH f AS ({FLAGS_BY_RULE_SQL}), m AS ({_members_sql(CURVE_SCHEMES_SQL)})
+SELECT m.group_name, f.comcode, f.elecode, f.year, f.rule,
+       coalesce(sum(f.surge), 0) AS surges, count(f.surge) AS eligible
+FROM f JOIN m ON m.areacode = f.areacode
+GROUP BY m.group_name, f.comcode, f.elecode, f.year, f.rule
+HAVING count(f.surge) > 0
+"""
