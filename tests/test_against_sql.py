@@ -39,6 +39,22 @@ CASES = [
      ["group_name", "comcode", "elecode", "year", "rule", "surges"]),
     (quantity.group_surge_table, quantity_sql.GROUP_SURGE_TABLE_SQL,
      ["group_name", "comcode", "elecode", "year", "rule", "surges", "eligible"]),
+    (quantity.first_surge_year, quantity_sql.FIRST_SURGE_YEAR_SQL,
+     ["areacode", "comcode", "elecode", "first_year", "judged_before"]),
+    (quantity.top_surge_series, quantity_sql.TOP_SURGE_SERIES_SQL,
+     ["rank", "areacode", "comcode", "elecode", "surges", "eligible"]),
+    (quantity.simultaneous_surges_by_commodity_year, quantity_sql.SIMULTANEOUS_SURGES_SQL,
+     ["comcode", "year", "surging_areas", "judged_areas"]),
+    (quantity.commodity_period_frequency, quantity_sql.COMMODITY_PERIOD_FREQUENCY_SQL,
+     ["comcode", "period", "surges", "eligible", "frequency"]),
+    (quantity.surge_rule_agreement, quantity_sql.RULE_AGREEMENT_SQL,
+     ["comcode", "ratio", "sd", "rows"]),
+    (quantity.eligible_observations, quantity_sql.ELIGIBLE_OBSERVATIONS_SQL,
+     ["areacode", "comcode", "elecode", "rule", "eligible", "surges"]),
+    (quantity.critical_multiplier, quantity_sql.CRITICAL_MULTIPLIER_SQL,
+     ["areacode", "comcode", "elecode", "year", "critical"]),
+    (quantity.surge_episodes, quantity_sql.SURGE_EPISODES_SQL,
+     ["areacode", "comcode", "elecode", "first_year", "last_year", "years", "peak_value"]),
     (trade.import_unit_prices, trade_sql.UNIT_PRICES_SQL,
      ["nomenclature", "product_code", "reporter_iso3", "partner_iso3", "year",
       "trade_value_kusd", "quantity", "price_usd_per_tonne"]),

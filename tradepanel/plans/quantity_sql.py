@@ -235,3 +235,93 @@ FROM f JOIN m ON m.areacode = f.areacode
 GROUP BY m.group_name, f.comcode, f.elecode, f.year, f.rule
 HAVING count(f.surge) > 0
 """
+
+# Per series, the first mean*1.3 surge year and the judged years before it.
+FIRST_SURGE_YEAR_SQL = f"""
+WITH f AS ({HEADLINE_FLAGS_SQL}),
+firsts AS (
+    SELECT areacode, comcode, elecode, min(year) AS first_year
+    FROM f WHERE ratio = 1 GROUP BY areacode, comcode, elecode
+)
+SELECT s.areacode, s.comcode, s.elecode, s.first_year,
+       count(f.ratio) FILTER (WHERE f.year < s.first_year) AS judged_before
+FROM firsts s
+JOIN f ON f.areacode = s.areacode AND f.comcode = s.comcode AND f.elecode = s.elecode
+GROUP BY s.areacode, s.comcode, s.elecode, s.first_year
+"""
+
+# The 100 series with the most mean*1.3 surges.
+TOP_SURGE_SERIES_SQL = f"""
+WITH f AS ({HEADLINE_FLAGS_SQL}),
+per_series AS (
+    SELECT areacode, comcode, elecode, coalesce(sum(ratio), 0) AS surges,
+           count(ratio) AS eligible
+    FROM f GROUP BY areacode, comcode, elecode
+),
+ranked AS (
+    SELECT row_number() OVER (ORDER BY surges DESC, eligible, areacode, comcode, elecode)
+           AS rank, *
+    FROM per_series
+)
+SELECT CAST(rank AS INTEGER) AS rank, areacode, comcode, elecode, surges, eligible
+FROM ranked WHERE rank <= 100
+"""
+
+# Areas surging together per commodity and year under mean*1.3.
+SIMULTANEOUS_SURGES_SQL = f"""
+WITH f AS ({HEADLINE_FLAGS_SQL})
+SELECT comcode, year,
+       count(DISTINCT areacode) FILTER (WHERE ratio = 1) AS surging_areas,
+       count(DISTINCT areacode) FILTER (WHERE ratio IS NOT NULL) AS judged_areas
+FROM f GROUP BY comcode, year
+HAVING count(ratio) > 0
+"""
+
+# mean*1.3 frequency per commodity and five-year period, all areas.
+COMMODITY_PERIOD_FREQUENCY_SQL = f"""
+WITH f AS ({HEADLINE_FLAGS_SQL}), p AS ({YEAR_PERIODS_SQL})
+SELECT f.comcode, p.period, coalesce(sum(f.ratio), 0) AS surges, count(f.ratio) AS eligible,
+       coalesce(sum(f.ratio), 0) / count(f.ratio) AS frequency
+FROM f JOIN p ON p.year = f.year
+GROUP BY f.comcode, p.period
+HAVING count(f.ratio) > 0
+"""
+
+# Cross-tabulation of the two headline rules per commodity.
+RULE_AGREEMENT_SQL = f"""
+WITH f AS ({HEADLINE_FLAGS_SQL})
+SELECT comcode, ratio, sd, count(*) AS rows
+FROM f WHERE ratio IS NOT NULL AND sd IS NOT NULL
+GROUP BY comcode, ratio, sd
+"""
+
+# Judged years and surges per series and ratio rule.
+ELIGIBLE_OBSERVATIONS_SQL = f"""
+WITH f AS ({FLAGS_BY_RULE_SQL})
+SELECT areacode, comcode, elecode, rule, count(surge) AS eligible,
+       coalesce(sum(surge), 0) AS surges
+FROM f GROUP BY areacode, comcode, elecode, rule
+HAVING count(surge) > 0
+"""
+
+# value / roll_mean of judged rows with a positive baseline.
+CRITICAL_MULTIPLIER_SQL = f"""
+WITH b AS ({BASELINES_SQL})
+SELECT areacode, comcode, elecode, year, value / roll_mean AS critical
+FROM b WHERE value IS NOT NULL AND roll_mean > 0
+"""
+
+# Runs of consecutive mean*1.3 surge rows of a series.
+SURGE_EPISODES_SQL = f"""
+WITH f AS ({HEADLINE_FLAGS_SQL}),
+marked AS (
+    SELECT *, row_number() OVER (PARTITION BY areacode, comcode, elecode ORDER BY year)
+              - row_number() OVER (PARTITION BY areacode, comcode, elecode,
+                                   coalesce(ratio, -1) = 1 ORDER BY year) AS run
+    FROM f
+)
+SELECT areacode, comcode, elecode, min(year) AS first_year, max(year) AS last_year,
+       CAST(count(*) AS INTEGER) AS years, max(value) AS peak_value
+FROM marked WHERE ratio = 1
+GROUP BY areacode, comcode, elecode, run
+"""
