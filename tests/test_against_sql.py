@@ -55,6 +55,19 @@ CASES = [
      ["areacode", "comcode", "elecode", "year", "critical"]),
     (quantity.surge_episodes, quantity_sql.SURGE_EPISODES_SQL,
      ["areacode", "comcode", "elecode", "first_year", "last_year", "years", "peak_value"]),
+    (quantity.surge_frequency_sd_rules_by_group, quantity_sql.SD_RULES_FREQUENCY_SQL,
+     ["group_name", "rule", "family", "multiplier", "surges", "eligible", "frequency"]),
+    (quantity.surge_frequency_by_area, quantity_sql.AREA_FREQUENCY_SQL,
+     ["areacode", "rule", "surges", "eligible", "frequency"]),
+    (quantity.series_coverage_summary, quantity_sql.SERIES_COVERAGE_SQL,
+     ["areacode", "comcode", "elecode", "first_year", "last_year", "observed",
+      "missing_inside", "longest_gap"]),
+    (trade.import_price_measures_long, trade_sql.PRICE_MEASURES_LONG_SQL,
+     ["nomenclature", "product_code", "reporter_iso3", "partner_iso3", "year", "measure",
+      "amount"]),
+    (trade.unit_price_surges, trade_sql.UNIT_PRICE_SURGES_SQL,
+     ["nomenclature", "product_code", "reporter_iso3", "partner_iso3", "year",
+      "price_usd_per_tonne", "roll_mean", "surge"]),
     (trade.import_unit_prices, trade_sql.UNIT_PRICES_SQL,
      ["nomenclature", "product_code", "reporter_iso3", "partner_iso3", "year",
       "trade_value_kusd", "quantity", "price_usd_per_tonne"]),

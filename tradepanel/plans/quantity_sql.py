@@ -325,3 +325,65 @@ SELECT areacode, comcode, elecode, min(year) AS first_year, max(year) AS last_ye
 FROM marked WHERE ratio = 1
 GROUP BY areacode, comcode, elecode, run
 """
+
+# Group curves under mean + k standard deviations, k from 1 to 3 by 0.01.
+SD_RULES_FREQUENCY_SQL = f"""
+WITH b AS ({BASELINES_SQL}),
+members AS ({_members_sql(CURVE_SCHEMES_SQL)}),
+rules AS (
+    SELECT CAST(1 + i * 0.01 AS DOUBLE) AS multiplier,
+           'mean+SD*' || printf('%.15g', CAST(1 + i * 0.01 AS DOUBLE)) AS rule
+    FROM range(0, 201) t(i)
+),
+flags AS (
+    SELECT b.areacode, r.rule, r.multiplier,
+           CAST(b.value > b.roll_mean + b.roll_sd * r.multiplier AS INTEGER) AS surge
+    FROM b CROSS JOIN rules r
+)
+SELECT m.group_name, f.rule, 'mean+SD' AS family, f.multiplier,
+       coalesce(sum(f.surge), 0) AS surges, count(f.surge) AS eligible,
+       coalesce(sum(f.surge), 0) / count(f.surge) AS frequency
+FROM flags f JOIN members m ON m.areacode = f.areacode
+GROUP BY m.group_name, f.rule, f.multiplier
+HAVING count(f.surge) > 0
+"""
+
+# The ratio-rule curve of each single area.
+AREA_FREQUENCY_SQL = f"""
+WITH f AS ({FLAGS_BY_RULE_SQL})
+SELECT areacode, rule, coalesce(sum(surge), 0) AS surges, count(surge) AS eligible,
+       coalesce(sum(surge), 0) / count(surge) AS frequency
+FROM f GROUP BY areacode, rule
+HAVING count(surge) > 0
+"""
+
+# First and last observed year, observed and missing years, longest gap per series.
+SERIES_COVERAGE_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL}),
+bounds AS (
+    SELECT areacode, comcode, elecode,
+           min(year) FILTER (WHERE value IS NOT NULL) AS first_year,
+           max(year) FILTER (WHERE value IS NOT NULL) AS last_year,
+           count(value) AS observed
+    FROM panel GROUP BY areacode, comcode, elecode
+),
+inside AS (
+    SELECT p.*, b.first_year, b.last_year,
+           row_number() OVER (PARTITION BY p.areacode, p.comcode, p.elecode ORDER BY p.year)
+           - row_number() OVER (PARTITION BY p.areacode, p.comcode, p.elecode,
+                                p.value IS NULL ORDER BY p.year) AS run
+    FROM panel p JOIN bounds b USING (areacode, comcode, elecode)
+),
+gaps AS (
+    SELECT areacode, comcode, elecode, run, count(*) AS len
+    FROM inside
+    WHERE value IS NULL AND year > first_year AND year < last_year
+    GROUP BY areacode, comcode, elecode, run
+)
+SELECT b.areacode, b.comcode, b.elecode, b.first_year, b.last_year, b.observed,
+       coalesce(sum(g.len), 0) AS missing_inside,
+       CAST(coalesce(max(g.len), 0) AS INTEGER) AS longest_gap
+FROM bounds b
+LEFT JOIN gaps g ON g.areacode = b.areacode AND g.comcode = b.comcode AND g.elecode = b.elecode
+GROUP BY b.areacode, b.comcode, b.elecode, b.first_year, b.last_year, b.observed
+"""

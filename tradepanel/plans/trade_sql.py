@@ -13,3 +13,46 @@ SELECT DISTINCT
 FROM trade_flows
 WHERE TradeFlowName = 'Import' AND Quantity IS NOT NULL
 """
+
+# Four measure rows per distinct import row with a quantity; NULL amounts kept.
+PRICE_MEASURES_LONG_SQL = f"""
+WITH p AS ({UNIT_PRICES_SQL.replace("SELECT DISTINCT", "SELECT DISTINCT NetWeightKGM AS net_weight_kg,", 1)})
+SELECT nomenclature, product_code, reporter_iso3, partner_iso3, year, measure, amount
+FROM p, LATERAL (VALUES ('trade_value_kusd', trade_value_kusd), ('quantity', quantity),
+                        ('price_usd_per_tonne', price_usd_per_tonne),
+                        ('net_weight_kg', net_weight_kg)) m(measure, amount)
+"""
+
+# Unit-price surges: price above 1.3 times the mean of the three preceding years.
+UNIT_PRICE_SURGES_SQL = f"""
+WITH p AS ({UNIT_PRICES_SQL}),
+spans AS (
+    SELECT nomenclature, product_code, reporter_iso3, partner_iso3,
+           min(year) AS y0, max(year) AS y1
+    FROM p GROUP BY ALL
+),
+axis AS (
+    SELECT s.nomenclature, s.product_code, s.reporter_iso3, s.partner_iso3, y.year
+    FROM spans s, LATERAL (SELECT range AS year FROM range(s.y0, s.y1 + 1)) y
+),
+dense AS (
+    SELECT a.*, p.price_usd_per_tonne, p.year IS NOT NULL AS present
+    FROM axis a LEFT JOIN p USING (nomenclature, product_code, reporter_iso3, partner_iso3, year)
+),
+w AS (
+    SELECT *,
+        count(price_usd_per_tonne) OVER prev AS n_prev,
+        avg(price_usd_per_tonne) OVER prev AS mean3,
+        min(price_usd_per_tonne) OVER prev AS lo,
+        max(price_usd_per_tonne) OVER prev AS hi
+    FROM dense
+    WINDOW prev AS (PARTITION BY nomenclature, product_code, reporter_iso3, partner_iso3
+                    ORDER BY year ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+)
+SELECT nomenclature, product_code, reporter_iso3, partner_iso3, CAST(year AS INTEGER) AS year,
+       price_usd_per_tonne, roll_mean,
+       CAST(price_usd_per_tonne > roll_mean * 1.3 AS INTEGER) AS surge
+FROM (SELECT *, CASE WHEN n_prev = 3 THEN CASE WHEN lo = hi THEN lo ELSE mean3 END END
+                AS roll_mean FROM w)
+WHERE present
+"""
