@@ -68,6 +68,14 @@ CASES = [
     (trade.unit_price_surges, trade_sql.UNIT_PRICE_SURGES_SQL,
      ["nomenclature", "product_code", "reporter_iso3", "partner_iso3", "year",
       "price_usd_per_tonne", "roll_mean", "surge"]),
+    (quantity.surge_frequency_by_income_class, quantity_sql.INCOME_CLASS_FREQUENCY_SQL,
+     ["group_name", "rule", "surges", "eligible", "frequency"]),
+    (quantity.surge_frequency_by_group_all_pairs, quantity_sql.ALL_PAIRS_FREQUENCY_SQL,
+     ["group_name", "rule", "surges", "eligible", "frequency"]),
+    (quantity.surge_frequency_by_group_year, quantity_sql.GROUP_YEAR_FREQUENCY_SQL,
+     ["group_name", "comcode", "year", "rule", "surges", "eligible", "frequency"]),
+    (quantity.surge_frequency_by_group_period, quantity_sql.GROUP_PERIOD_FREQUENCY_SQL,
+     ["group_name", "comcode", "period", "rule", "surges", "eligible", "frequency"]),
     (trade.import_unit_prices, trade_sql.UNIT_PRICES_SQL,
      ["nomenclature", "product_code", "reporter_iso3", "partner_iso3", "year",
       "trade_value_kusd", "quantity", "price_usd_per_tonne"]),

@@ -387,3 +387,42 @@ FROM bounds b
 LEFT JOIN gaps g ON g.areacode = b.areacode AND g.comcode = b.comcode AND g.elecode = b.elecode
 GROUP BY b.areacode, b.comcode, b.elecode, b.first_year, b.last_year, b.observed
 """
+
+
+def _group_curve_sql(baselines_sql: str, members_sql: str, keys: str = "") -> str:
+    """Ratio-rule curve per group (and extra flag columns in ``keys``)."""
+    extra = f", {keys}" if keys else ""
+    return f"""
+    WITH b AS ({baselines_sql}), members AS ({members_sql}), rules AS ({RATIO_RULES_SQL}),
+    flags AS (
+        SELECT b.*, r.rule, r.multiplier,
+               CAST(b.value > b.roll_mean * r.multiplier AS INTEGER) AS surge
+        FROM b CROSS JOIN rules r
+    )
+    SELECT m.group_name{extra}, f.rule, f.multiplier,
+           coalesce(sum(f.surge), 0) AS surges, count(f.surge) AS eligible,
+           coalesce(sum(f.surge), 0) / count(f.surge) AS frequency
+    FROM flags f JOIN members m ON m.areacode = f.areacode
+    GROUP BY m.group_name{extra}, f.rule, f.multiplier
+    HAVING count(f.surge) > 0
+    """
+
+
+# Flagship curve with income classes as the groups.
+INCOME_CLASS_FREQUENCY_SQL = _group_curve_sql(BASELINES_SQL, _members_sql("'income'"))
+
+# Flagship curve over every listed commodity/element pair.
+ALL_PAIRS_FREQUENCY_SQL = _group_curve_sql(
+    BASELINES_SQL.replace(
+        "WHERE comcode IN (15, 56, 31, 236, 201, 204, 203, 207, 257, 1213)", ""),
+    _members_sql(CURVE_SCHEMES_SQL))
+
+# Group curves per commodity and year, elements summed.
+GROUP_YEAR_FREQUENCY_SQL = _group_curve_sql(
+    BASELINES_SQL, _members_sql(CURVE_SCHEMES_SQL), "comcode, year")
+
+# Group curves per commodity and five-year period, the NULL period included.
+GROUP_PERIOD_FREQUENCY_SQL = _group_curve_sql(
+    f"""SELECT b.*, p.period FROM ({BASELINES_SQL}) b
+        JOIN ({YEAR_PERIODS_SQL}) p ON p.year = b.year""",
+    _members_sql(CURVE_SCHEMES_SQL), "comcode, period")
