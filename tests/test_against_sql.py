@@ -76,6 +76,20 @@ CASES = [
      ["group_name", "comcode", "year", "rule", "surges", "eligible", "frequency"]),
     (quantity.surge_frequency_by_group_period, quantity_sql.GROUP_PERIOD_FREQUENCY_SQL,
      ["group_name", "comcode", "period", "rule", "surges", "eligible", "frequency"]),
+    (quantity.malformed_balance_rows, quantity_sql.MALFORMED_LINES_SQL,
+     ["file_name", "line_no", "reason"]),
+    (quantity.duplicate_series_years, quantity_sql.DUPLICATE_SERIES_YEARS_SQL,
+     ["areacode", "comcode", "elecode", "year", "n_values", "min_value", "max_value"]),
+    (quantity.validity_masked_observations, quantity_sql.VALIDITY_MASKED_SQL,
+     ["areacode", "comcode", "elecode", "year", "value", "side"]),
+    (quantity.surge_flags_custom_rule, quantity_sql.CUSTOM_RULE_SQL,
+     ["areacode", "comcode", "elecode", "year", "rule", "threshold", "surge"]),
+    (quantity.multiplier_at_target_frequency, quantity_sql.TARGET_MULTIPLIER_SQL,
+     ["group_name", "multiplier", "frequency"]),
+    (quantity.country_surges_by_year, quantity_sql.COUNTRY_YEAR_SQL,
+     ["areacode", "comcode", "elecode", "year", "rule", "surges"]),
+    (quantity.surges_by_country_year_export, quantity_sql.COUNTRY_YEAR_EXPORT_SQL,
+     ["areacode", "comcode", "elecode", "year", "rule", "measure", "amount"]),
     (trade.import_unit_prices, trade_sql.UNIT_PRICES_SQL,
      ["nomenclature", "product_code", "reporter_iso3", "partner_iso3", "year",
       "trade_value_kusd", "quantity", "price_usd_per_tonne"]),

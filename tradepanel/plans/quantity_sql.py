@@ -426,3 +426,68 @@ GROUP_PERIOD_FREQUENCY_SQL = _group_curve_sql(
     f"""SELECT b.*, p.period FROM ({BASELINES_SQL}) b
         JOIN ({YEAR_PERIODS_SQL}) p ON p.year = b.year""",
     _members_sql(CURVE_SCHEMES_SQL), "comcode, period")
+
+# Raw lines whose codes are not numbers, with the first failing code column.
+MALFORMED_LINES_SQL = """
+SELECT file_name, line_no,
+       CASE WHEN NOT regexp_full_match(trim(coalesce(areacode, '')), '[0-9]+') THEN 'areacode'
+            WHEN NOT regexp_full_match(trim(coalesce(comcode, '')), '[0-9]+') THEN 'comcode'
+            ELSE 'elecode' END AS reason
+FROM (SELECT DISTINCT ON (file_name, line_no) * FROM balance_rows)
+WHERE NOT (regexp_full_match(trim(coalesce(areacode, '')), '[0-9]+')
+           AND regexp_full_match(trim(coalesce(comcode, '')), '[0-9]+')
+           AND regexp_full_match(trim(coalesce(elecode, '')), '[0-9]+'))
+"""
+
+# Series-years of the raw load that carry two or more distinct values.
+DUPLICATE_SERIES_YEARS_SQL = f"""
+SELECT areacode, comcode, elecode, year, count(DISTINCT value) AS n_values,
+       min(value) AS min_value, max(value) AS max_value
+FROM ({OBSERVATIONS_SQL})
+GROUP BY areacode, comcode, elecode, year
+HAVING count(DISTINCT value) >= 2
+"""
+
+# Observations dated before their area started or after it ended.
+VALIDITY_MASKED_SQL = f"""
+SELECT o.*, CASE WHEN a.start_year > o.year THEN 'before_start' ELSE 'after_end' END AS side
+FROM ({OBSERVATIONS_SQL}) o
+JOIN area_periods a ON a.areacode = o.areacode
+WHERE a.start_year > o.year OR a.end_year < o.year
+"""
+
+# The rule 'mean*1.2|mean+SD*1': the larger of the two thresholds.
+CUSTOM_RULE_SQL = f"""
+SELECT areacode, comcode, elecode, year, 'mean*1.2|mean+SD*1' AS rule, threshold,
+       CAST(value > threshold AS INTEGER) AS surge
+FROM (SELECT *, CASE WHEN roll_mean IS NOT NULL AND roll_sd IS NOT NULL
+                     THEN greatest(roll_mean * 1.2, roll_mean + roll_sd * 1.0) END AS threshold
+      FROM ({BASELINES_SQL}))
+"""
+
+# Per group, the smallest multiplier whose frequency is at most 10 percent.
+TARGET_MULTIPLIER_SQL = f"""
+WITH c AS ({GROUP_FREQUENCY_SQL}),
+hit AS (SELECT group_name, min(multiplier) AS multiplier FROM c
+        WHERE frequency <= 0.1 GROUP BY group_name)
+SELECT g.group_name, h.multiplier, c.frequency
+FROM (SELECT DISTINCT group_name FROM c) g
+LEFT JOIN hit h ON h.group_name = g.group_name
+LEFT JOIN c ON c.group_name = h.group_name AND c.multiplier = h.multiplier
+"""
+
+# Surges per series, year and rule; a NULL flag counts 0.
+COUNTRY_YEAR_SQL = f"""
+SELECT areacode, comcode, elecode, year, rule, CAST(coalesce(surge, 0) AS BIGINT) AS surges
+FROM ({FLAGS_BY_RULE_SQL})
+"""
+
+# Long export of value, baseline, deviation, threshold and flag for the areas of interest.
+COUNTRY_YEAR_EXPORT_SQL = f"""
+WITH f AS ({FLAGS_BY_RULE_SQL})
+SELECT areacode, comcode, elecode, year, rule, measure, amount
+FROM f, LATERAL (VALUES ('value', f.value), ('roll_mean', f.roll_mean),
+                        ('roll_sd', f.roll_sd), ('threshold', f.threshold),
+                        ('surge', CAST(f.surge AS DOUBLE))) m(measure, amount)
+WHERE areacode IN (SELECT areacode FROM ({STUDY_AREAS_SQL}))
+"""
