@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, rows_of, sql_rows
-from tradepanel.plans import quantity, quantity_sql, trade, trade_sql
+from tradepanel.plans import checks, quantity, quantity_sql, trade, trade_sql
 
 CASES = [
     (quantity.load_balance_observations, quantity_sql.OBSERVATIONS_SQL,
@@ -90,6 +90,14 @@ CASES = [
      ["areacode", "comcode", "elecode", "year", "rule", "surges"]),
     (quantity.surges_by_country_year_export, quantity_sql.COUNTRY_YEAR_EXPORT_SQL,
      ["areacode", "comcode", "elecode", "year", "rule", "measure", "amount"]),
+    (quantity.panel_with_income_class, quantity_sql.PANEL_WITH_INCOME_SQL,
+     ["areacode", "comcode", "elecode", "year", "value", "region"]),
+    (quantity.area_dimension, quantity_sql.AREA_DIMENSION_SQL, ["areacode", "areaname"]),
+    (checks.lookup_table_checks, quantity_sql.LOOKUP_CHECKS_SQL,
+     ["table_name", "key_text", "problem"]),
+    (trade.trade_reporter_area_match, trade_sql.REPORTER_AREA_MATCH_SQL,
+     ["reporter_iso3", "rows", "areacode"]),
+    (trade.trade_flow_checks, trade_sql.TRADE_FLOW_CHECKS_SQL, ["problem", "rows"]),
     (trade.import_unit_prices, trade_sql.UNIT_PRICES_SQL,
      ["nomenclature", "product_code", "reporter_iso3", "partner_iso3", "year",
       "trade_value_kusd", "quantity", "price_usd_per_tonne"]),

@@ -491,3 +491,34 @@ FROM f, LATERAL (VALUES ('value', f.value), ('roll_mean', f.roll_mean),
                         ('surge', CAST(f.surge AS DOUBLE))) m(measure, amount)
 WHERE areacode IN (SELECT areacode FROM ({STUDY_AREAS_SQL}))
 """
+
+# Each panel row with its area's income class (trimmed, NULL when absent or empty).
+PANEL_WITH_INCOME_SQL = f"""
+SELECT p.*, nullif(trim(g.Income), '') AS region
+FROM ({CLEAN_PANEL_SQL}) p
+LEFT JOIN area_groups g ON g.Code = p.areacode
+"""
+
+# Areas of the clean panel with their official names.
+AREA_DIMENSION_SQL = f"""
+SELECT DISTINCT p.areacode, a.country AS areaname
+FROM ({CLEAN_PANEL_SQL}) p
+LEFT JOIN area_periods a ON a.areacode = p.areacode
+"""
+
+# Repeated keys and impossible validity bounds in the lookup tables.
+LOOKUP_CHECKS_SQL = """
+SELECT 'area_periods' AS table_name, CAST(areacode AS VARCHAR) AS key_text,
+       'repeated_key' AS problem
+FROM area_periods GROUP BY areacode HAVING count(*) > 1
+UNION ALL
+SELECT 'area_groups', CAST(Code AS VARCHAR), 'repeated_key'
+FROM area_groups GROUP BY Code HAVING count(*) > 1
+UNION ALL
+SELECT 'commodity_pairs', CAST(comcode AS VARCHAR) || '/' || CAST(elecode AS VARCHAR),
+       'repeated_key'
+FROM commodity_pairs GROUP BY comcode, elecode HAVING count(*) > 1
+UNION ALL
+SELECT DISTINCT 'area_periods', CAST(areacode AS VARCHAR), 'start_after_end'
+FROM area_periods WHERE start_year > end_year
+"""

@@ -56,3 +56,26 @@ FROM (SELECT *, CASE WHEN n_prev = 3 THEN CASE WHEN lo = hi THEN lo ELSE mean3 E
                 AS roll_mean FROM w)
 WHERE present
 """
+
+# Row counts of each trade reporter and the official area with its three-letter code.
+REPORTER_AREA_MATCH_SQL = """
+SELECT t.ReporterISO3 AS reporter_iso3, t.rows, a.areacode
+FROM (SELECT ReporterISO3, count(*) AS rows FROM trade_flows GROUP BY ReporterISO3) t
+LEFT JOIN area_periods a ON a.iso3 = t.ReporterISO3
+"""
+
+# Problem counts of a trade extract; every problem type appears.
+TRADE_FLOW_CHECKS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM trade_flows),
+keys AS (
+    SELECT Nomenclature, ProductCode, ReporterISO3, PartnerISO3, TradeFlowName, Year,
+           count(*) AS n
+    FROM d GROUP BY ALL
+)
+SELECT 'repeated_row' AS problem, (SELECT count(*) FROM trade_flows) - (SELECT count(*) FROM d) AS rows
+UNION ALL SELECT 'conflicting_key', (SELECT coalesce(sum(n), 0) FROM keys WHERE n > 1)
+UNION ALL SELECT 'missing_quantity', (SELECT count(*) FROM d WHERE Quantity IS NULL)
+UNION ALL SELECT 'zero_quantity', (SELECT count(*) FROM d WHERE Quantity = 0)
+UNION ALL SELECT 'non_kg_unit',
+    (SELECT count(*) FROM d WHERE Quantity IS NOT NULL AND coalesce(QuantityToken, '') <> 'Kg')
+"""
