@@ -72,7 +72,8 @@ def rows_of(df, columns):
 
 def sql_rows(folder, sql, columns):
     con = duck(folder)
-    out = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})").fetchall()
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    out = con.execute(f"SELECT {quoted} FROM ({sql})").fetchall()
     return sorted((tuple(r) for r in out), key=_sort_key)
 
 

@@ -98,6 +98,14 @@ CASES = [
     (trade.trade_reporter_area_match, trade_sql.REPORTER_AREA_MATCH_SQL,
      ["reporter_iso3", "rows", "areacode"]),
     (trade.trade_flow_checks, trade_sql.TRADE_FLOW_CHECKS_SQL, ["problem", "rows"]),
+    (quantity.surge_window_sensitivity, quantity_sql.WINDOW_SENSITIVITY_SQL,
+     ["window", "group_name", "surges", "eligible", "frequency"]),
+    (quantity.balance_cell_quality, quantity_sql.CELL_QUALITY_SQL,
+     ["file_name", "lines", "malformed_lines", "value_cells", "missing_cells", "junk_cells"]),
+    (quantity.balance_label_conflicts, quantity_sql.LABEL_CONFLICTS_SQL,
+     ["label_column", "code", "n_spellings"]),
+    (trade.trade_import_surges_by_group, trade_sql.TRADE_IMPORT_SURGES_SQL,
+     ["group_name", "surges", "eligible", "frequency"]),
     (trade.import_unit_prices, trade_sql.UNIT_PRICES_SQL,
      ["nomenclature", "product_code", "reporter_iso3", "partner_iso3", "year",
       "trade_value_kusd", "quantity", "price_usd_per_tonne"]),

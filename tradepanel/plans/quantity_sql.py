@@ -522,3 +522,81 @@ UNION ALL
 SELECT DISTINCT 'area_periods', CAST(areacode AS VARCHAR), 'start_after_end'
 FROM area_periods WHERE start_year > end_year
 """
+
+# Group frequency under mean*1.3 with baseline windows of 2, 3, 4 and 5 years.
+WINDOW_SENSITIVITY_SQL = f"""
+WITH panel AS ({CLEAN_PANEL_SQL}),
+members AS ({_members_sql(CURVE_SCHEMES_SQL)}),
+based AS (
+""" + "\n    UNION ALL\n".join(f"""
+    SELECT {n} AS "window", areacode, value,
+           CASE WHEN count(value) OVER w = {n} THEN
+                CASE WHEN min(value) OVER w = max(value) OVER w THEN min(value) OVER w
+                     ELSE avg(value) OVER w END END AS roll_mean
+    FROM panel
+    WINDOW w AS (PARTITION BY areacode, comcode, elecode ORDER BY year
+                 ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)""" for n in (2, 3, 4, 5)) + """
+),
+flags AS (SELECT "window", areacode, CAST(value > roll_mean * 1.3 AS INTEGER) AS surge
+          FROM based)
+SELECT CAST(f."window" AS INTEGER) AS "window", m.group_name,
+       coalesce(sum(f.surge), 0) AS surges, count(f.surge) AS eligible,
+       coalesce(sum(f.surge), 0) / count(f.surge) AS frequency
+FROM flags f JOIN members m ON m.areacode = f.areacode
+GROUP BY f."window", m.group_name
+HAVING count(f.surge) > 0
+"""
+
+# Per source file: lines, malformed lines and value, missing and junk cells.
+CELL_QUALITY_SQL = r"""
+WITH lines AS (
+    SELECT DISTINCT ON (file_name, line_no) *,
+           regexp_full_match(trim(coalesce(areacode, '')), '[0-9]+')
+           AND regexp_full_match(trim(coalesce(comcode, '')), '[0-9]+')
+           AND regexp_full_match(trim(coalesce(elecode, '')), '[0-9]+') AS good
+    FROM balance_rows
+),
+cells AS (
+    UNPIVOT (SELECT file_name, line_no, COLUMNS('^Y[0-9]{4}$') FROM lines WHERE good)
+    ON COLUMNS('^Y[0-9]{4}$') INTO NAME year_column VALUE cell
+),
+kinds AS (
+    SELECT file_name,
+           CASE WHEN regexp_full_match(trim(cell),
+                     '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'value'
+                WHEN trim(cell) IN ('', 'NA', 'NaN', '...') THEN 'missing'
+                ELSE 'junk' END AS kind
+    FROM cells
+)
+SELECT l.file_name, l.lines, l.malformed_lines,
+       coalesce(k.value_cells, 0) AS value_cells, coalesce(k.missing_cells, 0) AS missing_cells,
+       coalesce(k.junk_cells, 0) AS junk_cells
+FROM (SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE NOT good) AS malformed_lines
+      FROM lines GROUP BY file_name) l
+LEFT JOIN (SELECT file_name,
+                  count(*) FILTER (WHERE kind = 'value') AS value_cells,
+                  count(*) FILTER (WHERE kind = 'missing') AS missing_cells,
+                  count(*) FILTER (WHERE kind = 'junk') AS junk_cells
+           FROM kinds GROUP BY file_name) k ON k.file_name = l.file_name
+"""
+
+# Codes whose trimmed labels are spelled in two or more ways.
+LABEL_CONFLICTS_SQL = """
+WITH good AS (
+    SELECT * FROM balance_rows
+    WHERE regexp_full_match(trim(coalesce(areacode, '')), '[0-9]+')
+      AND regexp_full_match(trim(coalesce(comcode, '')), '[0-9]+')
+      AND regexp_full_match(trim(coalesce(elecode, '')), '[0-9]+')
+),
+labels AS (
+    SELECT 'areaname' AS label_column, CAST(trim(areacode) AS INTEGER) AS code,
+           trim(areaname) AS label FROM good
+    UNION ALL SELECT 'comname', CAST(trim(comcode) AS INTEGER), trim(comname) FROM good
+    UNION ALL SELECT 'elename', CAST(trim(elecode) AS INTEGER), trim(elename) FROM good
+    UNION ALL SELECT 'eleunit', CAST(trim(elecode) AS INTEGER), trim(eleunit) FROM good
+)
+SELECT label_column, code, count(DISTINCT label) AS n_spellings
+FROM labels WHERE label IS NOT NULL
+GROUP BY label_column, code
+HAVING count(DISTINCT label) >= 2
+"""

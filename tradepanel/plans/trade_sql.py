@@ -79,3 +79,45 @@ UNION ALL SELECT 'zero_quantity', (SELECT count(*) FROM d WHERE Quantity = 0)
 UNION ALL SELECT 'non_kg_unit',
     (SELECT count(*) FROM d WHERE Quantity IS NOT NULL AND coalesce(QuantityToken, '') <> 'Kg')
 """
+
+# Group frequency under mean*1.3 of world-partner import quantities.
+TRADE_IMPORT_SURGES_SQL = """
+WITH rows AS (
+    SELECT DISTINCT ReporterISO3, Nomenclature, ProductCode, Year AS year, Quantity AS value
+    FROM (SELECT DISTINCT * FROM trade_flows)
+    WHERE TradeFlowName = 'Import' AND PartnerISO3 = 'WLD'
+),
+axis AS (SELECT DISTINCT year FROM rows),
+series AS (SELECT DISTINCT ReporterISO3, Nomenclature, ProductCode FROM rows),
+dense AS (
+    SELECT s.*, a.year, r.value
+    FROM series s CROSS JOIN axis a
+    LEFT JOIN rows r ON r.ReporterISO3 = s.ReporterISO3 AND r.Nomenclature = s.Nomenclature
+                    AND r.ProductCode = s.ProductCode AND r.year = a.year
+),
+based AS (
+    SELECT *,
+        CASE WHEN count(value) OVER w = 3 THEN
+             CASE WHEN min(value) OVER w = max(value) OVER w THEN min(value) OVER w
+                  ELSE avg(value) OVER w END END AS roll_mean
+    FROM dense
+    WINDOW w AS (PARTITION BY ReporterISO3, Nomenclature, ProductCode ORDER BY year
+                 ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+),
+members AS (
+    SELECT DISTINCT CAST(Code AS INTEGER) AS areacode, trim(cell) AS group_name
+    FROM (UNPIVOT (SELECT Code, LDC, G33, SVE, RAM, WTO, NewGroupOF92, OldGroupOF103
+                   FROM area_groups)
+          ON COLUMNS(lambda c: c <> 'Code') INTO NAME scheme VALUE cell)
+    WHERE trim(cell) <> ''
+)
+SELECT m.group_name, coalesce(sum(CAST(b.value > b.roll_mean * 1.3 AS INTEGER)), 0) AS surges,
+       count(CAST(b.value > b.roll_mean * 1.3 AS INTEGER)) AS eligible,
+       coalesce(sum(CAST(b.value > b.roll_mean * 1.3 AS INTEGER)), 0)
+           / count(CAST(b.value > b.roll_mean * 1.3 AS INTEGER)) AS frequency
+FROM based b
+JOIN area_periods a ON a.iso3 = b.ReporterISO3
+JOIN members m ON m.areacode = a.areacode
+GROUP BY m.group_name
+HAVING count(CAST(b.value > b.roll_mean * 1.3 AS INTEGER)) > 0
+"""
