@@ -55,6 +55,8 @@ CASES = [
      ["areacode", "comcode", "elecode", "year", "critical"]),
     (quantity.surge_episodes, quantity_sql.SURGE_EPISODES_SQL,
      ["areacode", "comcode", "elecode", "first_year", "last_year", "years", "peak_value"]),
+    (quantity.surge_duration_distribution, quantity_sql.SURGE_DURATION_SQL,
+     ["group_name", "comcode", "elecode", "duration", "episodes", "share"]),
     (quantity.surge_frequency_sd_rules_by_group, quantity_sql.SD_RULES_FREQUENCY_SQL,
      ["group_name", "rule", "family", "multiplier", "surges", "eligible", "frequency"]),
     (quantity.surge_frequency_by_area, quantity_sql.AREA_FREQUENCY_SQL,

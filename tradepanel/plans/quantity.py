@@ -520,7 +520,10 @@ def surge_rule_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def surge_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive surge years (mean*1.3) per series."""
-    flags = SurgeStudy(spark, folder).headline_flags
+    return _episodes(SurgeStudy(spark, folder).headline_flags)
+
+
+def _episodes(flags: DataFrame) -> DataFrame:
     w = Window.partitionBy(*SERIES).orderBy("year")
     hit = F.coalesce(F.col("ratio") == 1, F.lit(False))
     # Rows of one run share (row number - surges so far).
@@ -534,6 +537,31 @@ def surge_episodes(spark: SparkSession, folder: str) -> DataFrame:
     ).drop("run")
 
 
+# Episodes of this many years or more share the last duration bucket.
+LONGEST_DURATION = 3
+
+
+def surge_duration_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many mean*1.3 surge episodes last one, two, or three or more years.
+
+    One row per group, commodity/element pair and duration (3 stands for three or
+    more years), with the episode count and its share of the cell's episodes. An
+    area's episodes count in every group it belongs to. Episodes are counted per
+    area and pair first, so only that small table meets the group membership.
+    """
+    study = SurgeStudy(spark, folder)
+    episodes = _episodes(study.headline_flags)
+    duration = F.least(F.col("years"), F.lit(LONGEST_DURATION)).alias("duration")
+    per_area = episodes.groupBy("areacode", "comcode", "elecode", duration).agg(
+        F.count(F.lit(1)).alias("n"))
+    cells = per_area.join(F.broadcast(study.members()), "areacode").groupBy(
+        "group_name", "comcode", "elecode", "duration").agg(F.sum("n").alias("episodes"))
+    cell = Window.partitionBy("group_name", "comcode", "elecode")
+    return cells.select(
+        "group_name", "comcode", "elecode", "duration", "episodes",
+        (F.col("episodes") / F.sum("episodes").over(cell)).alias("share"))
+
+
 def top_surge_series(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
     """The series with the most surges under mean*1.3 (a top-k report)."""
     flags = SurgeStudy(spark, folder).headline_flags

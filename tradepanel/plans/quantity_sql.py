@@ -326,6 +326,19 @@ FROM marked WHERE ratio = 1
 GROUP BY areacode, comcode, elecode, run
 """
 
+# Episodes per group, pair and duration (3 = three or more years), with their share.
+SURGE_DURATION_SQL = f"""
+WITH e AS ({SURGE_EPISODES_SQL}), m AS ({_members_sql(CURVE_SCHEMES_SQL)}),
+cells AS (
+    SELECT m.group_name, e.comcode, e.elecode, CAST(least(e.years, 3) AS INTEGER) AS duration,
+           count(*) AS episodes
+    FROM e JOIN m ON m.areacode = e.areacode
+    GROUP BY m.group_name, e.comcode, e.elecode, least(e.years, 3)
+)
+SELECT *, episodes / sum(episodes) OVER (PARTITION BY group_name, comcode, elecode) AS share
+FROM cells
+"""
+
 # Group curves under mean + k standard deviations, k from 1 to 3 by 0.01.
 SD_RULES_FREQUENCY_SQL = f"""
 WITH b AS ({BASELINES_SQL}),
