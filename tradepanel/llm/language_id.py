@@ -22,6 +22,8 @@ from tradepanel.llm.texts import map_texts, split_words
 UNDETERMINED = "und"
 #: A longer word is scored in runs of this length, so that its probability stays a normal number.
 RUN = 32
+#: Runs that are scored together, which bounds the memory.
+RUNS_AT_ONCE = 10_000
 #: For a character that no piece covers, in every language.
 UNKNOWN = 1e-8
 #: Added to the count of each piece in each language.
@@ -68,26 +70,17 @@ class PieceTable:
         return places[match], self.order[slots[match]]
 
 
-def word_scores(words: list[str], table: PieceTable, chances: np.ndarray) -> np.ndarray:
-    """Natural log of each word's probability in each language.
-
-    chances: probability of each piece in each language.
-    """
-    runs = [(number, part[start : start + RUN]) for number, word in enumerate(words) for part in [WORD_START + word] for start in range(0, len(part), RUN)]
-    owner = np.fromiter((number for number, _ in runs), np.int64, len(runs))
-    lengths = np.fromiter((len(run) for _, run in runs), np.int64, len(runs))
-    order = np.argsort(-lengths, kind="stable")
-    owner, lengths = owner[order], lengths[order]
-    longest = int(lengths[0]) if len(lengths) else 0
+def run_scores(runs: list[str], table: PieceTable, chances: np.ndarray) -> np.ndarray:
+    """Natural log of each run's probability in each language; the longest runs come first."""
+    lengths = np.fromiter(map(len, runs), np.int64, len(runs))
+    longest = int(lengths[0])
     grid = np.zeros((longest, len(runs)), np.uint32)
-    joined = "".join(runs[place][1] for place in order.tolist())
-    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    row = np.repeat(np.arange(len(runs)), lengths)
-    grid[np.arange(len(points)) - np.repeat(np.cumsum(lengths) - lengths, lengths), row] = points
+    places = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    grid[places, np.repeat(np.arange(len(runs)), lengths)] = np.frombuffer("".join(runs).encode("utf-32-le"), np.uint32)
 
     forward = np.zeros((longest + 1, len(runs), chances.shape[1]))
     forward[0] = 1
-    active = [int(np.searchsorted(-lengths, -end, side="right")) for end in range(longest + 1)]  # runs with that many characters
+    active = np.searchsorted(-lengths, -np.arange(longest + 1), side="right").tolist()  # runs with that many characters
     for start in range(longest):
         forward[start + 1, : active[start + 1]] += forward[start, : active[start + 1]] * UNKNOWN
         hashes = np.zeros(len(runs), np.uint64)
@@ -95,8 +88,21 @@ def word_scores(words: list[str], table: PieceTable, chances: np.ndarray) -> np.
             hashes = hash_text(grid[end - 1, : active[end]], hashes[: active[end]])
             places, pieces = table.find(hashes)
             forward[end, places] += forward[start, places] * chances[pieces]
-    logs = np.log(forward[lengths, np.arange(len(runs))])
-    return np.stack([np.bincount(owner, logs[:, language], len(words)) for language in range(chances.shape[1])], 1)
+    return np.log(forward[lengths, np.arange(len(runs))])
+
+
+def word_scores(words: list[str], table: PieceTable, chances: np.ndarray) -> np.ndarray:
+    """Natural log of each word's probability in each language.
+
+    chances: probability of each piece in each language.
+    """
+    runs = [(part[start : start + RUN], number) for number, word in enumerate(words) for part in [WORD_START + word] for start in range(0, len(part), RUN)]
+    runs.sort(key=lambda run: -len(run[0]))
+    scores = np.zeros((len(words), chances.shape[1]))
+    for start in range(0, len(runs), RUNS_AT_ONCE):
+        texts, owners = zip(*runs[start : start + RUNS_AT_ONCE])
+        np.add.at(scores, np.array(owners), run_scores(list(texts), table, chances))
+    return scores
 
 
 def count_pieces(docs: DataFrame, language: str, text_column: str, vocabulary: str | None) -> DataFrame:
