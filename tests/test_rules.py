@@ -43,6 +43,17 @@ def test_positive_after_three_zeros_surges_under_every_rule(spark):
     assert flags.where(F.col("surge") == 1).count() == 201
 
 
+def test_values_are_compared_with_the_unrounded_multiplier(spark):
+    """1 + 14 * 0.01 is a little more than 1.14, so 95 is no surge over a mean of 83 1/3."""
+    df = windows.lagged_baseline(panel(spark, {1: [82.0, 83.0, 85.0, 95.0]}))
+    grid = RuleGrid(RATIO)
+    flag = sweep.sweep_rules(df, grid).where("year = 1993 and rule = 'mean*1.14'").first()
+    assert flag.surge == 0
+    curve = curves.curve_from_runs(curves.run_counts(sweep.surge_ranges(df, grid), ["areacode"]), ["areacode"], grid)
+    row = curve.where("rule = 'mean*1.14'").first()
+    assert (row.multiplier, row.surges, row.eligible) == (1.14, 0, 1)
+
+
 def brute_force_curve(rows, grid):
     out = {}
     for i in range(grid.size):

@@ -13,10 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Decimal places a grid multiplier is rounded to, so that start + i * step is
-# the double written in the rule name (1.13, not 1.1300000000000001).
-DECIMALS = 10
-
 # Family names as they appear in rule names ("mean*1.3", "mean+SD*1").
 RATIO = "mean"
 DEVIATION = "mean+SD"
@@ -72,22 +68,20 @@ class RuleGrid:
         return int(math.floor((self.stop - self.start) / self.step + 1e-10)) + 1
 
     def multiplier(self, index: int) -> float:
-        """k_i as the double nearest its decimal value: the number in the rule's name."""
-        return round(self.start + index * self.step, DECIMALS)
+        """k_i as computed in doubles, which is what values are compared with."""
+        return self.start + index * self.step
 
     def multiplier_col(self, index: Column) -> Column:
         """The same double as :meth:`multiplier`, computed on the executors."""
-        return F.round(F.lit(self.start) + index.cast("double") * F.lit(self.step), DECIMALS)
+        return F.lit(self.start) + index.cast("double") * F.lit(self.step)
 
     def threshold(self, index: Column) -> Column:
         return threshold(self.family, self.multiplier_col(index))
 
     def frame(self, spark: SparkSession) -> DataFrame:
-        """One row per rule: rule_index, rule, family, multiplier (a parameter table)."""
-        rows = [
-            (i, rule_name(self.family, self.multiplier(i)), self.family, self.multiplier(i))
-            for i in range(self.size)
-        ]
+        """One row per rule: rule_index, rule, family and the multiplier in its name."""
+        names = [format_multiplier(self.multiplier(i)) for i in range(self.size)]
+        rows = [(i, f"{self.family}*{k}", self.family, float(k)) for i, k in enumerate(names)]
         schema = T.StructType([
             T.StructField("rule_index", T.IntegerType(), False),
             T.StructField("rule", T.StringType(), False),

@@ -119,13 +119,13 @@ members AS (
     WHERE lower(scheme) IN ('ldc', 'g33', 'sve', 'ram', 'wto', 'newgroupof92', 'oldgroupof103')
 ),
 rules AS (
-    SELECT CAST(1 + i * 0.01 AS DOUBLE) AS multiplier,
-           'mean*' || printf('%.15g', CAST(1 + i * 0.01 AS DOUBLE)) AS rule
+    SELECT 1 + i * CAST(0.01 AS DOUBLE) AS k, CAST(printf('%.15g', k) AS DOUBLE) AS multiplier,
+           'mean*' || printf('%.15g', k) AS rule
     FROM range(0, 201) t(i)
 ),
 flags AS (
     SELECT b.areacode, r.rule, r.multiplier,
-           CAST(b.value > b.roll_mean * r.multiplier AS INTEGER) AS surge
+           CAST(b.value > b.roll_mean * r.k AS INTEGER) AS surge
     FROM b CROSS JOIN rules r
 )
 SELECT m.group_name, f.rule, 'mean' AS family, f.multiplier,
@@ -160,8 +160,8 @@ GROUP BY comcode, year
 
 # The 201 ratio rules mean*1 .. mean*3 with their multipliers.
 RATIO_RULES_SQL = """
-SELECT CAST(1 + i * 0.01 AS DOUBLE) AS multiplier,
-       'mean*' || printf('%.15g', CAST(1 + i * 0.01 AS DOUBLE)) AS rule
+SELECT 1 + i * CAST(0.01 AS DOUBLE) AS k, CAST(printf('%.15g', k) AS DOUBLE) AS multiplier,
+       'mean*' || printf('%.15g', k) AS rule
 FROM range(0, 201) t(i)
 """
 
@@ -169,8 +169,8 @@ FROM range(0, 201) t(i)
 FLAGS_BY_RULE_SQL = f"""
 WITH b AS ({BASELINES_SQL}), rules AS ({RATIO_RULES_SQL})
 SELECT b.areacode, b.comcode, b.elecode, b.year, r.rule, b.value, b.roll_mean, b.roll_sd,
-       b.roll_mean * r.multiplier AS threshold,
-       CAST(b.value > b.roll_mean * r.multiplier AS INTEGER) AS surge
+       b.roll_mean * r.k AS threshold,
+       CAST(b.value > b.roll_mean * r.k AS INTEGER) AS surge
 FROM b CROSS JOIN rules r
 """
 
@@ -344,13 +344,13 @@ SD_RULES_FREQUENCY_SQL = f"""
 WITH b AS ({BASELINES_SQL}),
 members AS ({_members_sql(CURVE_SCHEMES_SQL)}),
 rules AS (
-    SELECT CAST(1 + i * 0.01 AS DOUBLE) AS multiplier,
-           'mean+SD*' || printf('%.15g', CAST(1 + i * 0.01 AS DOUBLE)) AS rule
+    SELECT 1 + i * CAST(0.01 AS DOUBLE) AS k, CAST(printf('%.15g', k) AS DOUBLE) AS multiplier,
+           'mean+SD*' || printf('%.15g', k) AS rule
     FROM range(0, 201) t(i)
 ),
 flags AS (
     SELECT b.areacode, r.rule, r.multiplier,
-           CAST(b.value > b.roll_mean + b.roll_sd * r.multiplier AS INTEGER) AS surge
+           CAST(b.value > b.roll_mean + b.roll_sd * r.k AS INTEGER) AS surge
     FROM b CROSS JOIN rules r
 )
 SELECT m.group_name, f.rule, 'mean+SD' AS family, f.multiplier,
@@ -409,7 +409,7 @@ def _group_curve_sql(baselines_sql: str, members_sql: str, keys: str = "") -> st
     WITH b AS ({baselines_sql}), members AS ({members_sql}), rules AS ({RATIO_RULES_SQL}),
     flags AS (
         SELECT b.*, r.rule, r.multiplier,
-               CAST(b.value > b.roll_mean * r.multiplier AS INTEGER) AS surge
+               CAST(b.value > b.roll_mean * r.k AS INTEGER) AS surge
         FROM b CROSS JOIN rules r
     )
     SELECT m.group_name{extra}, f.rule, f.multiplier,
@@ -424,6 +424,9 @@ def _group_curve_sql(baselines_sql: str, members_sql: str, keys: str = "") -> st
 # Flagship curve with income classes as the groups.
 INCOME_CLASS_FREQUENCY_SQL = _group_curve_sql(BASELINES_SQL, _members_sql("'income'"))
 
+# Flagship curve with development statuses as the groups.
+DEVELOPMENT_FREQUENCY_SQL = _group_curve_sql(BASELINES_SQL, _members_sql("'development'"))
+
 # Flagship curve over every listed commodity/element pair.
 ALL_PAIRS_FREQUENCY_SQL = _group_curve_sql(
     BASELINES_SQL.replace(
