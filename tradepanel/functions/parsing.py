@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A code cell, once trimmed of spaces, is one or more ASCII digits.
-CODE_PATTERN = r"^[0-9]+$"
+CODE_PATTERN = r"^[0-9]+\z"
 
 # A value cell, once trimmed, is a decimal number: optional sign, digits with an
 # optional fraction (or a fraction alone), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Texts a balance file uses for "no data"; anything else that is not a number is junk.
 MISSING_MARKERS = ("", "NA", "NaN", "...")
@@ -30,8 +30,8 @@ def _trimmed(col: Column | str) -> Column:
 
 
 def is_code(col: Column | str) -> Column:
-    """True when the trimmed cell is all ASCII digits; never NULL."""
-    return F.coalesce(_trimmed(col).rlike(CODE_PATTERN), F.lit(False))
+    """True when the trimmed cell is all ASCII digits and fits an integer; never NULL."""
+    return F.coalesce(_trimmed(col).rlike(CODE_PATTERN) & _trimmed(col).try_cast("int").isNotNull(), F.lit(False))
 
 
 def parse_code(col: Column | str) -> Column:
