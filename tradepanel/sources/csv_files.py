@@ -101,6 +101,7 @@ def read_balance_csv(spark: SparkSession, folder: str) -> DataFrame:
             spark.read.schema(schema)
             .option("header", True)
             .option("mode", "DROPMALFORMED")
+            .option("columnPruning", False)  # else a wrong number of fields passes when few are read
             .option("enforceSchema", False)
             .csv(row["paths"])
             .withColumn(FILE_COLUMN, F.regexp_extract(F.input_file_name(), r"file_name=([^/]+)/", 1))
