@@ -5,30 +5,32 @@ report folder with its ``_SUCCESS`` marker is kept as it is, and one without it
 (a run stopped mid-write) is written again from scratch. Restarting a stopped
 run therefore finishes the missing reports and never duplicates a finished one.
 
+The folder's name also holds a fingerprint of the input tables, so a run over
+changed tables starts afresh instead of finding old reports.
+
 Numbers are written as plain decimals (``10000000``, ``1.3``), not in the JVM's
-exponent form (``1.0E7``), so the files read the same in any tool.
+exponent form (``1.0E7``), wherever such a text keeps the number exactly.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tradepanel.config import SERIES_KEYS
+from tradepanel.config import SERIES_KEYS, StudyConfig
 from tradepanel.operators import cleaning
 from tradepanel.plans import quantity, trade
 from tradepanel.plans.study import SurgeStudy
-from tradepanel.session import checkpoint_root
+from tradepanel.session import checkpoint_root, fresh_folder
 from tradepanel.sources import reports
 from tradepanel.sources.tables import StudyTables
 
 # Report names, the NULL text each uses, and whether the run date is in the name.
 QUANTITY_REPORTS = (
-    ("quantityDataAvailability", "NA", False),
+    ("quantityDataAvailability", "NA", True),
     ("surges_by_country_year", "", True),
     ("surges_calculations_by_year", "", True),
     ("surges_countries_by_periods", "NA", True),
@@ -39,10 +41,14 @@ PRICE_REPORT = ("imp_exp_prices_upd_2", "NA", False)
 
 
 def plain_number(col: Column) -> Column:
-    """Text of a double without exponent or trailing zeros; NaN and infinities as words."""
+    """Text of a double that reads back as the same double; NaN and infinities as words.
+
+    Without exponent or trailing zeros where 12 decimals are enough, else the JVM's text.
+    """
     fixed = F.regexp_replace(
-        F.regexp_replace(col.cast("decimal(38,12)").cast("string"), r"(\.[0-9]*?)0+$", "$1"),
+        F.regexp_replace(col.try_cast("decimal(38,12)").cast("string"), r"(\.[0-9]*?)0+$", "$1"),
         r"\.$", "")
+    fixed = F.when(fixed.try_cast("double") == col, fixed).otherwise(col.cast("string"))
     return (
         F.when(F.isnan(col), F.lit("NaN"))
         .when(col == float("inf"), F.lit("Inf"))
@@ -83,22 +89,30 @@ def check_no_conflicts(study: SurgeStudy) -> None:
         raise ValueError(f"conflicting values for series-year {sample.asDict()}")
 
 
-def run_folder(spark: SparkSession, folder: str, run_date: str) -> str:
-    """The output folder of the run over ``folder`` on ``run_date``: a rerun finds it."""
-    source = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
-    return f"{checkpoint_root(spark)}/surge-study-{source}-{run_date}"
+def fingerprint(tables: StudyTables, config: StudyConfig, with_prices: bool) -> str:
+    """Digest of every input row, whatever their order, and of the parameters."""
+    inputs = [tables.balance_rows, tables.commodity_pairs, tables.area_periods, tables.area_groups]
+    if with_prices:
+        inputs.append(tables.trade_flows)
+    found = [repr(config)]
+    for table in inputs:
+        row = F.xxhash64(*table.columns).cast("decimal(38,0)")
+        found.append(str(table.agg(F.count(F.lit(1)), F.sum(row)).first()))
+    return hashlib.sha256("\n".join(found).encode()).hexdigest()[:16]
 
 
 def run_study(spark: SparkSession, folder: str, out: str | None = None,
               run_date: str | None = None, with_prices: bool = False) -> DataFrame:
-    """Run the study on the tables in ``folder`` and write its CSV reports to ``out``.
+    """Run the study on the tables in ``folder`` and write its CSV reports below ``out``.
 
-    Malformed raw lines are written to ``out/quarantine``. Returns one row per
-    report with the number of rows written.
+    They go to a folder named by the run date and the fingerprint of the inputs, and
+    malformed raw lines to ``quarantine`` beside them. Returns one row per report with
+    the number of rows written.
     """
     run_date = run_date or reports.today()
-    out = out or run_folder(spark, folder, run_date)
     study = SurgeStudy(spark, folder)
+    inputs = fingerprint(study.tables, study.config, with_prices)
+    out = f"{out or checkpoint_root(spark)}/surge-study-{run_date}-{inputs}"
     quarantine = f"{out}/quarantine"
     if not reports.is_complete(spark, quarantine):
         study.quarantine.write.mode("overwrite").parquet(quarantine)
@@ -126,5 +140,4 @@ def surge_study_run(spark: SparkSession, folder: str) -> DataFrame:
 def report_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Every report folder, the price report included, in a new folder of its own."""
     run_date = reports.today()
-    out = f"{run_folder(spark, folder, run_date)}-{uuid.uuid4().hex[:8]}"
-    return run_study(spark, folder, out=out, run_date=run_date, with_prices=True)
+    return run_study(spark, folder, out=fresh_folder(spark, "exports"), run_date=run_date, with_prices=True)
