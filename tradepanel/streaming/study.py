@@ -41,11 +41,11 @@ FLAG_COLUMNS = (*SERIES_KEYS, "year", "value", "roll_mean", "roll_sd", "ratio",
 
 
 def balance_stream(spark: SparkSession, landing: str, schema: StructType,
-                   files_per_trigger: int = 16, max_file_age: str = "3650d") -> DataFrame:
+                   files_per_trigger: int = 16, max_file_age: str = "1000000d") -> DataFrame:
     """Raw balance lines from the parquet files of ``landing``, oldest file first.
 
-    ``max_file_age`` is generous because a late file keeps the time it was made,
-    and a file older than the newest one by more than this would be skipped.
+    A file older than the newest one by more than ``max_file_age`` would be skipped;
+    the default is longer than any two file times lie apart.
     """
     return (
         spark.readStream.schema(schema)
@@ -89,10 +89,10 @@ class StreamingStudy:
     # -- the year axis -----------------------------------------------------------
     def stored_axis(self) -> list[int]:
         axis = store.read_or_none(self.spark, self.path("year_axis"))
-        return [] if axis is None else sorted(r[0] for r in axis.collect())
+        return [] if axis is None else sorted(r[0] for r in axis.distinct().collect())
 
-    def grow_axis(self, batch_observations: DataFrame) -> tuple[list[int], bool]:
-        """Year axis after the batch, and whether it grew.
+    def grow_axis(self, batch_observations: DataFrame) -> tuple[list[int], list[int]]:
+        """Year axis after the batch, and its years that are not stored yet.
 
         Cleaning is row by row, so the cleaned years of the store are those of
         the previous batches plus those of this one; the axis never shrinks.
@@ -102,10 +102,16 @@ class StreamingStudy:
             batch_observations, self.tables.commodity_pairs, self.tables.area_periods,
             self.config)
         axis = sorted(set(before) | set(cleaning.year_axis(kept)))
-        if axis != before:
-            self.spark.createDataFrame([(y,) for y in axis], "year int").coalesce(1).write.mode(
-                "overwrite").parquet(self.path("year_axis"))
-        return axis, axis != before
+        return axis, sorted(set(axis) - set(before))
+
+    def store_years(self, years: list[int]) -> None:
+        """Add years to the stored axis, once every output has been rewritten with them.
+
+        A batch that stops before this finds the same new years when it runs again
+        and rewrites every output again.
+        """
+        self.spark.createDataFrame([(y,) for y in years], "year int").coalesce(1).write.mode(
+            "append").parquet(self.path("year_axis"))
 
     # -- one micro-batch ---------------------------------------------------------
     def study(self, observations: DataFrame, years: list[int]) -> SurgeStudy:
@@ -139,6 +145,8 @@ class StreamingStudy:
         if "availability" in self.outputs:
             counts = quantity.availability_long(self.study(by_area, axis))
             replace_partitions(counts, self.path("availability"), "areacode")
+        if grew:
+            self.store_years(grew)
 
     @staticmethod
     def group_counts(study: SurgeStudy) -> DataFrame:
