@@ -72,6 +72,10 @@ CASES = [
       "price_usd_per_tonne", "roll_mean", "surge"]),
     (quantity.surge_frequency_by_income_class, quantity_sql.INCOME_CLASS_FREQUENCY_SQL,
      ["group_name", "rule", "surges", "eligible", "frequency"]),
+    (quantity.surge_frequency_by_development_status, quantity_sql.DEVELOPMENT_FREQUENCY_SQL,
+     ["group_name", "rule", "surges", "eligible", "frequency"]),
+    (trade.price_surge_frequency_by_group, trade_sql.PRICE_SURGE_FREQUENCY_SQL,
+     ["group_name", "partner_scope", "surges", "eligible", "frequency"]),
     (quantity.surge_frequency_by_group_all_pairs, quantity_sql.ALL_PAIRS_FREQUENCY_SQL,
      ["group_name", "rule", "surges", "eligible", "frequency"]),
     (quantity.surge_frequency_by_group_year, quantity_sql.GROUP_YEAR_FREQUENCY_SQL,

@@ -294,9 +294,11 @@ def _country_by_year(study: SurgeStudy) -> DataFrame:
 
 
 def country_period_table(study: SurgeStudy) -> DataFrame:
-    flags = study.with_periods(study.flags())
-    return flags.groupBy(*SERIES, "period", "rule").agg(
-        aggregates.surges_sum().alias("surges"))
+    """Surges per series, period and rule from surge runs, periods without one kept."""
+    keys = [*SERIES, "period"]
+    cells = study.with_periods(study.baselines.select(*SERIES, "year")).select(*keys).distinct()
+    runs = curves.run_counts(study.with_periods(study.ranges()), keys)
+    return curves.curve_from_runs(runs, keys, study.ratio_grid, cells=cells).select(*keys, "rule", "surges")
 
 
 def country_surges_by_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,9 +368,8 @@ def surges_by_country_year_export(spark: SparkSession, folder: str) -> DataFrame
 # -- group tables and curves -----------------------------------------------------------
 
 def _group_table(study: SurgeStudy) -> DataFrame:
-    keys = ["comcode", "elecode", "year", "rule"]
-    table = aggregates.group_counts(study.flags(), study.members(), keys)
-    return table.where(F.col("eligible") > 0)
+    keys = ["comcode", "elecode", "year"]
+    return group_curve(study, study.members(), keys).select("group_name", *keys, "rule", "surges", "eligible")
 
 
 def group_surge_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,6 +415,13 @@ def surge_frequency_by_income_class(spark: SparkSession, folder: str) -> DataFra
         "group_name", "rule", "surges", "eligible", "frequency")
 
 
+def surge_frequency_by_development_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The group curves with development statuses as the groups."""
+    study = SurgeStudy(spark, folder)
+    return group_curve(study, study.members(["Development"]), []).select(
+        "group_name", "rule", "surges", "eligible", "frequency")
+
+
 def surge_frequency_sd_rules_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """The group curves under mean + k standard deviations, k from 1 to 3."""
     study = SurgeStudy(spark, folder)
@@ -460,11 +468,9 @@ def surge_frequency_by_group_period(spark: SparkSession, folder: str) -> DataFra
 def multiplier_at_target_frequency(spark: SparkSession, folder: str, target: float = 0.1
                                    ) -> DataFrame:
     """Per group, the smallest multiplier whose surge frequency is at most the target."""
-    curve = surge_frequency_by_group(spark, folder)
-    w = Window.partitionBy("group_name").orderBy("multiplier")
-    hits = curve.where(F.col("frequency") <= target).withColumn("_rank", F.row_number().over(w))
-    first = hits.where(F.col("_rank") == 1).select("group_name", "multiplier", "frequency")
-    return curve.select("group_name").distinct().join(first, "group_name", "left")
+    low = F.when(F.col("frequency") <= target, F.col("multiplier"))
+    return surge_frequency_by_group(spark, folder).groupBy("group_name").agg(
+        F.min(low).alias("multiplier"), F.min_by("frequency", low).alias("frequency"))
 
 
 def surge_window_sensitivity(spark: SparkSession, folder: str,

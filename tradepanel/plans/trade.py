@@ -106,6 +106,24 @@ def unit_price_surges(spark: SparkSession, folder: str, ratio: float = 1.3) -> D
         "surge", surge_flag("price_usd_per_tonne", F.col("roll_mean") * F.lit(ratio)))
 
 
+def price_surge_frequency_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of judged unit-price years that surge, per country group of the reporter.
+
+    The all-partner total holds the single partners' trade, so it is kept apart from
+    them: partner_scope is ``world`` or ``bilateral``.
+    """
+    tables = StudyTables(spark, folder)
+    members = groups.members(groups.group_membership(tables.area_groups), StudyConfig().curve_schemes)
+    areas = tables.area_periods.where("iso3 is not null").select("areacode", F.col("iso3").alias("reporter_iso3"))
+    reporters = areas.join(members, "areacode").select("reporter_iso3", "group_name").distinct()
+    scope = F.when(F.col("partner_iso3") == "WLD", "world").otherwise("bilateral")
+    counts = unit_price_surges(spark, folder).groupBy("reporter_iso3", scope.alias("partner_scope")).agg(
+        F.coalesce(F.sum("surge"), F.lit(0)).alias("surges"), F.count("surge").alias("eligible"))
+    totals = counts.join(F.broadcast(reporters), "reporter_iso3").groupBy("group_name", "partner_scope").agg(
+        F.sum("surges").cast("bigint").alias("surges"), F.sum("eligible").cast("bigint").alias("eligible"))
+    return totals.where("eligible > 0").withColumn("frequency", F.col("surges") / F.col("eligible"))
+
+
 def unit_price_quantiles_approx(spark: SparkSession, folder: str,
                                 accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile unit price per product.

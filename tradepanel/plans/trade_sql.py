@@ -2,6 +2,8 @@
 trade_flows: an independent description to test the Spark jobs against on
 small data (it runs on DuckDB)."""
 
+from tradepanel.plans.quantity_sql import MEMBERSHIP_SQL
+
 # Unit price in US dollars per tonne of every distinct import row with a quantity.
 UNIT_PRICES_SQL = """
 SELECT DISTINCT
@@ -121,3 +123,19 @@ JOIN members m ON m.areacode = a.areacode
 GROUP BY m.group_name
 HAVING count(CAST(b.value > b.roll_mean * 1.3 AS INTEGER)) > 0
 """
+
+# Share of judged unit-price years that surge, per country group of the reporter;
+# the all-partner total apart from the single partners.
+PRICE_SURGE_FREQUENCY_SQL = f"""
+WITH s AS ({UNIT_PRICE_SURGES_SQL}),
+members AS (
+    SELECT DISTINCT a.iso3, m.group_name
+    FROM ({MEMBERSHIP_SQL}) m JOIN area_periods a ON a.areacode = m.areacode
+    WHERE lower(m.scheme) IN ('ldc', 'g33', 'sve', 'ram', 'wto', 'newgroupof92', 'oldgroupof103')
+)
+SELECT m.group_name, CASE WHEN s.partner_iso3 = 'WLD' THEN 'world' ELSE 'bilateral' END AS partner_scope,
+       coalesce(sum(s.surge), 0) AS surges, count(s.surge) AS eligible,
+       coalesce(sum(s.surge), 0) / count(s.surge) AS frequency
+FROM s JOIN members m ON m.iso3 = s.reporter_iso3
+GROUP BY ALL HAVING count(s.surge) > 0
+"""

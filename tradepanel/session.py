@@ -57,14 +57,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than cores (one small file) over all cores.
-
-    A large table has many splits and is returned as it is, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
