@@ -74,6 +74,8 @@ CASES = [
      ["group_name", "rule", "surges", "eligible", "frequency"]),
     (quantity.surge_frequency_by_development_status, quantity_sql.DEVELOPMENT_FREQUENCY_SQL,
      ["group_name", "rule", "surges", "eligible", "frequency"]),
+    (trade.import_surges_with_price_falls, trade_sql.PRICE_FALLS_SQL,
+     ["group_name", "surge", "judged", "falls", "fall_share"]),
     (trade.price_surge_frequency_by_group, trade_sql.PRICE_SURGE_FREQUENCY_SQL,
      ["group_name", "partner_scope", "surges", "eligible", "frequency"]),
     (quantity.surge_frequency_by_group_all_pairs, quantity_sql.ALL_PAIRS_FREQUENCY_SQL,

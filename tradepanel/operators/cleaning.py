@@ -35,10 +35,12 @@ def exclude_areas(df: DataFrame, codes: Sequence[int], column: str = "areacode")
     return df.where(c.isNull() | ~c.isin(list(codes)))
 
 
-def select_commodities(df: DataFrame, codes: Sequence[int] | None) -> DataFrame:
+def select_commodities(df: DataFrame, codes: Sequence[int] | None,
+                       code: F.Column | None = None) -> DataFrame:
+    """Keep the listed commodities (None keeps all); ``code`` is the integer code if not comcode."""
     if codes is None:
         return df
-    return df.where(F.col("comcode").isin(list(codes)))
+    return df.where((F.col("comcode") if code is None else code).isin(list(codes)))
 
 
 def filter_years(df: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
@@ -149,18 +151,3 @@ def densify_panel(observations: DataFrame, years: Sequence[int],
         .select(*keys, F.explode(aligned).alias("cell"))
         .select(*keys, "cell.year", "cell.value")
     )
-
-
-def clean_panel(observations: DataFrame, pairs: DataFrame, area_periods: DataFrame,
-                config: StudyConfig = StudyConfig(), years: Sequence[int] | None = None) -> DataFrame:
-    """The study panel: surviving observations densified over the year axis.
-
-    The axis is every year left after cleaning, over all commodities; it is read
-    from the data unless given. Pass a checkpointed input when computing the axis
-    here, so the source is not scanned twice.
-    """
-    kept = clean_observations(observations, pairs, area_periods, config)
-    if years is None:
-        years = year_axis(kept)
-    series = select_commodities(kept, config.commodities)
-    return densify_panel(series, years)

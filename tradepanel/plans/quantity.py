@@ -473,6 +473,26 @@ def multiplier_at_target_frequency(spark: SparkSession, folder: str, target: flo
         F.min(low).alias("multiplier"), F.min_by("frequency", low).alias("frequency"))
 
 
+def surge_revisions_by_late_files(spark: SparkSession, folder: str, cut: str = MERGE_CUT) -> DataFrame:
+    """Headline surge flags that the files from ``cut`` on changed, over all listed pairs.
+
+    Value, baseline mean and flag are given before and after; NULL stands for a
+    series-year that could not be judged or was absent.
+    """
+    config = StudyConfig(commodities=None)
+    lines = SurgeStudy(spark, folder).lines
+
+    def flags(state: DataFrame, name: str) -> DataFrame:
+        study = SurgeStudy(spark, folder, config, observations=balance.load_observations(state))
+        return study.headline_flags.select(*SERIES, "year", *(
+            F.col(c).alias(f"{c}_{name}") for c in ("value", "roll_mean", "ratio")))
+
+    before = flags(lines.where(F.col("file_time") < F.to_timestamp(F.lit(cut))), "before")
+    both = before.join(flags(lines, "after"), [*SERIES, "year"], "full")
+    return both.where(~F.col("ratio_before").eqNullSafe(F.col("ratio_after"))).select(
+        *SERIES, "year", *(f"{c}_{state}" for c in ("value", "roll_mean", "ratio") for state in ("before", "after")))
+
+
 def surge_window_sensitivity(spark: SparkSession, folder: str,
                              sizes: tuple[int, ...] = (2, 3, 4, 5)) -> DataFrame:
     """Group frequency under mean*1.3 for baselines of 2, 3, 4 and 5 years.

@@ -2,10 +2,10 @@
 
 :class:`SurgeStudy` holds the lazily built stages every report starts from:
 observations, cleaned observations, the year axis, the dense panel, baselines,
-flags and group membership. Cleaned observations are checkpointed to the
-shared checkpoint folder once, so the year axis and the panel read that small
-table instead of scanning the raw lines twice, and a lost executor recomputes
-from the checkpoint rather than from the raw files.
+flags and group membership. Cleaned observations of the study's commodities are
+checkpointed to the shared checkpoint folder once, so a lost executor recomputes
+from the checkpoint rather than from the raw files. The year axis spans all
+commodities; it comes from one aggregate of the raw cells that shuffles only years.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradepanel.config import SERIES_KEYS, StudyConfig
+from tradepanel.functions.parsing import parse_code
 from tradepanel.functions.rules import DEVIATION, RATIO, RuleGrid, surge_flag, threshold
 from tradepanel.operators import cleaning, groups, periods, sweep, windows
 from tradepanel.session import checkpoint_root, shuffle_partitions
@@ -55,26 +56,39 @@ class SurgeStudy:
         return balance.malformed_lines(self.lines)
 
     # -- cleaning ----------------------------------------------------------------
+    def clean(self, observations: DataFrame) -> DataFrame:
+        """Observations left after pairs, exclusions, validity and the year cap."""
+        return cleaning.clean_observations(
+            observations, self.tables.commodity_pairs, self.tables.area_periods, self.config)
+
     @cached_property
     def cleaned(self) -> DataFrame:
-        """Observations left after pairs, exclusions, validity and the year cap."""
-        kept = cleaning.clean_observations(
-            self.observations, self.tables.commodity_pairs, self.tables.area_periods, self.config
-        )
+        """Clean observations of the study's commodities.
+
+        Raw lines of other commodities are left out before their cells are unpivoted
+        and made distinct, so neither shuffle holds them.
+        """
+        if self._observations is not None:
+            observations = cleaning.select_commodities(self._observations, self.config.commodities)
+        else:
+            observations = balance.load_observations(
+                cleaning.select_commodities(self.lines, self.config.commodities, parse_code("comcode")))
         checkpoint_root(self.spark)
-        return kept.checkpoint(eager=True)
+        return self.clean(observations).checkpoint(eager=True)
 
     @cached_property
     def years(self) -> list[int]:
         """The year axis: every year left after cleaning, over all commodities."""
         if self._years is not None:
             return list(self._years)
-        return cleaning.year_axis(self.cleaned)
+        if self._observations is not None:
+            return cleaning.year_axis(self.clean(self._observations))
+        cells = balance.load_cells(self.lines)
+        return cleaning.year_axis(self.clean(cells))
 
     @cached_property
     def panel(self) -> DataFrame:
-        series = cleaning.select_commodities(self.cleaned, self.config.commodities)
-        return cleaning.densify_panel(series, self.years,
+        return cleaning.densify_panel(self.cleaned, self.years,
                                       partitions=shuffle_partitions(self.spark))
 
     @cached_property

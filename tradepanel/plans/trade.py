@@ -88,34 +88,64 @@ def trade_reporter_area_match(spark: SparkSession, folder: str) -> DataFrame:
     return prices.reporter_areas(tables.trade_flows, tables.area_periods)
 
 
+def mean_of_years_before(column: str) -> F.Column:
+    """Mean over the three calendar years before of a price series, NULL unless all are known.
+
+    A range frame over the year holds exactly those years; equal values give themselves.
+    """
+    w = Window.partitionBy(*PRICE_SERIES).orderBy("year").rangeBetween(-3, -1)
+    low, high = F.min(column).over(w), F.max(column).over(w)
+    return F.when(F.count(column).over(w) == 3,
+                  F.when(low == high, low).otherwise(F.sum(column).over(w) / F.lit(3.0)))
+
+
 def unit_price_surges(spark: SparkSession, folder: str, ratio: float = 1.3) -> DataFrame:
     """Years whose unit price exceeds ``ratio`` times the mean of the three years before.
 
     Each series runs on its own calendar years, so a year without a row is a
-    missing value: a range frame over the year holds exactly the three years
-    before, and the baseline exists only when all three carry a price.
+    missing value.
     """
     rows = import_unit_prices(spark, folder)
-    w = Window.partitionBy(*PRICE_SERIES).orderBy("year").rangeBetween(-3, -1)
-    price = F.col("price_usd_per_tonne")
-    present = F.count(price).over(w)
-    low, high = F.min(price).over(w), F.max(price).over(w)
-    mean = F.when(present == 3, F.when(low == high, low).otherwise(F.sum(price).over(w) / F.lit(3.0)))
-    based = rows.select(*PRICE_KEY, "price_usd_per_tonne", mean.alias("roll_mean"))
+    based = rows.select(*PRICE_KEY, "price_usd_per_tonne",
+                        mean_of_years_before("price_usd_per_tonne").alias("roll_mean"))
     return based.withColumn(
         "surge", surge_flag("price_usd_per_tonne", F.col("roll_mean") * F.lit(ratio)))
 
 
+def reporters_in_groups(tables: StudyTables) -> DataFrame:
+    """reporter_iso3 and each country group its area belongs to; a table of fixed size."""
+    members = groups.members(groups.group_membership(tables.area_groups), StudyConfig().curve_schemes)
+    areas = tables.area_periods.where("iso3 is not null").select("areacode", F.col("iso3").alias("reporter_iso3"))
+    return areas.join(members, "areacode").select("reporter_iso3", "group_name").distinct()
+
+
+def import_surges_with_price_falls(spark: SparkSession, folder: str, ratio: float = 1.3) -> DataFrame:
+    """Share of years with a price below its baseline, in surge and other years, per group.
+
+    Series are imports from all partners together. A year counts where price and both
+    baselines are known; it is a surge if the quantity exceeds ``ratio`` times its own.
+    """
+    rows = import_unit_prices(spark, folder).where(F.col("partner_iso3") == "WLD")
+    based = rows.select("*", mean_of_years_before("quantity").alias("usual_quantity"),
+                        mean_of_years_before("price_usd_per_tonne").alias("usual_price"))
+    judged = based.dropna(subset=["price_usd_per_tonne", "usual_quantity", "usual_price"])
+    surge = (F.col("quantity") > F.col("usual_quantity") * F.lit(ratio)).cast("int")
+    counts = judged.groupBy("reporter_iso3", surge.alias("surge")).agg(
+        F.count(F.lit(1)).alias("judged"),
+        F.count_if(F.col("price_usd_per_tonne") < F.col("usual_price")).alias("falls"))
+    members = F.broadcast(reporters_in_groups(StudyTables(spark, folder)))
+    totals = counts.join(members, "reporter_iso3").groupBy("group_name", "surge").agg(
+        F.sum("judged").alias("judged"), F.sum("falls").alias("falls"))
+    return totals.withColumn("fall_share", F.col("falls") / F.col("judged"))
+
+
 def price_surge_frequency_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Share of judged unit-price years that surge, per country group of the reporter.
 
     The all-partner total holds the single partners' trade, so it is kept apart from
     them: partner_scope is ``world`` or ``bilateral``.
     """
-    tables = StudyTables(spark, folder)
-    members = groups.members(groups.group_membership(tables.area_groups), StudyConfig().curve_schemes)
-    areas = tables.area_periods.where("iso3 is not null").select("areacode", F.col("iso3").alias("reporter_iso3"))
-    reporters = areas.join(members, "areacode").select("reporter_iso3", "group_name").distinct()
+    reporters = reporters_in_groups(StudyTables(spark, folder))
     scope = F.when(F.col("partner_iso3") == "WLD", "world").otherwise("bilateral")
     counts = unit_price_surges(spark, folder).groupBy("reporter_iso3", scope.alias("partner_scope")).agg(
         F.coalesce(F.sum("surge"), F.lit(0)).alias("surges"), F.count("surge").alias("eligible"))

@@ -139,3 +139,29 @@ SELECT m.group_name, CASE WHEN s.partner_iso3 = 'WLD' THEN 'world' ELSE 'bilater
 FROM s JOIN members m ON m.iso3 = s.reporter_iso3
 GROUP BY ALL HAVING count(s.surge) > 0
 """
+
+# Years with a price below its three-year baseline, in import surge and other years,
+# per country group of the reporter; each year looks its three predecessors up.
+PRICE_FALLS_SQL = f"""
+WITH p AS (SELECT * FROM ({UNIT_PRICES_SQL}) WHERE partner_iso3 = 'WLD'),
+based AS (
+    SELECT a.reporter_iso3, a.quantity, a.price_usd_per_tonne AS price,
+           CASE WHEN min(b.quantity) = max(b.quantity) THEN min(b.quantity) ELSE avg(b.quantity) END AS usual_quantity,
+           CASE WHEN min(b.price_usd_per_tonne) = max(b.price_usd_per_tonne) THEN min(b.price_usd_per_tonne)
+                ELSE avg(b.price_usd_per_tonne) END AS usual_price
+    FROM p a JOIN p b ON a.nomenclature = b.nomenclature AND a.product_code = b.product_code
+        AND a.reporter_iso3 = b.reporter_iso3 AND b.year BETWEEN a.year - 3 AND a.year - 1
+    WHERE a.price_usd_per_tonne IS NOT NULL
+    GROUP BY a.nomenclature, a.product_code, a.reporter_iso3, a.year, a.quantity, a.price_usd_per_tonne
+    HAVING count(b.quantity) = 3 AND count(b.price_usd_per_tonne) = 3
+),
+members AS (
+    SELECT DISTINCT a.iso3, m.group_name
+    FROM ({MEMBERSHIP_SQL}) m JOIN area_periods a ON a.areacode = m.areacode
+    WHERE lower(m.scheme) IN ('ldc', 'g33', 'sve', 'ram', 'wto', 'newgroupof92', 'oldgroupof103')
+)
+SELECT m.group_name, CAST(quantity > usual_quantity * CAST(1.3 AS DOUBLE) AS INTEGER) AS surge, count(*) AS judged,
+       count(*) FILTER (price < usual_price) AS falls, count(*) FILTER (price < usual_price) / count(*) AS fall_share
+FROM based JOIN members m ON m.iso3 = reporter_iso3
+GROUP BY ALL
+"""

@@ -74,6 +74,12 @@ def cells(lines: DataFrame) -> DataFrame:
     return long.select(*SERIES_KEYS, "c.year", "c.cell").where(F.col("cell").isNotNull())
 
 
+def load_cells(lines: DataFrame) -> DataFrame:
+    """Typed values of well-formed lines, one row per cell that holds a number."""
+    return cells(lines).where(is_value("cell")).select(
+        *SERIES_KEYS, "year", parse_value("cell").alias("value"))
+
+
 def load_observations(lines: DataFrame) -> DataFrame:
     """Typed, distinct, non-missing observations of well-formed lines.
 
@@ -81,12 +87,7 @@ def load_observations(lines: DataFrame) -> DataFrame:
     double and count once; repeated lines and overlapping files add nothing.
     Two different values for one series-year stay as two rows.
     """
-    return (
-        cells(lines)
-        .where(is_value("cell"))
-        .select(*SERIES_KEYS, "year", parse_value("cell").alias("value"))
-        .distinct()
-    )
+    return load_cells(lines).distinct()
 
 
 def cell_quality(lines: DataFrame) -> DataFrame:
