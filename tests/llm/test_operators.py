@@ -293,3 +293,15 @@ def test_empty_tables(spark, documents):
         language_model.score_texts(none, F.lit(True)), personal_data.find_personal_data(none), quality.judge_quality(none), decontamination.find_leaks(documents(ODD), benchmark), decontamination.find_leaks(none, benchmark),
     ):
         assert found.count() == 0
+
+
+def test_main_components_that_only_other_texts_join(spark):
+    """Two blocks, each a chain of texts; only the ends of the chains are alike."""
+    line = [f"w{number}" for number in range(160)]
+    chain = [" ".join(line[8 * step : 8 * step + 80]) for step in range(10)]
+    rows = [(number, text, 0, number // 5) for number, text in enumerate(chain)]
+    members = spark.createDataFrame(rows, "id long, text string, family long, block long")
+    linked = near_duplicates.link_blocks(members, 1, 80).withColumn("blocks", F.lit(2).cast("long"))
+    assert linked.select("head").distinct().count() == 2
+    joined = near_duplicates.join_blocks(linked, members.select("id", "text"), 1, 80)
+    assert joined.count() == 2 and joined.select("component").distinct().count() == 1

@@ -153,33 +153,53 @@ def link_blocks(members: DataFrame, size: int, share: int) -> DataFrame:
 
 
 def visit_blocks(members: DataFrame, size: int, share: int) -> DataFrame:
-    """Links between the blocks of a family: a and b.
+    """Links between the blocks of a family, given by the heads of the linked texts: a and b.
 
-    members: id, text, family, block, head, and visitor. The visitors of a block come
-    after its own texts, and are read a few at a time.
+    members: text, family, block, head, visitor and part. The visitors of a block come
+    after its own texts, and are read a part at a time.
     """
 
     def run(batches):
-        home, sets, head, key = None, None, None, None
+        sets, label, key = None, None, None
         for table in groups(batches, ["family", "block", "visitor", "part"]):
-            now, ids = (table["family"][0].as_py(), table["block"][0].as_py()), chunk(table, "id").to_numpy()
+            now, heads, texts = (table["family"][0].as_py(), table["block"][0].as_py()), chunk(table, "head").to_numpy(), Sets(chunk(table, "text"), size, share)
             if not table["visitor"][0].as_py():
-                key, home, sets, head = now, ids, Sets(chunk(table, "text"), size, share), chunk(table, "head").to_numpy()
-                label = head.copy()
-                continue
-            if now != key:
-                continue
-            guests, theirs, links = Sets(chunk(table, "text"), size, share), chunk(table, "head").to_numpy(), []
-            for place, guest in enumerate(theirs.tolist()):
-                others = np.flatnonzero(label != guest)
-                if len(others):
-                    found = others[sets.linked(guests[place], others)]
-                    links += [(int(ids[place]), int(home[other])) for other in found[np.unique(label[found], return_index=True)[1]]]
-            if links:
-                yield pa.RecordBatch.from_pydict(dict(zip(("a", "b"), map(pa.array, zip(*links)))))
+                sets, label, key = texts, heads, now
+            elif now == key:  # else no text fell into the block
+                links, every = set(), np.arange(len(label))
+                for place, head in enumerate(heads.tolist()):
+                    links.update((head, other) for other in label[sets.linked(texts[place], every)].tolist())
+                if links:
+                    yield pa.RecordBatch.from_pydict(dict(zip(("a", "b"), map(pa.array, zip(*links)))))
 
     ordered = members.repartition("family", "block").sortWithinPartitions("family", "block", "visitor", "part")
-    return ordered.select("id", "text", "family", "block", "head", "visitor", "part").mapInArrow(run, "a long, b long")
+    return ordered.select("text", "family", "block", "head", "visitor", "part").mapInArrow(run, "a long, b long")
+
+
+def join_blocks(crowded: DataFrame, texts: DataFrame, size: int, share: int) -> DataFrame:
+    """Head and component of the heads that links between blocks connect.
+
+    crowded: what link_blocks found in families of several blocks, with their number.
+    First all texts visit that are outside their block's main component, and the head
+    of each. If main components of a family are still apart, all texts of those that do
+    not belong to the most common group visit too; then no pair is left that could
+    connect anything.
+    """
+    own = crowded.select("id", "family", "block", "head", F.lit(False).alias("visitor"), F.lit(0).cast("long").alias("part"))
+
+    def visit(guests: DataFrame) -> DataFrame:
+        blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+        away = guests.select("id", "family", "head", F.lit(True).alias("visitor"), F.col("block").alias("part"), blocks).where("block <> part")
+        return visit_blocks(texts.join(own.unionByName(away), "id"), size, share).distinct().checkpoint()
+
+    links = visit(crowded.where("not is_main or id = head"))
+    joined = components(links).withColumnRenamed("node", "head")
+    mains = crowded.where("is_main and id = head").join(joined, "head", "left").select("family", "head", F.coalesce("component", "head").alias("component"))
+    common = mains.groupBy("family").agg(F.mode("component", True).alias("common"))
+    apart = mains.join(common, "family").where("component <> common").select("head").checkpoint()
+    if apart.isEmpty():
+        return joined
+    return components(links.unionByName(visit(crowded.join(apart, "head", "left_semi")))).withColumnRenamed("node", "head")
 
 
 def find_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -202,16 +222,11 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80, id_co
     members = related.join(blocks, "component").select(F.col("node").alias("id"), F.col("component").alias("family"), F.pmod(F.xxhash64("node"), "blocks").alias("block"), "blocks").checkpoint()
     texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
     linked = link_blocks(texts.join(members, "id"), words, share).checkpoint()
-    links = linked.select(F.col("id").alias("a"), F.col("head").alias("b"))
-
     crowded = linked.join(members.where("blocks > 1").select("family", "blocks").distinct(), "family")
-    own = crowded.select("id", "family", "block", "head", F.lit(False).alias("visitor"), F.lit(0).cast("long").alias("part"))
-    away = crowded.where("not is_main or id = head").select("id", "family", "head", F.col("block").alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).where("block <> part")
-    between = own.unionByName(away.withColumn("visitor", F.lit(True)))
-    links = links.unionByName(visit_blocks(texts.join(between, "id"), words, share))
-
-    found = components(links).withColumnRenamed("node", "id")
-    moved = classes.join(found, "id", "left").where("copies > 1 or component is not null")
+    found = linked.join(join_blocks(crowded, texts, words, share), "head", "left").withColumn("group", F.coalesce("component", "head"))
+    lowest = found.groupBy("group").agg(F.min("id").alias("component"))
+    found = found.select("id", "group").join(lowest, "group").select("id", "component")
+    moved = classes.join(found, "id", "left").where("copies > 1 or component <> id")
     moved = moved.select("digest0", "digest1", F.coalesce("component", "id").alias("component"))
     all_texts = sketches.select("id", "n_shingles", *equal)
     result = all_texts.join(moved, ["digest0", "digest1"], "left").withColumn("component_id", F.coalesce("component", "id"))
