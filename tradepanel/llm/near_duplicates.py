@@ -221,9 +221,10 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80, id_co
     blocks = related.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = related.join(blocks, "component").select(F.col("node").alias("id"), F.col("component").alias("family"), F.pmod(F.xxhash64("node"), "blocks").alias("block"), "blocks").checkpoint()
     texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    linked = link_blocks(texts.join(members, "id"), words, share).checkpoint()
+    texts = texts.join(members, "id").checkpoint()  # all later steps read these few texts only
+    linked = link_blocks(texts, words, share).checkpoint()
     crowded = linked.join(members.where("blocks > 1").select("family", "blocks").distinct(), "family")
-    found = linked.join(join_blocks(crowded, texts, words, share), "head", "left").withColumn("group", F.coalesce("component", "head"))
+    found = linked.join(join_blocks(crowded, texts.select("id", "text"), words, share), "head", "left").withColumn("group", F.coalesce("component", "head"))
     lowest = found.groupBy("group").agg(F.min("id").alias("component"))
     found = found.select("id", "group").join(lowest, "group").select("id", "component")
     moved = classes.join(found, "id", "left").where("copies > 1 or component <> id")
