@@ -12,7 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("balance_rows", "commodity_pairs", "area_periods", "area_groups", "trade_flows")
+TABLES = ("balance_rows", "commodity_pairs", "area_periods", "area_groups", "trade_flows",
+          "product_commodities")
 
 
 @pytest.fixture(scope="session")

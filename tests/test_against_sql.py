@@ -78,6 +78,8 @@ CASES = [
      ["group_name", "surge", "judged", "falls", "fall_share"]),
     (trade.price_surge_frequency_by_group, trade_sql.PRICE_SURGE_FREQUENCY_SQL,
      ["group_name", "partner_scope", "surges", "eligible", "frequency"]),
+    (trade.trade_balance_surge_agreement, trade_sql.SURGE_AGREEMENT_SQL,
+     ["comcode", "judged", "both", "trade_only", "balance_only", "neither"]),
     (quantity.surge_frequency_by_group_all_pairs, quantity_sql.ALL_PAIRS_FREQUENCY_SQL,
      ["group_name", "rule", "surges", "eligible", "frequency"]),
     (quantity.surge_frequency_by_group_year, quantity_sql.GROUP_YEAR_FREQUENCY_SQL,

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradepanel.operators import cleaning
-from tradepanel.sources import balance
+from tradepanel.sources import balance, csv_files
+from tradepanel.sources.tables import CsvTables
 
 HEAD = "areacode string, areaname string, comcode string, comname string, elecode string, " \
        "elename string, eleunit string"
@@ -86,3 +87,33 @@ def test_dense_panel_fills_axis_years_with_null(spark):
         (2, 15, 61, 1990, None), (2, 15, 61, 1991, 5.0), (2, 15, 61, 1993, None),
     ]
     assert panel.where(F.col("year") == 1992).count() == 0
+
+
+def test_balance_files_are_read_by_their_own_headers(spark, tmp_path):
+    """Invented files: other years, a quoted name, a line too long and one too short."""
+    head = "areacode,areaname,comcode,comname,elecode,elename,eleunit"
+    (tmp_path / "a.csv").write_text(
+        f'{head},Y1990,Y1991\n1,"Côte, ""north""",15,wheat,61,Imports,t,10,11\n'
+        "2,beta,15,wheat,61,Imports,t,1,2,3\n3,gamma,15,wheat,61,Imports,t,1\nx,delta,15,wheat,61,Imports,t,1,2\n")
+    (tmp_path / "b.csv").write_text(f"{head},Y1992\n1,alpha,15,wheat,61,Imports,t,12\n")
+    df = csv_files.read_balance_csv(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in balance.load_observations(df).collect()) == [
+        (1, 15, 61, 1990, 10.0), (1, 15, 61, 1991, 11.0), (1, 15, 61, 1992, 12.0)]
+    assert 'Côte, "north"' in {r.areaname for r in df.collect()}
+    assert [(r.file_name, r.areaname, r.reason) for r in balance.malformed_lines(df).collect()] == [
+        ("a.csv", "delta", "areacode")]
+
+
+def test_csv_tables_take_published_names_and_declared_types(spark, tmp_path):
+    """Invented rows under the column names of the published files."""
+    (tmp_path / "area_periods.csv").write_text(
+        "Country Code,M49 Code,ISO3 Code,Country,Start Year,End Year\n1,051,ARM,Armenia,1992,\n")
+    (tmp_path / "trade_flows.csv").write_text(
+        "Nomenclature,ProductCode,ProductDescription,ReporterISO3,Year,PartnerISO3,PartnerName,TradeFlowName,"
+        'TradeValue in 1000 USD,Quantity,QuantityToken,NetWeight in KGM\n'
+        'H0,010110,"Horses, ""live""",ARM,2001,WLD,World,Import,0.30000000000000004,1e3,Kg,\n')
+    tables = CsvTables(spark, str(tmp_path))
+    assert tuple(tables.area_periods.first()) == (1, 51, "ARM", "Armenia", 1992, None)
+    flow = tables.trade_flows.first()
+    assert (flow.ProductCode, flow.ProductDescription) == ("010110", 'Horses, "live"')
+    assert (flow.TradeValue1000USD, flow.Quantity, flow.NetWeightKGM) == (0.1 + 0.2, 1000.0, None)

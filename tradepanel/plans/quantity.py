@@ -7,7 +7,7 @@ folder beneath the session's checkpoint root.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradepanel.config import SERIES_KEYS, StudyConfig
@@ -473,6 +473,36 @@ def multiplier_at_target_frequency(spark: SparkSession, folder: str, target: flo
         F.min(low).alias("multiplier"), F.min_by("frequency", low).alias("frequency"))
 
 
+def surge_frequency_intervals_by_group(spark: SparkSession, folder: str, replicates: int = 20_000) -> DataFrame:
+    """Surge frequency under mean*1.3 per group with a 95 percent interval.
+
+    Observations of one area move together, so the interval comes from resampling
+    whole areas: each replicate draws as many areas as the group has, with replacement,
+    and its frequency is the draw's surges over its judged rows. A hash picks the areas,
+    so a rerun draws the same. With 20,000 replicates the ends of the interval are within
+    about 0.3 points of the 2.5 and 97.5 percent points. A group is a list of some
+    hundred areas at most, as the classification has a fixed size.
+    """
+    study = SurgeStudy(spark, folder)
+    per_area = aggregates.surge_counts(study.headline_flags, ["areacode"], "ratio").where("eligible > 0")
+    per_group = per_area.join(F.broadcast(study.members()), "areacode").groupBy("group_name").agg(
+        F.count(F.lit(1)).alias("areas"), F.sum("surges").alias("surges"), F.sum("eligible").alias("eligible"),
+        F.sort_array(F.collect_list(F.struct("areacode", "surges", "eligible"))).alias("members"))
+    exact = ["group_name", "areas", "surges", "eligible"]
+    draws = per_group.select(*exact, "members", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
+
+    def add(total: Column, draw: Column) -> Column:
+        area = F.get("members", F.pmod(F.xxhash64("group_name", "replicate", draw), F.col("areas")).cast("int"))
+        return F.struct((total.surges + area.surges).alias("surges"), (total.eligible + area.eligible).alias("eligible"))
+
+    nothing = F.struct(F.lit(0).cast("bigint").alias("surges"), F.lit(0).cast("bigint").alias("eligible"))
+    drawn = draws.select(*exact, F.aggregate(F.sequence(F.lit(1), F.col("areas")), nothing, add).alias("drawn"))
+    ends = F.percentile(F.col("drawn.surges") / F.col("drawn.eligible"), [0.025, 0.975])
+    return drawn.groupBy(*exact).agg(ends.alias("ends")).select(
+        *exact, aggregates.frequency().alias("frequency"),
+        F.col("ends")[0].alias("low"), F.col("ends")[1].alias("high"))
+
+
 def surge_revisions_by_late_files(spark: SparkSession, folder: str, cut: str = MERGE_CUT) -> DataFrame:
     """Headline surge flags that the files from ``cut`` on changed, over all listed pairs.
 

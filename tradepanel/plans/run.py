@@ -39,6 +39,9 @@ QUANTITY_REPORTS = (
 )
 PRICE_REPORT = ("imp_exp_prices_upd_2", "NA", False)
 
+# What reports without year columns measure.
+MEASURE_COLUMNS = ("amount", "surge", "surges")
+
 
 def plain_number(col: Column) -> Column:
     """Text of a double that reads back as the same double; NaN and infinities as words.
@@ -101,43 +104,49 @@ def fingerprint(tables: StudyTables, config: StudyConfig, with_prices: bool) ->
     return hashlib.sha256("\n".join(found).encode()).hexdigest()[:16]
 
 
-def run_study(spark: SparkSession, folder: str, out: str | None = None,
-              run_date: str | None = None, with_prices: bool = False) -> DataFrame:
-    """Run the study on the tables in ``folder`` and write its CSV reports below ``out``.
+def run_study(tables: StudyTables, out: str | None = None, run_date: str | None = None,
+              with_prices: bool = False) -> DataFrame:
+    """Run the study on ``tables`` and write its CSV reports below ``out``.
 
     They go to a folder named by the run date and the fingerprint of the inputs, and
     malformed raw lines to ``quarantine`` beside them. Returns one row per report with
-    the number of rows written.
+    the number of rows written and the sum of the numbers in its measure columns.
     """
+    spark = tables.spark
     run_date = run_date or reports.today()
-    study = SurgeStudy(spark, folder)
-    inputs = fingerprint(study.tables, study.config, with_prices)
+    study = SurgeStudy(spark, tables.folder, tables=tables)
+    inputs = fingerprint(tables, study.config, with_prices)
     out = f"{out or checkpoint_root(spark)}/surge-study-{run_date}-{inputs}"
     quarantine = f"{out}/quarantine"
     if not reports.is_complete(spark, quarantine):
         study.quarantine.write.mode("overwrite").parquet(quarantine)
     check_no_conflicts(study)
     built = study_reports(study)
-    written = []
-    for name, na, dated in QUANTITY_REPORTS:
-        _, rows = reports.write_report_once(
-            with_plain_numbers(built[name]), out, name, run_date if dated else None, na)
-        written.append((name, rows))
     if with_prices:
-        name, na, dated = PRICE_REPORT
-        prices = trade.price_report(StudyTables(spark, folder).trade_flows)
-        _, rows = reports.write_report_once(
-            with_plain_numbers(prices), out, name, run_date if dated else None, na)
-        written.append((name, rows))
-    return spark.createDataFrame(written, "report string, rows bigint")
+        built[PRICE_REPORT[0]] = trade.price_report(tables.trade_flows)
+    written = []
+    for name, na, dated in (*QUANTITY_REPORTS, PRICE_REPORT):
+        if name in built:
+            path = reports.write_report_once(
+                with_plain_numbers(built[name]), out, name, run_date if dated else None, na)
+            written.append((name, *report_totals(reports.read_report_csv(spark, path, na))))
+    return spark.createDataFrame(written, "report string, rows bigint, total double")
+
+
+def report_totals(report: DataFrame) -> tuple[int, float]:
+    """Rows of a written report and the sum of its measures: year columns, else the first
+    measure column it has."""
+    measures = [c for c in report.columns if c.isdigit()] or [
+        c for c in MEASURE_COLUMNS if c in report.columns][:1]
+    amounts = [F.coalesce(F.sum(F.col(f"`{c}`").cast("double")), F.lit(0.0)) for c in measures]
+    return tuple(report.agg(F.count(F.lit(1)), sum(amounts, F.lit(0.0))).first())
 
 
 def surge_study_run(spark: SparkSession, folder: str) -> DataFrame:
     """The study with its defaults, written under a folder for today's run date."""
-    return run_study(spark, folder)
+    return run_study(StudyTables(spark, folder)).select("report", "rows")
 
 
 def report_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Every report folder, the price report included, in a new folder of its own."""
-    run_date = reports.today()
-    return run_study(spark, folder, out=fresh_folder(spark, "exports"), run_date=run_date, with_prices=True)
+    return run_study(StudyTables(spark, folder), out=fresh_folder(spark, "exports"), with_prices=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tradepanel.config import StudyConfig
 from tradepanel.functions.rules import surge_flag
 from tradepanel.operators import aggregates, cleaning, groups, prices, reshape, windows
+from tradepanel.plans.study import SurgeStudy
 from tradepanel.session import fresh_folder
 from tradepanel.sources import reports
 from tradepanel.sources.tables import StudyTables
@@ -88,12 +89,12 @@ def trade_reporter_area_match(spark: SparkSession, folder: str) -> DataFrame:
     return prices.reporter_areas(tables.trade_flows, tables.area_periods)
 
 
-def mean_of_years_before(column: str) -> F.Column:
-    """Mean over the three calendar years before of a price series, NULL unless all are known.
+def mean_of_years_before(column: str, series: tuple[str, ...] = PRICE_SERIES) -> F.Column:
+    """Mean over the three calendar years before in a series, NULL unless all are known.
 
     A range frame over the year holds exactly those years; equal values give themselves.
     """
-    w = Window.partitionBy(*PRICE_SERIES).orderBy("year").rangeBetween(-3, -1)
+    w = Window.partitionBy(*series).orderBy("year").rangeBetween(-3, -1)
     low, high = F.min(column).over(w), F.max(column).over(w)
     return F.when(F.count(column).over(w) == 3,
                   F.when(low == high, low).otherwise(F.sum(column).over(w) / F.lit(3.0)))
@@ -202,3 +203,48 @@ def trade_import_surges_by_group(spark: SparkSession, folder: str,
         F.sum("surges").cast("bigint").alias("surges"),
         F.sum("eligible").cast("bigint").alias("eligible"))
     return rolled.where(F.col("eligible") > 0).withColumn("frequency", aggregates.frequency())
+
+
+def commodity_imports(tables: StudyTables) -> DataFrame:
+    """Yearly import quantity per reporter, nomenclature and balance commodity, in kilograms.
+
+    From all partners together. A product counts fully in each of its commodities; the
+    quantity is NULL when that of any product is missing or in another unit.
+    """
+    known = F.when(F.col("QuantityToken") == "Kg", F.col("Quantity"))
+    flows = tables.trade_flows.where("TradeFlowName = 'Import' and PartnerISO3 = 'WLD'").distinct()
+    products = tables.product_commodities.distinct()
+    return flows.select("ProductCode", "ReporterISO3", "Nomenclature", F.col("Year").alias("year"), known.alias("kg")).join(
+        products, "ProductCode").groupBy("ReporterISO3", "Nomenclature", "comcode", "year").agg(
+        F.when(F.count("kg") == F.count(F.lit(1)), F.sum("kg")).alias("quantity"))
+
+
+def trade_balance_surge_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per commodity, how often surges in the trade extract and in the balances agree.
+
+    Every import series of an area and commodity is paired with every balance series of
+    both, year by year, where both can be judged under mean*1.3. Flags are counted per area,
+    commodity and year on either side, and the pairs are products of these counts.
+    """
+    config = StudyConfig(commodities=None)
+    tables = StudyTables(spark, folder)
+    cell = ["areacode", "comcode", "year"]
+
+    def counted(flags: DataFrame, flag: F.Column, name: str) -> DataFrame:
+        return flags.groupBy(*cell).agg(F.count_if(flag).alias(f"{name}_surges"),
+                                        F.count_if(~flag).alias(f"{name}_others"))
+
+    usual = mean_of_years_before("quantity", ("ReporterISO3", "Nomenclature", "comcode"))
+    areas = tables.area_periods.select("areacode", F.col("iso3").alias("ReporterISO3"))
+    imports = commodity_imports(tables).withColumn("usual", usual).join(F.broadcast(areas), "ReporterISO3")
+    traded = counted(imports, F.col("quantity") > F.col("usual") * F.lit(config.headline_ratio), "trade")
+    balance = counted(SurgeStudy(spark, folder, config).headline_flags, F.col("ratio") == 1, "balance")
+    pairs = {
+        "both": F.col("trade_surges") * F.col("balance_surges"),
+        "trade_only": F.col("trade_surges") * F.col("balance_others"),
+        "balance_only": F.col("trade_others") * F.col("balance_surges"),
+        "neither": F.col("trade_others") * F.col("balance_others"),
+    }
+    totals = traded.join(balance, cell).groupBy("comcode").agg(*(F.sum(n).alias(name) for name, n in pairs.items()))
+    judged = sum((F.col(name) for name in pairs), F.lit(0).cast("bigint"))
+    return totals.select("comcode", judged.alias("judged"), *pairs).where("judged > 0")

@@ -2,7 +2,7 @@
 trade_flows: an independent description to test the Spark jobs against on
 small data (it runs on DuckDB)."""
 
-from tradepanel.plans.quantity_sql import MEMBERSHIP_SQL
+from tradepanel.plans.quantity_sql import HEADLINE_FLAGS_SQL, MEMBERSHIP_SQL
 
 # Unit price in US dollars per tonne of every distinct import row with a quantity.
 UNIT_PRICES_SQL = """
@@ -165,3 +165,40 @@ SELECT m.group_name, CAST(quantity > usual_quantity * CAST(1.3 AS DOUBLE) AS INT
 FROM based JOIN members m ON m.iso3 = reporter_iso3
 GROUP BY ALL
 """
+
+# Balance rows of all listed pairs with their flag under mean*1.3.
+ALL_PAIRS_FLAGS_SQL = HEADLINE_FLAGS_SQL.replace(
+    "WHERE comcode IN (15, 56, 31, 236, 201, 204, 203, 207, 257, 1213)", "")
+
+# Pairs of an import series and a balance series of one area and commodity, by which of
+# the two surges in a year; each year looks its three predecessors up.
+SURGE_AGREEMENT_SQL = f"""
+WITH flows AS (
+    SELECT DISTINCT * FROM trade_flows WHERE TradeFlowName = 'Import' AND PartnerISO3 = 'WLD'
+),
+imports AS (
+    SELECT ReporterISO3, Nomenclature, p.comcode, Year AS year,
+           CASE WHEN bool_and(coalesce(Quantity IS NOT NULL AND QuantityToken = 'Kg', false))
+                THEN sum(Quantity) END AS quantity
+    FROM flows JOIN (SELECT DISTINCT * FROM product_commodities) p USING (ProductCode)
+    GROUP BY ALL
+),
+traded AS (
+    SELECT a.ReporterISO3, a.comcode, a.year, a.quantity > CAST(1.3 AS DOUBLE) * CASE
+               WHEN min(b.quantity) = max(b.quantity) THEN min(b.quantity) ELSE avg(b.quantity) END AS surge
+    FROM imports a JOIN imports b ON a.ReporterISO3 = b.ReporterISO3 AND a.Nomenclature = b.Nomenclature
+        AND a.comcode = b.comcode AND b.year BETWEEN a.year - 3 AND a.year - 1
+    WHERE a.quantity IS NOT NULL
+    GROUP BY a.ReporterISO3, a.Nomenclature, a.comcode, a.year, a.quantity
+    HAVING count(b.quantity) = 3
+)
+SELECT t.comcode, count(*) AS judged, count(*) FILTER (t.surge AND f.ratio = 1) AS both,
+       count(*) FILTER (t.surge AND f.ratio = 0) AS trade_only,
+       count(*) FILTER (NOT t.surge AND f.ratio = 1) AS balance_only,
+       count(*) FILTER (NOT t.surge AND f.ratio = 0) AS neither
+FROM traded t
+JOIN area_periods a ON a.iso3 = t.ReporterISO3
+JOIN ({ALL_PAIRS_FLAGS_SQL}) f ON f.areacode = a.areacode AND f.comcode = t.comcode AND f.year = t.year
+WHERE f.ratio IS NOT NULL
+GROUP BY t.comcode
+"""

@@ -48,11 +48,17 @@ def malformed_reason() -> "F.Column":
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The quarantine: one row per distinct (file_name, line_no) of a malformed line."""
+    """The quarantine: one row per distinct malformed line, with the code column that fails.
+
+    A line is known by file_name and line_no. Lines read from CSV files carry no number,
+    so their codes and labels stand for it.
+    """
+    labels = [c for code, names in LABELS_OF_CODE.items() for c in (code, *names)]
+    keys = LINE_KEYS if "line_no" in lines.columns else ("file_name", *labels)
     return (
-        lines.select(*LINE_KEYS, malformed_reason().alias("reason"))
+        lines.select(*keys, malformed_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(list(LINE_KEYS))
+        .dropDuplicates(list(keys))
     )
 
 

@@ -9,9 +9,10 @@ the groups are stacked by column name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tradepanel.functions.parsing import year_columns
 
@@ -20,13 +21,12 @@ HEAD_COLUMNS = ("areacode", "areaname", "comcode", "comname", "elecode", "elenam
 
 FILE_COLUMN = "file_name"
 
+# Quotes inside a field are doubled and spaces kept, so every text reads back as it was.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-def header_signatures(lines: DataFrame) -> DataFrame:
-    """file_name and the tuple of year columns that hold a value on some of its lines.
 
-    One small row per source file, so a driver-side listing of it is bounded by
-    the number of files, not by their size.
-    """
+def header_signatures(lines: DataFrame) -> DataFrame:
+    """file_name and the list of year columns that hold a value on some of its lines."""
     years = [c for c, _ in year_columns(lines.columns)]
     present = [F.max(F.col(c).isNotNull().cast("int")).alias(c) for c in years]
     flags = lines.groupBy(FILE_COLUMN).agg(*present)
@@ -46,28 +46,25 @@ def write_balance_csv(lines: DataFrame, folder: str) -> str:
     """
     distinct_lines = lines.dropDuplicates([FILE_COLUMN, "line_no"])
     signatures = header_signatures(distinct_lines)
-    groups = (
-        signatures.groupBy("years").agg(F.collect_list(FILE_COLUMN).alias("files")).collect()
-    )
-    for i, group in enumerate(groups):
-        columns = [*HEAD_COLUMNS, *group["years"]]
-        part = distinct_lines.join(
-            F.broadcast(distinct_lines.sparkSession.createDataFrame(
-                [(f,) for f in group["files"]], f"{FILE_COLUMN} string")),
-            FILE_COLUMN, "left_semi",
-        )
-        (part.repartition(FILE_COLUMN)
+    for (years,) in signatures.select("years").distinct().collect():
+        same_header = signatures.where(F.array_join("years", ",") == ",".join(years))
+        (distinct_lines.join(same_header, FILE_COLUMN, "left_semi")
+         .repartition(FILE_COLUMN)
          .sortWithinPartitions(FILE_COLUMN, "line_no")
-         .select(FILE_COLUMN, *columns)
+         .select(FILE_COLUMN, *HEAD_COLUMNS, *years)
          .write.mode("append")
          .partitionBy(FILE_COLUMN)
-         .option("header", True)
-         .option("nullValue", "")
-         .option("emptyValue", "")
+         .options(header=True, nullValue="", emptyValue="", **CSV_OPTIONS)
          .csv(folder))
     return folder
 
 
+def source_name(path: Column) -> Column:
+    """The source file a path stands for: its ``file_name=...`` folder, else its last part."""
+    return F.coalesce(F.nullif(F.regexp_extract(path, rf"{FILE_COLUMN}=([^/]+)/", 1), F.lit("")),
+                      F.regexp_extract(path, "([^/]+)$", 1))
+
+
 def file_headers(spark: SparkSession, folder: str) -> DataFrame:
     """path and header line of every CSV file under ``folder``.
 
@@ -75,9 +72,8 @@ def file_headers(spark: SparkSession, folder: str) -> DataFrame:
     their first field is an area code or empty.
     """
     text = spark.read.option("recursiveFileLookup", True).text(folder)
-    first = HEAD_COLUMNS[0]
     return (
-        text.where(F.col("value").startswith(f"{first},"))
+        text.where(F.col("value").startswith(f"{HEAD_COLUMNS[0]},"))
         .select(F.input_file_name().alias("path"), F.col("value").alias("header"))
         .dropDuplicates(["path"])
     )
@@ -89,27 +85,20 @@ def read_balance_csv(spark: SparkSession, folder: str) -> DataFrame:
     Lines the CSV reader finds malformed (a wrong number of fields) are dropped;
     the loading rules then quarantine lines whose codes are not numbers.
     Returns the head columns, ``file_name`` and every year column seen; a year a
-    file lacks is NULL for its lines.
+    file lacks is NULL for its lines. The driver holds the list of files, as it does
+    for any folder that Spark reads.
     """
-    headers = file_headers(spark, folder)
-    by_header = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
-    parts = []
-    for row in by_header:
-        names = row["header"].split(",")
-        schema = StructType([StructField(n, StringType()) for n in names])
-        part = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "DROPMALFORMED")
-            .option("columnPruning", False)  # else a wrong number of fields passes when few are read
-            .option("enforceSchema", False)
-            .csv(row["paths"])
-            .withColumn(FILE_COLUMN, F.regexp_extract(F.input_file_name(), r"file_name=([^/]+)/", 1))
-        )
-        parts.append(part)
-    if not parts:
+    by_header: dict[str, list[str]] = {}
+    for path, header in file_headers(spark, folder).toLocalIterator():
+        by_header.setdefault(header, []).append(path)
+    if not by_header:
         raise ValueError(f"no balance CSV files under {folder}")
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
-    return stacked
+    parts = [
+        spark.read.schema(", ".join(f"`{name}` string" for name in header.split(",")))
+        .options(header=True, mode="DROPMALFORMED", enforceSchema=False, **CSV_OPTIONS)
+        .option("columnPruning", False)  # else a wrong number of fields passes when few are read
+        .csv(sorted(paths))
+        .withColumn(FILE_COLUMN, source_name(F.input_file_name()))
+        for header, paths in sorted(by_header.items())
+    ]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)

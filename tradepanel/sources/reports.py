@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from tradepanel.sources.csv_files import CSV_OPTIONS
+
 
 def today() -> str:
     return dt.datetime.now(dt.timezone.utc).date().isoformat()
@@ -27,9 +29,7 @@ def write_report_csv(df: DataFrame, folder: str, name: str, run_date: str | None
     """Write ``df`` as a CSV report folder and return its path."""
     path = report_path(folder, name, run_date)
     (df.write.mode("overwrite")
-     .option("header", True)
-     .option("nullValue", na)
-     .option("emptyValue", "")
+     .options(header=True, nullValue=na, emptyValue="", **CSV_OPTIONS)
      .csv(path))
     return path
 
@@ -43,16 +43,15 @@ def is_complete(spark, path: str) -> bool:
     return True
 
 
-def read_report_csv(spark, path: str) -> DataFrame:
-    return spark.read.option("header", True).csv(path)
+def read_report_csv(spark, path: str, na: str = "NA") -> DataFrame:
+    """A written report, all columns as text."""
+    return spark.read.options(header=True, nullValue=na, **CSV_OPTIONS).csv(path)
 
 
 def write_report_once(df: DataFrame, folder: str, name: str, run_date: str | None = None,
-                      na: str = "NA") -> tuple[str, int]:
-    """Write a report unless a complete one exists; return its path and row count."""
-    spark = df.sparkSession
+                      na: str = "NA") -> str:
+    """Write a report unless a complete one exists; return its path."""
     path = report_path(folder, name, run_date)
-    if not is_complete(spark, path):
+    if not is_complete(df.sparkSession, path):
         write_report_csv(df, folder, name, run_date, na)
-    return path, read_report_csv(spark, path).count()
-
+    return path

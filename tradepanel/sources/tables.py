@@ -1,8 +1,8 @@
-"""Reading the study's tables from a folder of parquet files.
+"""Reading the study's tables from a folder of parquet or CSV files.
 
-The raw balance lines, the three lookups and the trade extract are each one
-parquet dataset named after the table. Reads are lazy: column pruning and
-filters reach the parquet scan.
+The raw balance lines, the lookups and the trade extract are each one dataset
+named after the table. Reads are lazy: column pruning and filters reach the
+parquet scan.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradepanel.sources import csv_files
+
 # Columns of the trade extract that the price and trade-surge jobs use.
 TRADE_COLUMNS = (
     "Nomenclature", "ProductCode", "ProductDescription", "ReporterISO3", "Year",
@@ -19,6 +21,25 @@ TRADE_COLUMNS = (
     "QuantityToken", "NetWeightKGM",
 )
 
+# Columns of the published area list and trade extract that the tables name otherwise.
+PUBLISHED_NAMES = {
+    "Country Code": "areacode",
+    "M49 Code": "m49_code",
+    "ISO3 Code": "iso3",
+    "Country": "country",
+    "Start Year": "start_year",
+    "End Year": "end_year",
+    "TradeValue in 1000 USD": "TradeValue1000USD",
+    "NetWeight in KGM": "NetWeightKGM",
+}
+
+# Types of the number columns in CSV files; every other column is text.
+NUMBER_TYPES = {
+    "comcode": "int", "elecode": "int", "areacode": "int", "m49_code": "int", "start_year": "int",
+    "end_year": "int", "Code": "int", "Year": "int", "TradeValue1000USD": "double",
+    "Quantity": "double", "NetWeightKGM": "double",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -57,6 +78,10 @@ class StudyTables:
     def area_groups(self) -> DataFrame:
         return self._read("area_groups")
 
+    @property
+    def product_commodities(self) -> DataFrame:
+        return self._read("product_commodities").select("ProductCode", F.col("comcode").cast("int"))
+
     @property
     def trade_flows(self) -> DataFrame:
         return self._read("trade_flows").select(*TRADE_COLUMNS)
@@ -65,3 +90,23 @@ class StudyTables:
     def trade_flows_all_columns(self) -> DataFrame:
         """The extract as stored, for checks that compare whole rows."""
         return self._read("trade_flows")
+
+
+@dataclass
+class CsvTables(StudyTables):
+    """The tables as CSV files with headers, below one folder.
+
+    ``balance_rows`` is a folder of balance files whose headers may differ;
+    ``commodity_pairs``, ``area_periods``, ``area_groups`` and ``trade_flows`` are each a
+    file or folder ending in ``.csv``. Columns are found by name, those of the published
+    files included. Empty text is NULL; text in a number column fails the job.
+    """
+
+    def _read(self, name: str) -> DataFrame:
+        rows = self.spark.read.options(header=True, **csv_files.CSV_OPTIONS).csv(
+            f"{self.folder.rstrip('/')}/{name}.csv").withColumnsRenamed(PUBLISHED_NAMES)
+        return rows.withColumns({c: F.col(c).cast(NUMBER_TYPES[c]) for c in rows.columns if c in NUMBER_TYPES})
+
+    @property
+    def balance_rows(self) -> DataFrame:
+        return csv_files.read_balance_csv(self.spark, f"{self.folder.rstrip('/')}/balance_rows")
