@@ -125,6 +125,14 @@ def test_near_duplicates_equal_brute_force(documents, monkeypatch, size, block):
     assert near_duplicates.drop_near_duplicates(documents(texts), size).count() == len(set(label))
 
 
+def test_many_short_texts_in_one_partition(documents):
+    """Each text has three runs of words that no other has; the last is a copy of the first."""
+    texts = [" ".join(f"w{number}x{place}" for place in range(7)) for number in range(9_999)]
+    found = by_id(near_duplicates.find_near_duplicates(documents([*texts, texts[0]]).coalesce(1)))
+    assert {row.n_shingles for row in found.values()} == {3}
+    assert [number for number, row in found.items() if not row.kept] == [9_999] and found[9_999].component_id == 0
+
+
 # -- decontamination
 
 def test_benchmark_passages_are_found_and_nothing_else(spark, documents):

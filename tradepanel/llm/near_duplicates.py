@@ -28,14 +28,21 @@ HASHES, PREFIX, ORDERS = 64, 3, 20
 #: Hashes of two signatures that may differ inside a family; half of them is far below any link.
 MOST_DIFFERENT = 32
 BLOCK = 400
+#: Texts whose sets are sorted together: their numbers take the 13 bits above a value.
+SORTED_TEXTS = 1 << 13
 
 
 def text_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct word runs of each text as numbers of 51 bits, in order, and where each text begins."""
-    words = split_words(texts, lower=True)
-    values, owner = shingles(words, size, word_hashes(words.vocabulary))
-    keys = np.unique(owner.astype(np.uint64) << np.uint64(51) | values >> np.uint64(13))
-    return keys & np.uint64((1 << 51) - 1), np.searchsorted(keys >> np.uint64(51), np.arange(len(texts) + 1))
+    sets, edges = [], [np.zeros(1, np.int64)]
+    for first in range(0, len(texts), SORTED_TEXTS):
+        part = texts.slice(first, SORTED_TEXTS)
+        words = split_words(part, lower=True)
+        values, owner = shingles(words, size, word_hashes(words.vocabulary))
+        keys = np.unique(owner.astype(np.uint64) << np.uint64(51) | values >> np.uint64(13))
+        sets.append(keys & np.uint64((1 << 51) - 1))
+        edges.append(edges[-1][-1] + np.searchsorted(keys >> np.uint64(51), np.arange(1, len(part) + 1)))
+    return np.concatenate(sets), np.concatenate(edges)
 
 
 def sketch(docs: DataFrame, id_column: str, text_column: str, size: int) -> DataFrame:
