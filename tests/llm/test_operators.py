@@ -133,6 +133,21 @@ def test_many_short_texts_in_one_partition(documents):
     assert [number for number, row in found.items() if not row.kept] == [9_999] and found[9_999].component_id == 0
 
 
+def test_rows_that_repeat_an_id(documents):
+    """A repeated row stays once; of two texts under one id only the copy goes."""
+    one, two, three = (sentence(random.Random(seed), 40) for seed in range(3))
+    rows = [(0, one), (0, one), (1, two), (1, one), (2, three), (2, three + " more"), (3, ""), (3, ""), (3, None), (4, ""), (None, one), (None, one)]
+    docs = documents([text for _, text in rows])
+    ids = F.element_at(F.array(*(F.lit(number).cast("long") for number, _ in rows)), (F.col("doc_id") + 1).cast("int"))
+    docs = docs.withColumn("doc_id", ids).withColumn("source", F.lit("x"))
+    stay = Counter([(0, one), (1, two), (3, ""), (3, None), (4, ""), (None, one), (None, one)])
+    left = Counter((row.doc_id, row.text) for row in near_duplicates.drop_near_duplicates(docs).collect())
+    assert left - stay in (Counter([(2, three)]), Counter([(2, three + " more")])) and not stay - left
+    found = near_duplicates.find_near_duplicates(docs).collect()
+    assert len(found) == len(rows) and Counter(row.doc_id for row in found if row.kept) == Counter(number for number, _ in left.elements())
+    assert {row.component_id for row in found if row.doc_id == 1} == {0, 1}
+
+
 # -- decontamination
 
 def test_benchmark_passages_are_found_and_nothing_else(spark, documents):

@@ -45,7 +45,7 @@ def text_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), np.concatenate(edges)
 
 
-def sketch(docs: DataFrame, id_column: str, text_column: str, size: int) -> DataFrame:
+def sketch(texts: DataFrame, size: int) -> DataFrame:
     """Set size, digest of the set, and signature of each text.
 
     regions: for each order a hash of its first PREFIX values; deeper: the two values
@@ -70,10 +70,10 @@ def sketch(docs: DataFrame, id_column: str, text_column: str, size: int) -> Data
         deeper = path[:, :, PREFIX] << np.uint64(31) | path[:, :, PREFIX + 1] >> np.uint64(1)
         nibbles = ((signature & np.uint64(15)).reshape(-1, 4, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(2, dtype=np.uint64)
         listed = lambda rows: pa.FixedSizeListArray.from_arrays(pa.array(rows.astype(np.int64).ravel()), rows.shape[1]).cast(pa.list_(pa.int64()))
-        return {"id": part["id"], "n_shingles": counts.astype(np.int64), "digest": listed(digests), "regions": listed(region), "deeper": listed(deeper), "signature": listed(nibbles)}
+        return {"id": part["id"], "text_hash": part["text_hash"], "n_shingles": counts.astype(np.int64), "digest": listed(digests), "regions": listed(region), "deeper": listed(deeper), "signature": listed(nibbles)}
 
-    schema = "id long, n_shingles long, digest array<long>, regions array<long>, deeper array<long>, signature array<long>"
-    return map_texts(docs, {"id": id_column, "text": text_column}, schema, lambda: work)
+    schema = "id long, text_hash long, n_shingles long, digest array<long>, regions array<long>, deeper array<long>, signature array<long>"
+    return map_texts(texts, {"id": "id", "text": "text", "text_hash": "text_hash"}, schema, lambda: work)
 
 
 def families(texts: DataFrame) -> DataFrame:
@@ -209,39 +209,65 @@ def join_blocks(crowded: DataFrame, texts: DataFrame, size: int, share: int) ->
     return components(links.unionByName(visit(crowded.join(apart, "head", "left_semi")))).withColumnRenamed("node", "head")
 
 
+def judge_rows(docs: DataFrame, size: int, share: int, id_column: str, text_column: str) -> DataFrame:
+    """What find_near_duplicates tells of each row, under the name id, and the hash of its text.
+
+    Ids may repeat, so rows are numbered; a number stands for its text in all steps between.
+    """
+    checkpoint_root(docs.sparkSession)
+    texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    sketches = sketch(texts, size).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    # A text without words equals only itself under the same id.
+    equal = [F.when(F.col("n_shingles") > 0, F.col("digest")[place]).otherwise(F.col(own)).alias(f"digest{place}") for place, own in enumerate(("id", "text_hash"))]
+    itself = F.struct("id", "text_hash", "row")
+    classes = sketches.where("id is not null").groupBy(*equal).agg(F.min(itself).alias("first"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"))
+    classes = classes.withColumn("node", F.col("first.row")).checkpoint()
+    signed = sketches.join(classes.where("n_shingles > 0").select(F.col("node").alias("row")), "row", "left_semi")
+    related = families(signed.select(F.col("row").alias("id"), "regions", "deeper", "signature")).checkpoint()
+
+    blocks = related.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = related.join(blocks, "component").select("node", F.col("component").alias("family"), F.pmod(F.xxhash64("node"), "blocks").alias("block"), "blocks")
+    members = members.join(classes.select("node", "first.id", "first.text_hash"), "node").checkpoint()
+    texts = texts.join(members, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
+    texts = texts.select(F.col("node").alias("id"), "text", "family", "block").checkpoint()  # all later steps read these few texts only
+    linked = link_blocks(texts, size, share).checkpoint()
+    crowded = linked.join(members.where("blocks > 1").select("family", "blocks").distinct(), "family")
+    found = linked.join(join_blocks(crowded, texts.select("id", "text"), size, share), "head", "left")
+    found = found.select(F.col("id").alias("node"), F.coalesce("component", "head").alias("group")).join(classes.select("node", "first"), "node")
+    lowest = found.groupBy("group").agg(F.min("first").alias("lowest"))
+    moved = classes.join(found.select("node", "group").join(lowest, "group"), "node", "left").where("copies > 1 or lowest <> first")
+    moved = moved.select("digest0", "digest1", F.coalesce("lowest", "first").alias("lowest"))
+    result = sketches.select("id", "text_hash", "row", "n_shingles", *equal).join(moved, ["digest0", "digest1"], "left")
+    result = result.withColumn("lowest", F.when(F.col("id").isNotNull(), F.coalesce("lowest", itself)).otherwise(itself))
+    return result.select("id", "text_hash", "n_shingles", F.col("lowest.id").alias("component_id"), (F.col("lowest.row") == F.col("row")).alias("kept"))
+
+
 def find_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Component of near-duplicates of every document: set size, lowest id, and whether it is that one.
+    """Component of near-duplicates of every document: set size, lowest id, and whether it is the one to keep.
 
     Two documents are linked if their sets of runs of so many words (in lower case, A-Z)
     have at least share percent of their values in common; a component holds all that
     links reach. A shorter text's set is its whole sequence; a text that is null or has no
     word has an empty set and no links. Ids must be whole numbers; a document without
-    an id is kept and has no component. Two documents at exactly 80 percent are missed
-    by all orders once in two million times.
+    an id is kept and has no component. One row of each component is kept, of its lowest
+    id: of rows that repeat id and text one, and of several texts under one id each that is
+    no copy. Two documents at exactly 80 percent are missed by all orders once in two
+    million times.
     """
-    checkpoint_root(docs.sparkSession)
-    sketches = sketch(docs, id_column, text_column, words).checkpoint()
-    equal = [F.col("digest")[place].alias(f"digest{place}") for place in range(2)]
-    classes = sketches.where("n_shingles > 0").groupBy(*equal).agg(F.min("id").alias("id"), F.count("*").alias("copies")).where("id is not null").checkpoint()
-    related = families(sketches.join(classes.select("id"), "id", "left_semi")).checkpoint()
-
-    blocks = related.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = related.join(blocks, "component").select(F.col("node").alias("id"), F.col("component").alias("family"), F.pmod(F.xxhash64("node"), "blocks").alias("block"), "blocks").checkpoint()
-    texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    texts = texts.join(members, "id").checkpoint()  # all later steps read these few texts only
-    linked = link_blocks(texts, words, share).checkpoint()
-    crowded = linked.join(members.where("blocks > 1").select("family", "blocks").distinct(), "family")
-    found = linked.join(join_blocks(crowded, texts.select("id", "text"), words, share), "head", "left").withColumn("group", F.coalesce("component", "head"))
-    lowest = found.groupBy("group").agg(F.min("id").alias("component"))
-    found = found.select("id", "group").join(lowest, "group").select("id", "component")
-    moved = classes.join(found, "id", "left").where("copies > 1 or component <> id")
-    moved = moved.select("digest0", "digest1", F.coalesce("component", "id").alias("component"))
-    all_texts = sketches.select("id", "n_shingles", *equal)
-    result = all_texts.join(moved, ["digest0", "digest1"], "left").withColumn("component_id", F.coalesce("component", "id"))
-    return result.select(F.col("id").alias(id_column), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return judge_rows(docs, words, share, id_column, text_column).drop("text_hash").withColumnRenamed("id", id_column)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents, one of each component: that with the lowest id."""
-    extra = find_near_duplicates(docs, words, share, id_column, text_column).where("not kept").select(F.col(id_column).alias("extra"))
-    return docs.join(extra, F.col(f"`{id_column}`") == F.col("extra"), "left_anti")
+    """The documents, one of each component: that with the lowest id.
+
+    Of rows that repeat id and text one stays, any of them if other columns differ.
+    """
+    judged = judge_rows(docs, words, share, id_column, text_column).where("id is not null")
+    extra = judged.groupBy(F.col("id").alias("extra_id"), F.col("text_hash").alias("extra_hash")).agg(F.max("kept").alias("repeated"), F.min("kept").alias("single"))
+    extra = extra.where("not single").drop("single").checkpoint()
+    same = (F.col(f"`{id_column}`").cast("long") == F.col("extra_id")) & (F.xxhash64(F.col(f"`{text_column}`")) == F.col("extra_hash"))
+    others, repeated = docs.join(extra, same, "left_anti"), extra.where("repeated")
+    if repeated.isEmpty():
+        return others
+    return others.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([id_column, text_column]))
