@@ -15,7 +15,11 @@ from tradepanel.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letter or are in no language of the labelled ones."""
+    """Drop documents without a letter, which are in no language.
+
+    All others stay: a text in a language that no labelled document has gets the
+    nearest of the labelled languages.
+    """
     found = language_id.identify_languages(docs, F.col("lang").isNotNull())
     rejected = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select(F.col("doc_id").alias("rejected"))
     return docs.join(rejected, F.col("doc_id") == F.col("rejected"), "left_anti")
