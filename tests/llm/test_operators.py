@@ -164,6 +164,15 @@ def test_benchmark_passages_are_found_and_nothing_else(spark, documents):
     assert decontamination.drop_leaks(documents(texts), benchmark).count() == len(texts) - 5
 
 
+def test_short_items_are_found_word_for_word(spark, documents):
+    """They are told apart by their number of words, and drop no document."""
+    benchmark = spark.createDataFrame([(0, "Who wrote Faust?"), (1, "who wrote faust"), (2, "Why?"), (3, "Who wrote it, and when was that?"), (4, "")], "item_id long, text string")
+    docs = documents([*ODD, "Quiz: who wrote Faust? Who wrote Faust!", "Who wrote", "wrote Faust. Why who", "who wrote it and when was that"])
+    found = sorted((row.doc_id, row.item_id, row.first_word, row.n_words, row.similarity) for row in decontamination.find_leaks(docs, benchmark).collect())
+    assert found == [(10, 0, 1, 3, 1.0), (10, 1, 1, 3, 1.0), (12, 2, 2, 1, 1.0), (13, 3, 0, 7, 1.0)]
+    assert decontamination.drop_leaks(docs, benchmark).count() == docs.count()
+
+
 def test_block_index_finds_every_print_within_the_radius():
     rng = np.random.default_rng(1)
     index = decontamination.ItemIndex([sentence(random.Random(seed), 30) for seed in range(30)])

@@ -23,7 +23,7 @@ from tradepanel.llm.texts import Words, join_runs, map_texts, mix, run_hashes, s
 
 WORDS = 5
 SIMILARITY = 0.8
-#: Shorter items occur by chance.
+#: Shorter items occur by chance, and are found only word for word.
 LEAST_WORDS = 8
 BITS, BLOCKS, RADIUS = 256, 16, 60
 #: Items that are held in memory at once; more are taken in turn.
@@ -61,12 +61,20 @@ def similarity(one: Counter, other: Counter) -> float:
 
 
 class ItemIndex:
-    """Benchmark items of at least LEAST_WORDS words, by length, shingle and fingerprint block."""
+    """Benchmark items: those of at least LEAST_WORDS words by length, shingle and
+    fingerprint block, shorter ones by length and hash of all their words."""
 
     def __init__(self, texts: list[str | None]):
         words = plain_words(pa.array(texts, pa.string()))
-        hashes, places = run_hashes(words, WORDS, word_hashes(words.vocabulary))
-        owner, counts = words.texts[places], words.counts
+        each, counts = word_hashes(words.vocabulary), words.counts
+        self.short = {}
+        for size in np.unique(counts[(counts > 0) & (counts < LEAST_WORDS)]).tolist():
+            hashes, places = run_hashes(words, size, each)
+            whole = counts[words.texts[places]] == size
+            order = np.argsort(hashes[whole], kind="stable")
+            self.short[size] = hashes[whole][order], words.texts[places][whole][order]
+        hashes, places = run_hashes(words, WORDS, each)
+        owner = words.texts[places]
         self.items = np.flatnonzero(counts >= LEAST_WORDS)
         self.shingles = {item: hashes[owner == item] for item in self.items.tolist()}
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles.values()]))
@@ -97,10 +105,25 @@ class ItemIndex:
         distance = np.bitwise_count(prints[windows] ^ self.prints[items]).sum(1)
         return np.stack([windows, items], 1)[distance <= RADIUS]
 
+    def search_short(self, words: Words, each: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Text, short item, first word and similarity (1) of the first place of each item in each text."""
+        for size, (known, owners) in self.short.items():
+            hashes, places = run_hashes(words, size, each)
+            start = np.searchsorted(known, hashes)
+            sizes = np.searchsorted(known, hashes, "right") - start
+            found, items = np.repeat(places, sizes), owners[join_runs(start, sizes)]
+            _, first = np.unique(words.texts[found] * len(self.lengths) + items, return_index=True)
+            texts = words.texts[found[first]]
+            yield from zip(texts.tolist(), items[first].tolist(), (found[first] - words.starts[texts]).tolist(), [1.0] * len(first))
+
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, float]]:
         """Text, item, first word and similarity of each matching window."""
         words = plain_words(texts)
-        hashes, places = run_hashes(words, WORDS, word_hashes(words.vocabulary))
+        each = word_hashes(words.vocabulary)
+        yield from self.search_short(words, each)
+        if not len(self.items):
+            return
+        hashes, places = run_hashes(words, WORDS, each)
         owner = words.texts[places]
         known = np.flatnonzero(self.common[hashes >> np.uint64(44)])
         slots = np.minimum(np.searchsorted(self.known, hashes[known]), len(self.known) - 1)
@@ -124,9 +147,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """Documents that hold a benchmark item, with its place and similarity.
 
     One row for each document and item: the most similar window, the first of equals.
-    Words are compared without case and punctuation, by runs of WORDS words. Null and
-    empty texts, and items with fewer than LEAST_WORDS words, match nothing. The items
-    are taken ITEMS_AT_ONCE at a time, each time against all documents.
+    Words are compared without case and punctuation, by runs of WORDS words. Items with
+    fewer than LEAST_WORDS words (see n_words) match only where all their words occur in
+    order; that can be chance. Null and empty texts match nothing. The items are taken
+    ITEMS_AT_ONCE at a time, each time against all documents.
     """
     id_kind, item_kind = docs.schema[id_column].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()
     schema = f"id {id_kind}, item {item_kind}, similarity double, first_word long, n_words long"
@@ -137,7 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
             def work(part: pa.RecordBatch) -> dict | None:
                 best = {}
-                for text, item, first, alike in index.search(part["text"]) if len(index.items) else ():
+                for text, item, first, alike in index.search(part["text"]):
                     best[text, item] = max(best.get((text, item), (0.0, 0)), (alike, -first))
                 if best:
                     return {
@@ -161,6 +185,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark item; those without an id are kept."""
-    leaked = find_leaks(docs, benchmark, id_column).select(F.col(id_column).alias("leaked")).distinct()
+    """The documents that hold no benchmark item of at least LEAST_WORDS words; those without an id are kept."""
+    leaked = find_leaks(docs, benchmark, id_column).where(F.col("n_words") >= LEAST_WORDS).select(F.col(id_column).alias("leaked")).distinct()
     return docs.join(leaked, F.col(f"`{id_column}`") == F.col("leaked"), "left_anti")
