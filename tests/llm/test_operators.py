@@ -315,6 +315,13 @@ def test_quality_counts_equal_brute_force(documents):
     assert not found[12].kept and found[13].base_failed
 
 
+def test_a_long_paragraph_is_no_notice(documents):
+    rng = random.Random(8)
+    texts = [f"{start} {sentence(rng, 60)}." for start in ("Cookie", "Copyright", "Subscribe", "Sign in")]
+    found = by_id(quality.judge_quality(documents(texts)))
+    assert [(row.kept, row.clean_text) for _, row in sorted(found.items())] == [(True, text) for text in texts]
+
+
 # -- empty tables
 
 def test_empty_tables(spark, documents):

@@ -12,6 +12,8 @@ from tradepanel.llm.texts import Words, map_texts, run_hashes, split_words, word
 SYMBOLS = r"[#*$%&|<>]"
 #: How boilerplate lines begin: licences, notices, cookie banners and page furniture.
 BOILERPLATE = r"(?i)^\s*(licensed under|copyright|\(c\) |©|all rights reserved|terms of (use|service)|privacy policy|cookie|we use cookies|javascript is|click here|read more|share (this|on)|sign (in|up)|log ?in|subscribe|home$|menu$|next$|previous$)"
+#: A longer line is running text, however it begins.
+MOST_NOTICE_WORDS = 25
 WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED = 0.30
@@ -24,7 +26,7 @@ MOST_REMOVED = 0.5
 def failed_lines(lines: pa.Array, words: Words) -> np.ndarray:
     """Lines to remove: markup and navigation (many symbols for their letters),
     shouting (words in capitals or with repeated exclamation marks), stuttering (words
-    equal to the one before), boilerplate."""
+    equal to the one before), boilerplate of at most MOST_NOTICE_WORDS words."""
     vocabulary = words.vocabulary
     count = lambda values: words.sums(np.asarray(values, np.float64)[words.codes])
     chars = count(pc.utf8_length(vocabulary))
@@ -34,7 +36,8 @@ def failed_lines(lines: pa.Array, words: Words) -> np.ndarray:
     again = (words.codes[1:] == words.codes[:-1]) & (words.texts[1:] == words.texts[:-1])
     stuttered = np.bincount(words.texts[1:], again, len(lines)) if len(again) else np.zeros(len(lines))
     noise = (symbols > MOST_SYMBOLS * chars) | ((words.counts >= 3) & ((shouted > MOST_SHOUTED * words.counts) | (stuttered > MOST_STUTTERED * words.counts)))
-    return (noise | np.asarray(pc.match_substring_regex(lines, BOILERPLATE))) & (words.counts > 0)
+    notice = np.asarray(pc.match_substring_regex(lines, BOILERPLATE)) & (words.counts <= MOST_NOTICE_WORDS)
+    return (noise | notice) & (words.counts > 0)
 
 
 def repeated_words(words: Words) -> np.ndarray:
