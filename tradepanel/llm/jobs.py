@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradepanel.llm import chat_format, decontamination, language_id, language_model, near_duplicates, packing, personal_data, quality, token_counts, url_rules
+from tradepanel.llm import chat_format, decontamination, hard_negatives, language_id, language_model, near_duplicates, packing, personal_data, quality, secret_scan, token_counts, url_rules, whitening
 from tradepanel.sources.tables import read_table
 
 
@@ -115,3 +115,26 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = bucket("doc_id", 7) == 2
     found = language_model.score_texts(docs, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and places."""
+    return secret_scan.find_secrets(read_table(spark, folder, "documents"), with_text=False)
+
+
+def vector_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, some of which are given another label first."""
+    vectors = read_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", label), lambda vec_id: vec_id % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in up to 32 whitened components, a row for each."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", whitening.on_grid(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    fitted = whitening.fit_whitening(vectors, 32)
+    rows = whitening.whiten(vectors, fitted).select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, fitted.explained.tolist())).cast("array<double>")
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"), "deviation",
+        "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
