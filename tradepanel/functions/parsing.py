@@ -44,11 +44,6 @@ def is_value(col: Column | str) -> Column:
     return F.coalesce(_trimmed(col).rlike(DECIMAL_PATTERN), F.lit(False))
 
 
-def parse_value(col: Column | str) -> Column:
-    """The double nearest the decimal text, or NULL for missing markers and junk."""
-    return F.when(is_value(col), _trimmed(col).try_cast("double"))
-
-
 def is_missing_marker(col: Column | str) -> Column:
     """True for a non-NULL cell that says "no data"."""
     return F.coalesce(_trimmed(col).isin(*MISSING_MARKERS), F.lit(False))

@@ -5,18 +5,17 @@ observations, cleaned observations, the year axis, the dense panel, baselines,
 flags and group membership. Cleaned observations of the study's commodities are
 checkpointed to the shared checkpoint folder once, so a lost executor recomputes
 from the checkpoint rather than from the raw files. The year axis spans all
-commodities; it comes from one aggregate of the raw cells that shuffles only years.
+commodities; it is observed during the same pass over the raw cells.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradepanel.config import SERIES_KEYS, StudyConfig
-from tradepanel.functions.parsing import parse_code
 from tradepanel.functions.rules import DEVIATION, RATIO, RuleGrid, surge_flag, threshold
 from tradepanel.operators import cleaning, groups, periods, sweep, windows
 from tradepanel.session import checkpoint_root, shuffle_partitions
@@ -28,17 +27,14 @@ class SurgeStudy:
     """Stages of the study for one folder of tables and one configuration."""
 
     def __init__(self, spark: SparkSession, folder: str, config: StudyConfig = StudyConfig(),
-                 tables: StudyTables | None = None, observations: DataFrame | None = None,
-                 years: list[int] | None = None):
-        """``observations`` replaces loading from the raw lines (an incremental job
-        passes its stored table); ``years`` fixes the year axis instead of reading it
-        from the cleaned observations."""
+                 tables: StudyTables | None = None, observations: DataFrame | None = None):
+        """``observations`` replaces loading from the raw lines."""
         self.spark = spark
         self.folder = folder
         self.config = config
         self.tables = tables or StudyTables(spark, folder)
         self._observations = observations
-        self._years = years
+        self._years: list[int] | None = None
 
     # -- loading -----------------------------------------------------------------
     @cached_property
@@ -65,26 +61,24 @@ class SurgeStudy:
     def cleaned(self) -> DataFrame:
         """Clean observations of the study's commodities.
 
-        Raw lines of other commodities are left out before their cells are unpivoted
-        and made distinct, so neither shuffle holds them.
+        The cells of all commodities stream by once: their years are noted on the way, and
+        only the study's commodities go on to the shuffle that makes them distinct.
         """
-        if self._observations is not None:
-            observations = cleaning.select_commodities(self._observations, self.config.commodities)
-        else:
-            observations = balance.load_observations(
-                cleaning.select_commodities(self.lines, self.config.commodities, parse_code("comcode")))
+        cells = balance.load_cells(self.lines) if self._observations is None else self._observations
+        seen = Observation("years")
+        watched = self.clean(cells).observe(seen, F.collect_set("year").alias("years"))
+        chosen = cleaning.select_commodities(watched, self.config.commodities)
         checkpoint_root(self.spark)
-        return self.clean(observations).checkpoint(eager=True)
+        cleaned = (chosen.distinct() if self._observations is None else chosen).checkpoint(eager=True)
+        self._years = sorted(seen.get["years"] or [])
+        return cleaned
 
-    @cached_property
+    @property
     def years(self) -> list[int]:
         """The year axis: every year left after cleaning, over all commodities."""
-        if self._years is not None:
-            return list(self._years)
-        if self._observations is not None:
-            return cleaning.year_axis(self.clean(self._observations))
-        cells = balance.load_cells(self.lines)
-        return cleaning.year_axis(self.clean(cells))
+        if self._years is None:
+            self.cleaned
+        return list(self._years)
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -124,10 +118,12 @@ class SurgeStudy:
     @cached_property
     def headline_flags(self) -> DataFrame:
         """Each baseline row flagged under mean*1.3 (ratio) and mean+SD*1 (sd)."""
-        c = self.config
-        return self.baselines.withColumns({
-            "ratio": surge_flag("value", threshold(RATIO, c.headline_ratio)),
-            "sd": surge_flag("value", threshold(DEVIATION, c.headline_sd)),
+        return self.with_headline_flags(self.baselines)
+
+    def with_headline_flags(self, baselines: DataFrame) -> DataFrame:
+        return baselines.withColumns({
+            "ratio": surge_flag("value", threshold(RATIO, self.config.headline_ratio)),
+            "sd": surge_flag("value", threshold(DEVIATION, self.config.headline_sd)),
         })
 
     # -- groups ------------------------------------------------------------------

@@ -17,7 +17,6 @@ from tradepanel.functions.parsing import (
     is_missing_marker,
     is_value,
     parse_code,
-    parse_value,
     year_columns,
 )
 
@@ -71,8 +70,10 @@ def cells(lines: DataFrame) -> DataFrame:
     years = year_columns(lines.columns)
     if not years:
         raise ValueError("no year columns (named like Y1992) in the balance lines")
-    long = well_formed(lines).select(
-        *[parse_code(c).alias(c) for c in SERIES_KEYS],
+    # Codes are parsed before the explode, once for each line.
+    coded = well_formed(lines).select(*[parse_code(c).alias(c) for c in SERIES_KEYS], *[c for c, _ in years])
+    long = coded.select(
+        *SERIES_KEYS,
         F.explode(
             F.array(*[F.struct(F.lit(y).alias("year"), F.col(c).alias("cell")) for c, y in years])
         ).alias("c"),
@@ -83,7 +84,7 @@ def cells(lines: DataFrame) -> DataFrame:
 def load_cells(lines: DataFrame) -> DataFrame:
     """Typed values of well-formed lines, one row per cell that holds a number."""
     return cells(lines).where(is_value("cell")).select(
-        *SERIES_KEYS, "year", parse_value("cell").alias("value"))
+        *SERIES_KEYS, "year", F.trim("cell").try_cast("double").alias("value"))
 
 
 def load_observations(lines: DataFrame) -> DataFrame:
