@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, rows_of
 from tradepanel.config import StudyConfig
 from tradepanel.plans import quantity, run
+from tradepanel.plans.study import SurgeStudy
+from tradepanel.sources import balance, store
 from tradepanel.sources.tables import StudyTables, read_table
 from tradepanel.streaming import study as streaming
 
@@ -38,22 +40,76 @@ def test_fingerprint_follows_rows_not_their_order(spark, tiny):
     assert same != digest(lambda lines: lines.where("line_no > 1"))
 
 
-def test_stream_stopped_between_merge_and_outputs(spark, tiny, tmp_path, monkeypatch):
+def assert_equals_batch_jobs(spark, study, tables):
+    for got, want in (
+        (study.flags(), quantity.surge_flags_fixture_rules(spark, tables)),
+        (study.frequency_by_group(), quantity.surge_frequency_by_group(spark, tables)),
+        (study.availability(), quantity.availability_long(SurgeStudy(spark, tables))),
+    ):
+        assert_same_rows(rows_of(got, got.columns), rows_of(want, got.columns))
+
+
+@pytest.mark.parametrize("stop_at", ["flags", "surge_runs", "generations"])
+def test_stream_stopped_between_merge_and_outputs(spark, tiny, tmp_path, monkeypatch, stop_at):
+    """A late batch that stops before, in the middle of or after its outputs, then runs again."""
     lines = read_table(spark, tiny, "balance_rows")
     late = F.col("file_name").contains("2017")
     study = streaming.StreamingStudy(spark, str(tmp_path / "state"), tiny)
-    study.process_batch(lines.where(~late))
+    study.process_batch(lines.where(~late), 0)
 
-    def stop(*_):
+    def stop(changes):
         raise InterruptedError
 
     with monkeypatch.context() as patch:
-        patch.setattr(streaming, "replace_partitions", stop)
-        with pytest.raises(InterruptedError):
-            study.process_batch(lines.where(late))
-    study.process_batch(lines.where(late))
-    for got, want in (
-        (study.flags(), quantity.surge_flags_fixture_rules(spark, tiny)),
-        (study.frequency_by_group(), quantity.surge_frequency_by_group(spark, tiny)),
-    ):
-        assert_same_rows(rows_of(got, got.columns), rows_of(want, got.columns))
+        if stop_at != "generations":
+            patch.setitem(study.builders, stop_at, stop)
+            with pytest.raises(InterruptedError):
+                study.process_batch(lines.where(late), 1)
+        else:
+            study.process_batch(lines.where(late), 1)
+    study.process_batch(lines.where(late), 1)
+    assert_equals_batch_jobs(spark, study, tiny)
+
+
+def test_late_values_change_their_year_and_the_next_three(spark, tiny, tmp_path):
+    """One series gets its values of 2000 and 2002 late; every other line arrives twice."""
+    lines = read_table(spark, tiny, "balance_rows")
+    whole = SurgeStudy(spark, tiny).cleaned.groupBy(*streaming.SERIES).agg(F.collect_set("year").alias("years"))
+    series = tuple(whole.where(F.array_contains("years", 2000) & F.array_contains("years", 2002)).orderBy(*streaming.SERIES).first()[:3])
+    is_late = F.lit(True)
+    for name, code in zip(streaming.SERIES, series):
+        is_late = is_late & (F.coalesce(F.trim(name), F.lit("")) == str(code))
+    early = lines.withColumns({year: F.when(~is_late, F.col(year)) for year in ("Y2000", "Y2002")})
+
+    study = streaming.StreamingStudy(spark, str(tmp_path / "state"), tiny)
+    study.process_batch(early, 0)
+    study.process_batch(lines, 1)
+    assert study.generation()[0] == 0
+    written = study.output("flags").where("batch = 1").select(*streaming.SERIES, "year").collect()
+    assert {tuple(row) for row in written} == {(*series, year) for year in range(2000, 2006)}
+    assert_equals_batch_jobs(spark, study, tiny)
+
+
+def test_a_batch_reads_only_the_parts_of_its_commodities(spark, tiny, tmp_path):
+    lines, out = read_table(spark, tiny, "balance_rows"), str(tmp_path / "observations")
+    store.merge_lines(lines, out, str(tmp_path / "quarantine"))
+    wheat = lines.where("trim(comcode) = '15'")
+    assert store.merge_lines(wheat, out, str(tmp_path / "quarantine"), 1) == [15]
+    rows = store.new_observations(balance.load_observations(wheat), out, [15])
+    assert rows.isEmpty() and spark.read.parquet(out).where("batch = 1").isEmpty()
+    stored = store.read_parts(spark, out, [15])
+    assert all("/part=15/" in row[0] for row in stored.select(F.input_file_name()).distinct().collect())
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part" in plan or "PartitionFilters: [(part" in plan, plan
+
+
+def test_the_year_axis_costs_no_further_pass(spark, tiny):
+    study = SurgeStudy(spark, tiny)
+    study.cleaned
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext
+    context.setJobGroup("axis", "year axis")
+    years = study.years
+    assert list(tracker.getJobIdsForGroup("axis")) == []
+    context.setJobGroup("", "")
+    every = study.clean(balance.load_observations(study.lines))
+    assert years == sorted(row[0] for row in every.select("year").distinct().collect())

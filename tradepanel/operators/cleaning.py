@@ -113,9 +113,12 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def densify_panel(observations: DataFrame, years: Sequence[int],
-                  keys: Sequence[str] = SERIES_KEYS, partitions: int | None = None) -> DataFrame:
+                  keys: Sequence[str] = SERIES_KEYS, partitions: int | None = None,
+                  marks: Sequence[str] = ()) -> DataFrame:
     """One row per series and axis year; value is the observation, else NULL.
 
+    ``marks`` are further columns of the observations to carry along, NULL without one.
+
     One shuffle groups each series' observations (at most one per axis year, a
     bounded list) into a year-to-value map; the axis is then expanded locally.
     A series-year with two different values fails the job, naming the keys.
@@ -127,7 +130,7 @@ def densify_panel(observations: DataFrame, years: Sequence[int],
         # below reuses it (one shuffle), and adaptive execution keeps the count.
         observations = observations.repartition(partitions, *keys)
     grouped = observations.groupBy(*keys).agg(
-        F.collect_list(F.struct("year", "value")).alias("entries")
+        F.collect_list(F.struct("year", F.struct(F.col("value").cast("double").alias("value"), *marks).alias("cell"))).alias("entries")
     )
     years_seen = F.col("entries.year")
     conflict_years = F.array_distinct(
@@ -145,9 +148,9 @@ def densify_panel(observations: DataFrame, years: Sequence[int],
     axis = F.array(*[F.lit(int(y)) for y in years]) if years else F.array().cast("array<int>")
     # Values aligned with the axis, built once per series before the expansion.
     aligned = F.transform(axis, lambda y: F.struct(
-        y.alias("year"), F.try_element_at(F.col("by_year"), y).cast("double").alias("value")))
+        y.alias("year"), F.try_element_at(F.col("by_year"), y).alias("at")))
     return (
         grouped.select(*keys, by_year.alias("by_year"))
         .select(*keys, F.explode(aligned).alias("cell"))
-        .select(*keys, "cell.year", "cell.value")
+        .select(*keys, "cell.year", "cell.at.value", *(f"cell.at.{mark}" for mark in marks))
     )

@@ -78,7 +78,7 @@ def observations_incremental_merge(spark: SparkSession, folder: str, cut: str =
     observations, quarantine = f"{out}/observations", f"{out}/quarantine"
     store.merge_lines(lines.where(arrived), observations, quarantine)
     for _ in range(2):
-        store.merge_lines(lines.where(~arrived), observations, quarantine)
+        store.merge_lines(lines.where(~arrived), observations, quarantine, batch=1)
     return spark.read.parquet(observations).select(*balance.OBSERVATION_COLUMNS)
 
 

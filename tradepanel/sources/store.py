@@ -4,6 +4,11 @@ Tables are parquet folders under a shared location. A merge appends only the
 rows whose key is not stored yet (an anti join on the key), so merging the same
 batch twice, or replaying a batch after a lost task or a restart, adds nothing.
 Appends write new part files and never rewrite stored ones.
+
+Observations are partitioned by commodity, several commodities to a part: they
+grow with the data, and a folder for each would hold tiny files. A merge reads
+only the parts of the commodities in its batch. Every row keeps the number of
+the batch that brought it, so jobs can tell what a batch changed.
 """
 
 from __future__ import annotations
@@ -11,13 +16,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradepanel.sources import balance
 
 OBSERVATION_KEY = list(balance.OBSERVATION_COLUMNS)
 QUARANTINE_KEY = list(balance.LINE_KEYS)
 
+PARTS = 64
+
+
+def part(comcode: str = "comcode") -> Column:
+    return F.pmod(F.col(comcode), F.lit(PARTS)).cast("int")
+
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -32,21 +44,40 @@ def merge_into(path: str, batch: DataFrame, keys: Sequence[str]) -> None:
     The batch is made distinct on the key first. The first merge creates the
     table. Keys are never NULL in the tables this is used for.
     """
-    spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(keys))
-    stored = read_or_none(spark, path)
+    stored = read_or_none(batch.sparkSession, path)
     if stored is not None:
         fresh = fresh.join(stored.select(*keys), list(keys), "left_anti")
     fresh.write.mode("append").parquet(path)
 
 
-def merge_lines(lines: DataFrame, observations_path: str, quarantine_path: str) -> DataFrame:
+def read_parts(spark: SparkSession, path: str, parts: Sequence[int]) -> DataFrame:
+    """Stored observations of the parts; the folders of others are not read."""
+    return spark.read.parquet(path).where(F.col("part").isin(list(parts)))
+
+
+def new_observations(observations: DataFrame, path: str, parts: Sequence[int]) -> DataFrame:
+    """Distinct observations of a batch that are not stored yet."""
+    fresh = observations.distinct()
+    if read_or_none(observations.sparkSession, path) is None:
+        return fresh
+    stored = read_parts(observations.sparkSession, path, parts).select(*OBSERVATION_KEY)
+    return fresh.join(stored, OBSERVATION_KEY, "left_anti")
+
+
+def merge_lines(lines: DataFrame, observations_path: str, quarantine_path: str,
+                batch: int = 0) -> list[int]:
     """Load a batch of raw lines and merge it into the observation table.
 
-    Malformed lines of the batch go to the quarantine table. Returns the batch's
-    own observations (distinct), for jobs that update what depends on them.
+    Malformed lines of the batch go to the quarantine table. Returns the parts of the
+    observation table that hold the batch's commodities.
     """
     merge_into(quarantine_path, balance.malformed_lines(lines), QUARANTINE_KEY)
     observations = balance.load_observations(lines)
-    merge_into(observations_path, observations, OBSERVATION_KEY)
-    return observations
+    codes = balance.well_formed(lines).select(balance.parse_code("comcode").alias("comcode"))
+    parts = sorted(row[0] for row in codes.select(part()).distinct().collect())
+    fresh = new_observations(observations, observations_path, parts)
+    (fresh.withColumns({"batch": F.lit(batch).cast("long"), "part": part()})
+     .hint("rebalance", "part")
+     .write.mode("append").partitionBy("part").parquet(observations_path))
+    return parts

@@ -5,39 +5,45 @@ modification time is its arrival time. :func:`balance_stream` reads that folder
 as a stream, oldest file first. Every micro-batch of lines goes through
 :meth:`StreamingStudy.process_batch`:
 
-1. malformed lines are appended to the quarantine table and the batch's
-   observations are merged into the stored observation table (an anti join on
-   the observation key, so a file seen twice or a replayed batch adds nothing);
-2. the outputs that depend on the new observations are recomputed and their
-   partitions replaced. The flags and the group counts are partitioned by
-   commodity, the availability counts by area: a late file that changes a
-   baseline rewrites the commodities it touches, and only those. When the year
-   axis of the panel grows, every commodity is rewritten.
+1. malformed lines are appended to the quarantine table and observations that
+   are not stored yet to the observation table, marked with the batch's number;
+2. each output gets what the batch changed, as rows of its own. A new value
+   changes the flags of its year and of the years whose baseline holds it, and
+   no others. Flags are kept by batch, the latest holds. Curves and counts are
+   sums over the batches: what held before a change is subtracted, what holds
+   after it is added.
+
+Only the commodities that a batch touches are read, and of these only the
+series with a new value are shuffled.
+
+A baseline spans rows of the year axis, so a batch that brings a new year can
+move all of them. It starts a new generation: outputs are built anew from the
+whole observation table, and readers leave older generations alone. After
+``fold_after`` batches a new generation starts too, which keeps reads short.
 
 Progress lives in the stream's checkpoint folder, so a stopped query restarts
 where it stopped. A batch that was running when the query stopped is run again
-from the start; both steps above are idempotent, so that changes nothing.
+from the start. It finds its own rows in the observation table by their number
+and replaces its own part of each output, so that changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tradepanel.config import SERIES_KEYS, StudyConfig
-from tradepanel.functions.rules import RATIO, RuleGrid
-from tradepanel.operators import cleaning, curves
-from tradepanel.plans import quantity
+from tradepanel.operators import cleaning, curves, sweep, windows
 from tradepanel.plans.study import SurgeStudy
+from tradepanel.session import shuffle_partitions
 from tradepanel.sources import balance, store
-from tradepanel.sources.tables import StudyTables
 
-OUTPUTS = ("flags", "availability", "group_counts")
-FLAG_COLUMNS = (*SERIES_KEYS, "year", "value", "roll_mean", "roll_sd", "ratio", "sd")
+SERIES = list(SERIES_KEYS)
+FLAGS = ("value", "roll_mean", "roll_sd", "ratio", "sd")
 
 
 def balance_stream(spark: SparkSession, landing: str, schema: StructType,
@@ -56,12 +62,30 @@ def balance_stream(spark: SparkSession, landing: str, schema: StructType,
     )
 
 
-def replace_partitions(df: DataFrame, path: str, by: str) -> None:
-    """Overwrite the partitions of ``path`` that ``df`` holds rows for, keep the rest."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(by)
-     .parquet(path))
+def replace_batch(df: DataFrame, path: str, generation: int, batch: int) -> None:
+    """Write one batch's part of an output in place of an earlier attempt at it."""
+    df.write.mode("overwrite").parquet(f"{path}/generation={generation}/batch={batch}")
+
+
+def changed_baselines(observations: DataFrame, years: Sequence[int], window: int,
+                      partitions: int | None = None) -> DataFrame:
+    """Panel rows that new observations change, as they are now and as they were.
+
+    ``observations`` holds whole series with a flag ``fresh``. A new value changes its own
+    year and the ``window`` years after it; a series without older values is new in every
+    year. ``value_before``, ``roll_mean_before`` and ``roll_sd_before`` leave fresh values out.
+    """
+    panel = cleaning.densify_panel(observations, years, partitions=partitions, marks=["fresh"])
+    panel = panel.withColumn("value_before", F.when(~F.col("fresh"), F.col("value")))
+    rows = windows.lagged_baseline(panel, window)
+    rows = windows.lagged_baseline(rows, window, value="value_before", mean_name="roll_mean_before",
+                                   sd_name="roll_sd_before")
+    series = Window.partitionBy(*SERIES)
+    reach = series.orderBy("year").rowsBetween(-window, Window.currentRow)
+    return rows.withColumns({
+        "changed": F.coalesce(F.max("fresh").over(reach), F.lit(False)),
+        "new_series": F.min("fresh").over(series),
+    }).where("changed or new_series").drop("changed", "new_series")
 
 
 class StreamingStudy:
@@ -72,91 +96,93 @@ class StreamingStudy:
     """
 
     def __init__(self, spark: SparkSession, state: str, lookups: str,
-                 config: StudyConfig = StudyConfig(), outputs: Sequence[str] = OUTPUTS):
-        unknown = set(outputs) - set(OUTPUTS)
+                 config: StudyConfig = StudyConfig(), outputs: Sequence[str] | None = None,
+                 fold_after: int = 500):
+        self.builders = {"flags": self.flag_rows, "availability": self.availability_counts,
+                         "surge_runs": self.run_changes}
+        unknown = set(outputs or ()) - set(self.builders)
         if unknown:
             raise ValueError(f"unknown outputs: {sorted(unknown)}")
         self.spark = spark
         self.state = state.rstrip("/")
-        self.lookups = lookups
         self.config = config
-        self.outputs = tuple(outputs)
-        self.tables = StudyTables(spark, lookups)
+        self.outputs = tuple(self.builders) if outputs is None else tuple(outputs)
+        self.fold_after = fold_after
+        self.study = SurgeStudy(spark, lookups, config)
 
     def path(self, name: str) -> str:
         return f"{self.state}/{name}"
 
-    # -- the year axis -----------------------------------------------------------
-    def stored_axis(self) -> list[int]:
-        axis = store.read_or_none(self.spark, self.path("year_axis"))
-        return [] if axis is None else sorted(r[0] for r in axis.distinct().collect())
-
-    def grow_axis(self, batch_observations: DataFrame) -> tuple[list[int], list[int]]:
-        """Year axis after the batch, and its years that are not stored yet.
-
-        Cleaning is row by row, so the cleaned years of the store are those of
-        the previous batches plus those of this one; the axis never shrinks.
-        """
-        before = self.stored_axis()
-        kept = cleaning.clean_observations(
-            batch_observations, self.tables.commodity_pairs, self.tables.area_periods,
-            self.config)
-        axis = sorted(set(before) | set(cleaning.year_axis(kept)))
-        return axis, sorted(set(axis) - set(before))
-
-    def store_years(self, years: list[int]) -> None:
-        """Add years to the stored axis, once every output has been rewritten with them.
-
-        A batch that stops before this finds the same new years when it runs again
-        and rewrites every output again.
-        """
-        self.spark.createDataFrame([(y,) for y in years], "year int").coalesce(1).write.mode(
-            "append").parquet(self.path("year_axis"))
+    def clean(self, observations: DataFrame) -> DataFrame:
+        return self.study.clean(observations)
 
-    # -- one micro-batch ---------------------------------------------------------
-    def study(self, observations: DataFrame, years: list[int]) -> SurgeStudy:
-        return SurgeStudy(self.spark, self.lookups, self.config, self.tables,
-                          observations=observations, years=years)
+    # -- generations ---------------------------------------------------------------
+    def generation(self) -> tuple[int | None, list[int]]:
+        """Number of the latest complete generation and its year axis."""
+        stored = store.read_or_none(self.spark, self.path("generations"))
+        latest = None if stored is None else stored.orderBy(F.desc("generation")).first()
+        return (latest.generation, list(latest.years)) if latest else (None, [])
 
-    def process_batch(self, lines: DataFrame, batch_id: int | None = None) -> None:
+    def output(self, name: str) -> DataFrame:
+        """All batches of an output's latest generation."""
+        return self.spark.read.parquet(self.path(name)).where(F.col("generation") == self.generation()[0])
+
+    # -- one micro-batch ---------------------------------------------------------
+    def process_batch(self, lines: DataFrame, batch: int) -> None:
+        """Take in the lines of a batch; batches have rising numbers."""
         lines = lines.persist()
         try:
-            self._process(lines)
+            parts = store.merge_lines(lines, self.path("observations"), self.path("quarantine"), batch)
         finally:
             lines.unpersist()
-
-    def _process(self, lines: DataFrame) -> None:
-        batch = store.merge_lines(lines, self.path("observations"), self.path("quarantine"))
-        if not self.outputs:
-            return
-        axis, grew = self.grow_axis(batch)
-        stored = self.spark.read.parquet(self.path("observations"))
-        if grew:
-            by_commodity = by_area = stored
+        if self.outputs:
+            self.update_outputs(parts, batch)
+
+    def update_outputs(self, parts: Sequence[int], batch: int) -> None:
+        generation, years = self.generation()
+        touched = store.read_parts(self.spark, self.path("observations"), parts)
+        axis = sorted({*years, *cleaning.year_axis(self.clean(touched.where(F.col("batch") == batch)))})
+        anew = generation in (None, batch) or axis != years or batch - generation >= self.fold_after
+        if anew:
+            generation = batch
+            observations = self.spark.read.parquet(self.path("observations")).withColumn("fresh", F.lit(True))
         else:
-            by_commodity = stored.join(batch.select("comcode").distinct(), "comcode", "left_semi")
-            by_area = stored.join(batch.select("areacode").distinct(), "areacode", "left_semi")
-        if "flags" in self.outputs:
-            flags = self.study(by_commodity, axis).headline_flags.select(*FLAG_COLUMNS)
-            replace_partitions(flags, self.path("flags"), "comcode")
-        if "group_counts" in self.outputs:
-            replace_partitions(self.group_counts(self.study(by_commodity, axis)),
-                               self.path("group_counts"), "comcode")
-        if "availability" in self.outputs:
-            counts = quantity.availability_long(self.study(by_area, axis))
-            replace_partitions(counts, self.path("availability"), "areacode")
-        if grew:
-            self.store_years(grew)
+            observations = self.touched_series(touched, batch)
+        observations = cleaning.select_commodities(self.clean(observations), self.config.commodities)
+        changes = changed_baselines(observations, axis, self.config.window,
+                                    shuffle_partitions(self.spark) if anew else None).persist()
+        try:
+            for name in self.outputs:
+                replace_batch(self.builders[name](changes), self.path(name), generation, batch)
+        finally:
+            changes.unpersist()
+        if anew:  # last, so a batch that stopped before this starts the generation again
+            self.spark.createDataFrame([(generation, axis)], "generation bigint, years array<int>").coalesce(
+                1).write.mode("append").parquet(self.path("generations"))
 
     @staticmethod
-    def group_counts(study: SurgeStudy) -> DataFrame:
-        """Surges and judged rows per group, commodity and ratio rule index."""
-        grid = study.ratio_grid
-        runs = curves.run_counts(study.ranges(grid), ["areacode", "comcode"])
-        grouped = runs.join(F.broadcast(study.members()), "areacode").groupBy(
-            "group_name", "comcode", "surge_start", "surge_stop").agg(F.sum("n").alias("n"))
-        return curves.curve_from_runs(grouped, ["group_name", "comcode"], grid).select(
-            "group_name", "comcode", "rule", "surges", "eligible")
+    def touched_series(observations: DataFrame, batch: int) -> DataFrame:
+        """All stored observations of the series to which a batch brought one."""
+        fresh = F.col("batch") == batch
+        series = observations.where(fresh).select(*SERIES).distinct()
+        return observations.withColumn("fresh", fresh).join(series, SERIES, "left_semi")
+
+    # -- what a batch adds to each output --------------------------------------------
+    def flag_rows(self, changes: DataFrame) -> DataFrame:
+        return self.study.with_headline_flags(changes).select(*SERIES, "year", *FLAGS)
+
+    def availability_counts(self, changes: DataFrame) -> DataFrame:
+        """New values per area and year."""
+        rows = changes.where(F.col("fresh") & (F.col("year") >= self.config.availability_from))
+        return rows.groupBy("areacode", "year").agg(F.count(F.lit(1)).alias("n_series"))
+
+    def run_changes(self, changes: DataFrame) -> DataFrame:
+        """Judged rows per area and run of surging rules: those of now less those of before."""
+        grid, keys = self.study.ratio_grid, ["areacode", "surge_start", "surge_stop"]
+        before = changes.select("areacode", *(F.col(f"{c}_before").alias(c) for c in ("value", "roll_mean", "roll_sd")))
+        now, then = (curves.run_counts(sweep.surge_ranges(rows, grid), ["areacode"]) for rows in (changes, before))
+        both = now.unionByName(then.withColumn("n", -F.col("n")))
+        return both.groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0")
 
     # -- running -----------------------------------------------------------------
     def start(self, lines: DataFrame, checkpoint: str) -> StreamingQuery:
@@ -174,21 +200,23 @@ class StreamingStudy:
             *balance.OBSERVATION_COLUMNS)
 
     def flags(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("flags")).select(*FLAG_COLUMNS)
+        """Headline flags of every panel row, as the latest batch that changed it left them."""
+        latest = self.output("flags").groupBy(*SERIES, "year").agg(
+            F.max_by(F.struct(*FLAGS), "batch").alias("row"))
+        return latest.select(*SERIES, "year", "row.*")
 
     def availability(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("availability")).select(
-            "areacode", "areaname", "year", "n_series")
+        """Series with data per area of interest and year."""
+        counts = self.output("availability").groupBy("areacode", "year").agg(F.sum("n_series").alias("n_series"))
+        areas = self.study.study_areas.select("areacode")
+        names = self.study.tables.area_periods.select("areacode", F.col("country").alias("areaname"))
+        return (counts.join(F.broadcast(areas), "areacode", "left_semi")
+                .join(F.broadcast(names), "areacode", "left")
+                .select("areacode", "areaname", "year", "n_series"))
 
     def frequency_by_group(self) -> DataFrame:
-        """The flagship curves: group counts summed over commodities."""
-        counts = self.spark.read.parquet(self.path("group_counts"))
-        totals = counts.groupBy("group_name", "rule").agg(
-            F.sum("surges").cast("bigint").alias("surges"),
-            F.sum("eligible").cast("bigint").alias("eligible"))
-        c = self.config
-        grid = RuleGrid(RATIO, c.rule_start, c.rule_stop, c.rule_step)
-        rules = F.broadcast(grid.frame(self.spark))
-        return totals.join(rules.select("rule", "family", "multiplier"), "rule").select(
-            "group_name", "rule", "family", "multiplier", "surges", "eligible",
-            (F.col("surges") / F.col("eligible")).alias("frequency"))
+        """Share of judged rows that surge, per group and ratio rule."""
+        runs = self.output("surge_runs").groupBy("areacode", "surge_start", "surge_stop").agg(F.sum("n").alias("n"))
+        grouped = runs.where("n <> 0").join(F.broadcast(self.study.members()), "areacode").groupBy(
+            "group_name", "surge_start", "surge_stop").agg(F.sum("n").alias("n"))
+        return curves.curve_from_runs(grouped, ["group_name"], self.study.ratio_grid)
