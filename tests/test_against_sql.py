@@ -5,9 +5,21 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, rows_of, sql_rows
-from tradepanel.plans import checks, quantity, quantity_sql, trade, trade_sql
+from tradepanel.plans import checks, quantity, quantity_sql, sourcing, trade, trade_sql
 
 CASES = [
+    (quantity.own_surge_rules_by_group, quantity_sql.OWN_RULES_SQL,
+     ["group_name", "rule", "surges", "eligible", "frequency"]),
+    (quantity.observation_history, quantity_sql.OBSERVATION_HISTORY_SQL,
+     ["areacode", "comcode", "elecode", "year", "value", "valid_from", "valid_to"]),
+    (sourcing.import_surge_suppliers, trade_sql.SUPPLIERS_SQL,
+     ["areacode", "comcode", "year", "nomenclature", "partner_iso3", "value_kusd",
+      "baseline_kusd", "share", "baseline_share"]),
+    (sourcing.import_surges_with_production_falls, trade_sql.PRODUCTION_FALLS_SQL,
+     ["group_name", "surge", "judged", "falls", "fall_share"]),
+    (sourcing.imports_filled_from_partner_exports, trade_sql.FILLED_IMPORTS_SQL,
+     ["nomenclature", "product_code", "importer_iso3", "exporter_iso3", "year", "source",
+      "value_kusd", "quantity", "quantity_unit", "mirror_ratio"]),
     (quantity.load_balance_observations, quantity_sql.OBSERVATIONS_SQL,
      ["areacode", "comcode", "elecode", "year", "value"]),
     (quantity.balance_csv_roundtrip, quantity_sql.OBSERVATIONS_SQL,

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tradepanel.operators import cleaning
+from tradepanel.plans import quantity
 from tradepanel.sources import balance, csv_files
 from tradepanel.sources.tables import CsvTables
 
@@ -104,6 +108,34 @@ def test_balance_files_are_read_by_their_own_headers(spark, tmp_path):
         ("a.csv", "delta", "areacode")]
 
 
+def test_lines_with_a_wrong_number_of_fields_are_kept_with_their_text(spark, tmp_path):
+    """Invented files: a comma in an unquoted name, missing fields, a rejected line twice, quotes."""
+    head = "areacode,areaname,comcode,comname,elecode,elename,eleunit"
+    rejected = ["2,beta, south,15,wheat,61,Imports,t,1,2", "3,gamma,15", '4,"a,b",15,wheat,61,Imports,t,1,2,  ']
+    good = '1,"Côte, ""north""",15,wheat,61,Imports,t,10,11'
+    (tmp_path / "a.csv").write_text("\n".join([f"{head},Y1990,Y1991", good, *rejected, "", rejected[1]]) + "\n")
+    (tmp_path / "b.csv").write_text(f"{head},Y1992\n{rejected[0]}\n1,alpha,15,wheat,61,Imports,t,12\n")
+    found = {(r.file_name, r.line): (r.fields, r.expected, r.lines) for r in quantity.load_balance_csv(spark, str(tmp_path)).collect()}
+    assert found == {
+        ("a.csv", rejected[0]): (10, 9, 1), ("a.csv", rejected[1]): (3, 9, 2), ("a.csv", rejected[2]): (10, 9, 1),
+        ("b.csv", rejected[0]): (10, 8, 1)}
+    files = csv_files.read_balance_files(spark, str(tmp_path))
+    assert files.rejected.count() == 5 and files.lines.count() == 2
+    assert sorted(r.areaname for r in files.lines.select("areaname").collect()) == ['Côte, "north"', "alpha"]
+
+
+def test_headers_are_read_without_the_data(spark, tmp_path):
+    """The end of a packed file is cut off: its first line can be read, the whole file can't."""
+    rng = random.Random(1)
+    data = "".join(f"1,{rng.random()}\n" for _ in range(200_000)).encode()
+    for name in ("a", "b"):
+        (tmp_path / f"{name}.csv.gz").write_bytes(gzip.compress(f"areacode,{name}\n".encode() + data)[:-500_000])
+    headers = csv_files.file_headers(spark, str(tmp_path))
+    assert [(path.rsplit("/", 1)[1], header) for path, header in headers] == [("a.csv.gz", "areacode,a"), ("b.csv.gz", "areacode,b")]
+    with pytest.raises(Exception, match="EOF|end of input|FAILED_READ_FILE"):
+        spark.read.text(str(tmp_path)).agg(F.max("value")).collect()
+
+
 def test_csv_tables_take_published_names_and_declared_types(spark, tmp_path):
     """Invented rows under the column names of the published files."""
     (tmp_path / "area_periods.csv").write_text(

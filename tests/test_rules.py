@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tradepanel.functions.rules import DEVIATION, RATIO, RuleGrid
+from tradepanel.functions.rules import DEVIATION, RATIO, RuleGrid, parse_rule_name
 from tradepanel.operators import curves, sweep, windows
 
 PANEL = "areacode int, comcode int, elecode int, year int, value double"
@@ -91,3 +91,27 @@ def test_curve_from_surge_runs_equals_brute_force(spark):
 
 def grid_index(grid, multiplier):
     return min(range(grid.size), key=lambda i: abs(grid.multiplier(i) - multiplier))
+
+
+def test_own_rules_equal_each_rule_alone(spark):
+    """Rules of any form, some of which don't grow with a multiplier, over one window."""
+    rng = random.Random(9)
+    baselines = windows.lagged_baseline(panel(spark, {area: [rng.choice([None, 1.0, 2.0, 5.0, 8.0]) for _ in range(25)] for area in range(20)}))
+    rules = {
+        "zigzag": "roll_mean * (1 + abs(sin(year)))",
+        "late only": F.when(F.col("year") > 2000, F.col("roll_mean") - F.col("roll_sd")),
+        "fixed": "4",
+    }
+    together = sweep.apply_rules(baselines, rules)
+    columns = [*baselines.columns, "rule", "threshold", "surge"]
+    alone = [sweep.apply_rule(baselines, name, (F.expr(limit) if isinstance(limit, str) else limit).cast("double")) for name, limit in rules.items()]
+    want = [row for one in alone for row in one.select(*columns).collect()]
+    assert len(want) == 20 * 25 * 3 and {row.surge for row in want} == {0, 1, None}
+    assert sorted(map(repr, together.select(*columns).collect())) == sorted(map(repr, want))
+    assert together._jdf.queryExecution().executedPlan().toString().count("Window [") == 1
+
+
+def test_rule_names_are_read_back(spark):
+    family, multiplier = parse_rule_name("rule")
+    rows = spark.createDataFrame([("mean*1.07",), ("mean+SD*2",), ("my*own*rule",)], "rule string")
+    assert [tuple(row) for row in rows.select(family, multiplier).collect()] == [("mean", 1.07), ("mean+SD", 2.0), ("my*own", None)]

@@ -1,6 +1,7 @@
 """Applying surge rules to baseline rows.
 
-Two ways to apply a grid of rules:
+:func:`apply_rule` and :func:`apply_rules` take rules of any form. There are two ways
+to apply a grid of rules:
 
 * :func:`sweep_rules` writes one flag row per baseline row and rule. It is the
   detailed report, and its output is as large as it says (rows x rules).
@@ -16,6 +17,7 @@ Two ways to apply a grid of rules:
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,19 @@ def apply_rule(baselines: DataFrame, name: str, limit: Column) -> DataFrame:
     }).withColumn("surge", surge_flag("value", F.col("threshold")))
 
 
+def apply_rules(baselines: DataFrame, rules: Mapping[str, Column | str]) -> DataFrame:
+    """One row per baseline row and named rule: rule, threshold and surge flag.
+
+    A rule is any threshold over the row's columns, as a column or as SQL text. Rows are
+    multiplied once for all rules, so the baselines below are computed once.
+    """
+    each = [F.struct(F.lit(name).alias("rule"), (F.expr(limit) if isinstance(limit, str) else limit).cast("double").alias("threshold"))
+            for name, limit in rules.items()]
+    rows = baselines.withColumn("applied", F.explode(F.array(*each)))
+    rows = rows.withColumns({"rule": F.col("applied.rule"), "threshold": F.col("applied.threshold")}).drop("applied")
+    return rows.withColumn("surge", surge_flag("value", F.col("threshold")))
+
+
 def sweep_rules(baselines: DataFrame, grid: RuleGrid) -> DataFrame:
     """One row per baseline row and rule: rule, threshold and surge flag.
 

@@ -7,11 +7,14 @@ folder beneath the session's checkpoint root.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradepanel.config import SERIES_KEYS, StudyConfig
-from tradepanel.functions.rules import DEVIATION, RATIO, RuleGrid, surge_flag, threshold
+from tradepanel.functions.rules import DEVIATION, RATIO, RuleGrid, parse_rule_name, surge_flag, threshold
 from tradepanel.operators import aggregates, cleaning, curves, groups, reshape, sweep, windows
 from tradepanel.plans.study import SurgeStudy
 from tradepanel.session import fresh_folder
@@ -25,16 +28,19 @@ def _write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _report(df: DataFrame, name: str, run_date: str | None = None, na: str = "NA") -> DataFrame:
-    """Write a report as CSV under a new reports folder and return its DataFrame.
+def _report(df: DataFrame, name: str, run_date: str | None = None, na: str = "NA",
+            order: Sequence[str] = (), stored: bool = True) -> DataFrame:
+    """Write a report as CSV under a new reports folder and return its rows.
 
-    The returned DataFrame is the lazy plan, not a reread of the CSV: its steps
-    from the checkpointed cleaned observations onward are cheaper to run again
-    than storing and rereading their output.
+    They are stored as a table first, which the CSV and the caller then read. Without
+    ``stored`` both compute them: cheaper where a row is one flag, not a sum of many.
+    ``order`` sorts the CSV, rows of one key by rule.
     """
-    reports.write_report_csv(df, fresh_folder(df.sparkSession, "reports"), name,
-                             run_date=run_date, na=na)
-    return df
+    out = fresh_folder(df.sparkSession, "reports")
+    table = _write_table(df, f"{out}/tables/{name}") if stored else df
+    rows = reports.sort_report(table, *order, *parse_rule_name("rule")) if order else table
+    reports.write_report_csv(rows, out, name, run_date=run_date, na=na)
+    return table
 
 
 # -- loading and validation of the raw lines --------------------------------------
@@ -61,6 +67,20 @@ def balance_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return balance.load_observations(csv_files.read_balance_csv(spark, out))
 
 
+def load_balance_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """Load a folder of balance CSV files; returns its rejected lines.
+
+    Written under a new folder: ``observations`` of the good lines, ``quarantine`` for lines
+    with a malformed code, and ``rejected`` for lines with a wrong number of fields. The
+    result has a row for each file and text, with how many lines of the file read so.
+    """
+    files, out = csv_files.read_balance_files(spark, csv_folder), fresh_folder(spark, "balance-load")
+    rejected = _write_table(files.rejected, f"{out}/rejected")
+    balance.malformed_lines(files.lines).write.parquet(f"{out}/quarantine")
+    balance.load_observations(files.lines).write.parquet(f"{out}/observations")
+    return rejected.groupBy("file_name", "line", "fields", "expected").agg(F.count(F.lit(1)).alias("lines"))
+
+
 # Files that arrive at or after this time form the new batch of the merge job.
 MERGE_CUT = "2017-06-01 00:00:00"
 
@@ -82,6 +102,16 @@ def observations_incremental_merge(spark: SparkSession, folder: str, cut: str =
     return spark.read.parquet(observations).select(*balance.OBSERVATION_COLUMNS)
 
 
+def observation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of each series-year with the time it held, to see figures as of any date.
+
+    Written under a new folder: ``history``, and ``quarantine`` for malformed lines.
+    """
+    study, out = SurgeStudy(spark, folder), fresh_folder(spark, "observation-history")
+    study.quarantine.write.parquet(f"{out}/quarantine")
+    return _write_table(balance.value_history(study.lines), f"{out}/history")
+
+
 def malformed_balance_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines left out because a code is not a number, with the failing column."""
     return SurgeStudy(spark, folder).quarantine
@@ -202,9 +232,7 @@ def availability_long(study: SurgeStudy) -> DataFrame:
     rows = study.panel.where(
         F.col("value").isNotNull() & (F.col("year") >= study.config.availability_from))
     rows = rows.join(F.broadcast(study.study_areas.select("areacode")), "areacode", "left_semi")
-    counts = rows.groupBy("areacode", "year").agg(F.count(F.lit(1)).alias("n_series"))
-    names = study.tables.area_periods.select("areacode", F.col("country").alias("areaname"))
-    return counts.join(F.broadcast(names), "areacode", "left")
+    return study.with_labels(rows.groupBy("areacode", "year").agg(F.count(F.lit(1)).alias("n_series")))
 
 
 def quantity_data_availability(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +271,7 @@ def surge_flags_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     study = SurgeStudy(spark, folder)
     flags = study.flags().select(*SERIES, "year", "rule", "value", "roll_mean", "roll_sd",
                                  "threshold", "surge")
-    return _report(flags, "surges_calculations_by_year", run_date=reports.today(), na="")
+    return _report(flags, "surges_calculations_by_year", run_date=reports.today(), na="", stored=False)
 
 
 def surge_flags_fixture_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,6 +294,27 @@ def surge_flags_custom_rule(spark: SparkSession, folder: str) -> DataFrame:
     return custom_rule_flags(study.baselines, "mean*1.2|mean+SD*1", limit)
 
 
+#: Thresholds over the columns of a baseline row, by name.
+OWN_RULES = {
+    "ratio": "roll_mean * 1.3D",
+    "deviation": "roll_mean + roll_sd",
+    "both": "greatest(roll_mean * 1.3D, roll_mean + roll_sd)",
+    "either": "least(roll_mean * 1.3D, roll_mean + roll_sd)",
+    "by volatility": "CASE WHEN roll_sd < roll_mean * 0.2D THEN roll_mean * 1.1D ELSE roll_mean * 1.5D END",
+}
+
+
+def own_surge_rules_by_group(spark: SparkSession, folder: str, rules: Mapping[str, Column | str] = OWN_RULES) -> DataFrame:
+    """How often each of several named rules finds a surge, per country group.
+
+    A row is judged when it has a value and a whole baseline, whatever the rule.
+    """
+    study = SurgeStudy(spark, folder)
+    judged = study.baselines.dropna(subset=["value", "roll_mean", "roll_sd"])
+    table = aggregates.group_counts(sweep.apply_rules(judged, rules), study.members(), ["rule"])
+    return table.where("eligible > 0").select("group_name", "rule", "surges", "eligible", aggregates.frequency().alias("frequency"))
+
+
 def critical_multiplier(spark: SparkSession, folder: str) -> DataFrame:
     """value / roll_mean for judged rows with a positive baseline."""
     b = SurgeStudy(spark, folder).baselines
@@ -351,6 +400,32 @@ def regional_surges_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return _report(table, "surges_regions_by_years", run_date=reports.today())
 
 
+def labelled_reports(study: SurgeStudy) -> dict[str, DataFrame]:
+    """The country and regional reports with names beside their codes."""
+    tables = {"surges_countries_by_periods": country_period_table(study),
+              "surges_regions_by_periods": regional_period_table(study),
+              "surges_regions_by_years": regional_year_table(study)}
+    out = {}
+    for name, table in tables.items():
+        rows = study.with_labels(table)
+        has = rows.columns
+        out[name] = rows.select(
+            F.lit(name).alias("report"), (F.col("areacode") if "areacode" in has else F.lit(None).cast("int")).alias("areacode"),
+            F.col("areaname" if "areacode" in has else "group_name").alias("place"), "comcode", "comname", "elecode", "elename", "eleunit",
+            F.col("period" if "period" in has else "year").cast("string").alias("period"), "rule", "surges")
+    return out
+
+
+#: Order of a labelled report; rules come by family and multiplier.
+READING_ORDER = ("place", "comname", "period", "areacode", "comcode", "elecode")
+
+
+def labelled_surge_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The country and regional surge reports ready to read, each also written as sorted CSV."""
+    built = labelled_reports(SurgeStudy(spark, folder))
+    return reduce(DataFrame.unionByName, [_report(table, name, order=READING_ORDER) for name, table in built.items()])
+
+
 def export_table(study: SurgeStudy) -> DataFrame:
     flags = study.flags().join(F.broadcast(study.study_areas.select("areacode")), "areacode",
                                "left_semi")
@@ -362,7 +437,7 @@ def surges_by_country_year_export(spark: SparkSession, folder: str) -> DataFrame
     """Long export of value, baseline, threshold and flag for the areas of interest."""
     study = SurgeStudy(spark, folder)
     table = export_table(study)
-    return _report(table, "surges_by_country_year", run_date=reports.today(), na="")
+    return _report(table, "surges_by_country_year", run_date=reports.today(), na="", stored=False)
 
 
 # -- group tables and curves -----------------------------------------------------------
@@ -441,7 +516,7 @@ def surge_frequency_by_group_commodity(spark: SparkSession, folder: str) -> Data
     """The group curves per commodity, with its label."""
     study = SurgeStudy(spark, folder)
     curve = group_curve(study, study.members(), ["comcode"])
-    return curve.join(F.broadcast(study.commodity_names), "comcode", "left").select(
+    return study.with_labels(curve).select(
         "group_name", "comcode", "comname", "rule", "surges", "eligible", "frequency")
 
 
@@ -449,7 +524,7 @@ def surge_frequency_by_group_year(spark: SparkSession, folder: str) -> DataFrame
     """Frequency per group, commodity, year and rule, elements summed."""
     study = SurgeStudy(spark, folder)
     curve = group_curve(study, study.members(), ["comcode", "year"])
-    return curve.join(F.broadcast(study.commodity_names), "comcode", "left").select(
+    return study.with_labels(curve).select(
         "group_name", "comcode", "comname", "year", "rule", "surges", "eligible", "frequency")
 
 

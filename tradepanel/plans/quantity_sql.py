@@ -7,27 +7,31 @@ against on small data (it runs on DuckDB). They share building blocks, so each
 constant below is a complete statement built from the ones before it.
 """
 
-# Typed, distinct observations of the well-formed raw lines.
-OBSERVATIONS_SQL = r"""
+# Typed values of the well-formed raw lines, with the line that gave them.
+CELLS_SQL = r"""
 WITH good AS (
     SELECT * FROM balance_rows
     WHERE regexp_full_match(trim(coalesce(areacode, '')), '[0-9]+')
       AND regexp_full_match(trim(coalesce(comcode, '')), '[0-9]+')
       AND regexp_full_match(trim(coalesce(elecode, '')), '[0-9]+')
 ), cells AS (
-    UNPIVOT (SELECT areacode, comcode, elecode, COLUMNS('^Y[0-9]{4}$') FROM good)
+    UNPIVOT (SELECT areacode, comcode, elecode, file_time, file_name, line_no, COLUMNS('^Y[0-9]{4}$') FROM good)
     ON COLUMNS('^Y[0-9]{4}$') INTO NAME year_column VALUE cell
 )
-SELECT DISTINCT
+SELECT
     CAST(trim(areacode) AS INTEGER) AS areacode,
     CAST(trim(comcode) AS INTEGER) AS comcode,
     CAST(trim(elecode) AS INTEGER) AS elecode,
     CAST(substr(year_column, 2) AS INTEGER) AS year,
-    CAST(trim(cell) AS DOUBLE) AS value
+    CAST(trim(cell) AS DOUBLE) AS value,
+    file_time, file_name, line_no
 FROM cells
 WHERE regexp_full_match(trim(cell), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
 """
 
+# Typed, distinct observations of the well-formed raw lines.
+OBSERVATIONS_SQL = f"SELECT DISTINCT areacode, comcode, elecode, year, value FROM ({CELLS_SQL})"
+
 # Observations kept by the study: listed pairs, areas not excluded, inside the
 # area's validity period, not after 2016.
 CLEANED_SQL = f"""
@@ -616,3 +620,42 @@ FROM labels WHERE label IS NOT NULL
 GROUP BY label_column, code
 HAVING count(DISTINCT label) >= 2
 """
+
+# Surges of five named rules per group; a row needs a value and a whole baseline.
+OWN_RULES_SQL = f"""
+WITH b AS (SELECT * FROM ({BASELINES_SQL}) WHERE value IS NOT NULL AND roll_mean IS NOT NULL AND roll_sd IS NOT NULL),
+m AS ({_members_sql(CURVE_SCHEMES_SQL)}),
+t AS (
+    SELECT *, roll_mean * CAST(1.3 AS DOUBLE) AS a, roll_mean + roll_sd AS d,
+           roll_mean * CASE WHEN roll_sd < roll_mean * CAST(0.2 AS DOUBLE) THEN CAST(1.1 AS DOUBLE) ELSE CAST(1.5 AS DOUBLE) END AS v
+    FROM b
+),
+f AS (
+    SELECT areacode, 'ratio' AS rule, value > a AS surge FROM t
+    UNION ALL SELECT areacode, 'deviation', value > d FROM t
+    UNION ALL SELECT areacode, 'both', value > a AND value > d FROM t
+    UNION ALL SELECT areacode, 'either', value > a OR value > d FROM t
+    UNION ALL SELECT areacode, 'by volatility', value > v FROM t
+)
+SELECT m.group_name, f.rule, count(*) FILTER (f.surge) AS surges, count(*) AS eligible,
+       count(*) FILTER (f.surge) / count(*) AS frequency
+FROM f JOIN m ON m.areacode = f.areacode GROUP BY m.group_name, f.rule
+"""
+
+# Periods in which a series-year held a value, by the arrival of the files that gave it.
+OBSERVATION_HISTORY_SQL = f"""
+WITH given AS (
+    SELECT DISTINCT areacode, comcode, elecode, year, file_time, file_name, line_no, value FROM ({CELLS_SQL})
+),
+last_of_time AS (
+    SELECT * FROM given QUALIFY row_number() OVER (
+        PARTITION BY areacode, comcode, elecode, year, file_time ORDER BY file_name DESC, line_no DESC) = 1
+),
+changes AS (
+    SELECT * FROM last_of_time QUALIFY lag(value) OVER (
+        PARTITION BY areacode, comcode, elecode, year ORDER BY file_time) IS DISTINCT FROM value
+)
+SELECT areacode, comcode, elecode, year, value, file_time AS valid_from,
+       lead(file_time) OVER (PARTITION BY areacode, comcode, elecode, year ORDER BY file_time) AS valid_to
+FROM changes
+"""

@@ -1,9 +1,9 @@
 """The whole quantity surge study in one call: raw lines to the six CSV reports.
 
-A run writes into one folder per run date. Each report is written once: a
-report folder with its ``_SUCCESS`` marker is kept as it is, and one without it
-(a run stopped mid-write) is written again from scratch. Restarting a stopped
-run therefore finishes the missing reports and never duplicates a finished one.
+A run writes into one folder per run date. Each report is written once, with its
+row count and total stored beside it; one without them (a run stopped mid-write)
+is written again from scratch. Restarting a stopped run therefore finishes the
+missing reports, never duplicates a finished one and returns the same figures.
 
 The folder's name also holds a fingerprint of the input tables, so a run over
 changed tables starts afresh instead of finding old reports.
@@ -39,9 +39,6 @@ QUANTITY_REPORTS = (
 )
 PRICE_REPORT = ("imp_exp_prices_upd_2", "NA", False)
 
-# What reports without year columns measure.
-MEASURE_COLUMNS = ("amount", "surge", "surges")
-
 
 def plain_number(col: Column) -> Column:
     """Text of a double that reads back as the same double; NaN and infinities as words.
@@ -109,7 +106,8 @@ def run_study(tables: StudyTables, out: str | None = None, run_date: str | None
     """Run the study on ``tables`` and write its CSV reports below ``out``.
 
     They go to a folder named by the run date and the fingerprint of the inputs, and
-    malformed raw lines to ``quarantine`` beside them. Returns one row per report with
+    malformed raw lines to ``quarantine`` and CSV lines with a wrong number of fields to
+    ``rejected`` beside them. Returns one row per report with
     the number of rows written and the sum of the numbers in its measure columns.
     """
     spark = tables.spark
@@ -120,6 +118,9 @@ def run_study(tables: StudyTables, out: str | None = None, run_date: str | None
     quarantine = f"{out}/quarantine"
     if not reports.is_complete(spark, quarantine):
         study.quarantine.write.mode("overwrite").parquet(quarantine)
+    rejected = tables.rejected_lines
+    if rejected is not None and not reports.is_complete(spark, f"{out}/rejected"):
+        rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     check_no_conflicts(study)
     built = study_reports(study)
     if with_prices:
@@ -127,21 +128,11 @@ def run_study(tables: StudyTables, out: str | None = None, run_date: str | None
     written = []
     for name, na, dated in (*QUANTITY_REPORTS, PRICE_REPORT):
         if name in built:
-            path = reports.write_report_once(
-                with_plain_numbers(built[name]), out, name, run_date if dated else None, na)
-            written.append((name, *report_totals(reports.read_report_csv(spark, path, na))))
+            written.append((name, *reports.write_report_once(
+                built[name], out, name, run_date if dated else None, na, with_plain_numbers)))
     return spark.createDataFrame(written, "report string, rows bigint, total double")
 
 
-def report_totals(report: DataFrame) -> tuple[int, float]:
-    """Rows of a written report and the sum of its measures: year columns, else the first
-    measure column it has."""
-    measures = [c for c in report.columns if c.isdigit()] or [
-        c for c in MEASURE_COLUMNS if c in report.columns][:1]
-    amounts = [F.coalesce(F.sum(F.col(f"`{c}`").cast("double")), F.lit(0.0)) for c in measures]
-    return tuple(report.agg(F.count(F.lit(1)), sum(amounts, F.lit(0.0))).first())
-
-
 def surge_study_run(spark: SparkSession, folder: str) -> DataFrame:
     """The study with its defaults, written under a folder for today's run date."""
     return run_study(StudyTables(spark, folder)).select("report", "rows")

@@ -169,6 +169,21 @@ class SurgeStudy:
         """One label per commodity code (the smallest spelling among its elements)."""
         return self.commodity_dimension.groupBy("comcode").agg(F.min("comname").alias("comname"))
 
+    def with_labels(self, report: DataFrame) -> DataFrame:
+        """Add the names of a report's codes, by the code columns that it has.
+
+        areacode gives areaname (NULL for an unofficial area); comcode with elecode gives
+        comname, elename and eleunit, comcode alone comname. No row is lost or repeated.
+        """
+        if "areacode" in report.columns:
+            names = self.tables.area_periods.select("areacode", F.col("country").alias("areaname"))
+            report = report.join(F.broadcast(names), "areacode", "left")
+        if {"comcode", "elecode"} <= set(report.columns):
+            return report.join(self.commodity_dimension, ["comcode", "elecode"], "left")
+        if "comcode" in report.columns:
+            return report.join(self.commodity_names, "comcode", "left")
+        return report
+
     def with_periods(self, df: DataFrame) -> DataFrame:
         return periods.add_periods(df, self.periods)
 

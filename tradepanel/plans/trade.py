@@ -64,9 +64,7 @@ def price_table(flows: DataFrame) -> DataFrame:
 
 def price_report(flows: DataFrame) -> DataFrame:
     """The price table sorted by flow, measure and product description, as written."""
-    return price_table(flows).orderBy(
-        F.asc_nulls_last("trade_flow"), F.asc_nulls_last("measure"),
-        F.asc_nulls_last("product_description"))
+    return reports.sort_report(price_table(flows), "trade_flow", "measure", "product_description")
 
 
 def import_price_table(spark: SparkSession, folder: str) -> DataFrame:

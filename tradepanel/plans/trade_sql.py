@@ -2,7 +2,7 @@
 trade_flows: an independent description to test the Spark jobs against on
 small data (it runs on DuckDB)."""
 
-from tradepanel.plans.quantity_sql import HEADLINE_FLAGS_SQL, MEMBERSHIP_SQL
+from tradepanel.plans.quantity_sql import HEADLINE_FLAGS_SQL, MEMBERSHIP_SQL, OBSERVATION_HISTORY_SQL
 
 # Unit price in US dollars per tonne of every distinct import row with a quantity.
 UNIT_PRICES_SQL = """
@@ -202,3 +202,62 @@ JOIN ({ALL_PAIRS_FLAGS_SQL}) f ON f.areacode = a.areacode AND f.comcode = t.comc
 WHERE f.ratio IS NOT NULL
 GROUP BY t.comcode
 """
+
+# Imports per surge of the balances and supplier, in the surge year and a third of the three before.
+SUPPLIERS_SQL = f"""
+WITH surges AS (SELECT DISTINCT areacode, comcode, year FROM ({ALL_PAIRS_FLAGS_SQL}) WHERE ratio = 1),
+flows AS (
+    SELECT a.areacode, p.comcode, f.Year AS year, f.Nomenclature AS nomenclature, f.PartnerISO3 AS partner_iso3, f.TradeValue1000USD AS v
+    FROM (SELECT DISTINCT * FROM trade_flows) f
+    JOIN (SELECT DISTINCT * FROM product_commodities) p ON p.ProductCode = f.ProductCode
+    JOIN area_periods a ON a.iso3 = f.ReporterISO3
+    WHERE f.TradeFlowName = 'Import' AND f.PartnerISO3 <> 'WLD'
+),
+sums AS (
+    SELECT s.areacode, s.comcode, s.year, f.nomenclature, f.partner_iso3,
+           coalesce(sum(f.v) FILTER (f.year = s.year), 0) AS value_kusd, coalesce(sum(f.v) FILTER (f.year < s.year), 0) / 3 AS baseline_kusd
+    FROM surges s JOIN flows f ON f.areacode = s.areacode AND f.comcode = s.comcode AND f.year BETWEEN s.year - 3 AND s.year
+    GROUP BY ALL
+)
+SELECT *, value_kusd / nullif(sum(value_kusd) OVER w, 0) AS share, baseline_kusd / nullif(sum(baseline_kusd) OVER w, 0) AS baseline_share
+FROM sums WINDOW w AS (PARTITION BY areacode, comcode, year, nomenclature)
+"""
+
+# Years of import series (production left out) by surge and by production below its three years before.
+PRODUCTION_FALLS_SQL = f"""
+WITH made AS (SELECT areacode, comcode, year, value FROM ({OBSERVATION_HISTORY_SQL}) WHERE valid_to IS NULL AND elecode = 51),
+usual AS (
+    SELECT a.areacode, a.comcode, a.year, a.value,
+           CASE WHEN min(b.value) = max(b.value) THEN min(b.value) ELSE avg(b.value) END AS before
+    FROM made a JOIN made b ON b.areacode = a.areacode AND b.comcode = a.comcode AND b.year BETWEEN a.year - 3 AND a.year - 1
+    GROUP BY ALL HAVING count(*) = 3
+),
+members AS (
+    SELECT DISTINCT areacode, group_name FROM ({MEMBERSHIP_SQL})
+    WHERE lower(scheme) IN ('ldc', 'g33', 'sve', 'ram', 'wto', 'newgroupof92', 'oldgroupof103')
+)
+SELECT m.group_name, f.ratio AS surge, count(*) AS judged, count(*) FILTER (u.value < u.before) AS falls,
+       count(*) FILTER (u.value < u.before) / count(*) AS fall_share
+FROM ({ALL_PAIRS_FLAGS_SQL.replace("FROM commodity_pairs", "FROM commodity_pairs WHERE elecode <> 51")}) f
+JOIN usual u ON u.areacode = f.areacode AND u.comcode = f.comcode AND u.year = f.year
+JOIN members m ON m.areacode = f.areacode
+WHERE f.ratio IS NOT NULL GROUP BY ALL
+"""
+
+# Import records between listed areas, and export records where there is none.
+FILLED_IMPORTS_SQL = """
+WITH listed AS (SELECT DISTINCT iso3 FROM area_periods WHERE iso3 IS NOT NULL),
+i AS (
+    SELECT DISTINCT Nomenclature AS n, ProductCode AS p, ReporterISO3 AS importer, PartnerISO3 AS exporter, Year AS y, TradeValue1000USD AS v, Quantity AS q, QuantityToken AS u
+    FROM trade_flows WHERE TradeFlowName = 'Import' AND ReporterISO3 IN (FROM listed) AND PartnerISO3 IN (FROM listed)
+),
+e AS (
+    SELECT DISTINCT Nomenclature AS n, ProductCode AS p, PartnerISO3 AS importer, ReporterISO3 AS exporter, Year AS y, TradeValue1000USD AS v, Quantity AS q, QuantityToken AS u
+    FROM trade_flows WHERE TradeFlowName = 'Export' AND ReporterISO3 IN (FROM listed) AND PartnerISO3 IN (FROM listed)
+)
+SELECT n AS nomenclature, p AS product_code, importer AS importer_iso3, exporter AS exporter_iso3, y AS year,
+       CASE WHEN i.v IS NULL THEN 'export' ELSE 'import' END AS source,
+       CASE WHEN i.v IS NULL THEN e.v ELSE i.v END AS value_kusd, CASE WHEN i.v IS NULL THEN e.q ELSE i.q END AS quantity,
+       CASE WHEN i.v IS NULL THEN e.u ELSE i.u END AS quantity_unit, e.v / nullif(i.v, 0) AS mirror_ratio
+FROM i FULL JOIN e USING (n, p, importer, exporter, y)
+"""

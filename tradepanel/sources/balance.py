@@ -8,7 +8,9 @@ parquet table of raw lines, or CSV files read by :mod:`tradepanel.sources.csv_fi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradepanel.config import SERIES_KEYS
@@ -61,9 +63,11 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def cells(lines: DataFrame) -> DataFrame:
+def cells(lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Long form of the good lines: codes, year and the raw text cell (NULL cells dropped).
 
+    ``carried`` are further columns of the lines to keep.
+
     Year columns are found by name, so files with different year ranges stack
     correctly as long as their columns are named by year.
     """
@@ -71,20 +75,20 @@ def cells(lines: DataFrame) -> DataFrame:
     if not years:
         raise ValueError("no year columns (named like Y1992) in the balance lines")
     # Codes are parsed before the explode, once for each line.
-    coded = well_formed(lines).select(*[parse_code(c).alias(c) for c in SERIES_KEYS], *[c for c, _ in years])
+    coded = well_formed(lines).select(*[parse_code(c).alias(c) for c in SERIES_KEYS], *carried, *[c for c, _ in years])
     long = coded.select(
-        *SERIES_KEYS,
+        *SERIES_KEYS, *carried,
         F.explode(
             F.array(*[F.struct(F.lit(y).alias("year"), F.col(c).alias("cell")) for c, y in years])
         ).alias("c"),
     )
-    return long.select(*SERIES_KEYS, "c.year", "c.cell").where(F.col("cell").isNotNull())
+    return long.select(*SERIES_KEYS, *carried, "c.year", "c.cell").where(F.col("cell").isNotNull())
 
 
-def load_cells(lines: DataFrame) -> DataFrame:
+def load_cells(lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Typed values of well-formed lines, one row per cell that holds a number."""
-    return cells(lines).where(is_value("cell")).select(
-        *SERIES_KEYS, "year", F.trim("cell").try_cast("double").alias("value"))
+    return cells(lines, carried).where(is_value("cell")).select(
+        *SERIES_KEYS, *carried, "year", F.trim("cell").try_cast("double").alias("value"))
 
 
 def load_observations(lines: DataFrame) -> DataFrame:
@@ -97,6 +101,22 @@ def load_observations(lines: DataFrame) -> DataFrame:
     return load_cells(lines).distinct()
 
 
+def value_history(lines: DataFrame) -> DataFrame:
+    """Every value a series-year has had, with the time from which and until which it held.
+
+    A value holds from the arrival of the file that gave it until a file gives another one;
+    ``valid_to`` is NULL while it holds. Of several lines that arrived at one time the last
+    one counts, by file name and line number. One shuffle serves all steps.
+    """
+    of_cell = Window.partitionBy(*SERIES_KEYS, "year")
+    given = of_cell.orderBy("file_time", "file_name", "line_no")
+    rows = load_cells(lines, ("file_time", "file_name", "line_no")).withColumn("next_time", F.lead("file_time").over(given))
+    rows = rows.where(~F.col("next_time").eqNullSafe(F.col("file_time")))
+    rows = rows.withColumn("known", F.lag("value").over(given)).where(~F.col("known").eqNullSafe(F.col("value")))
+    return rows.select(*SERIES_KEYS, "year", "value", F.col("file_time").alias("valid_from"),
+                       F.lead("file_time").over(given).alias("valid_to"))
+
+
 def cell_quality(lines: DataFrame) -> DataFrame:
     """Per source file: lines, malformed lines and value, missing and junk cells.
 

@@ -9,6 +9,8 @@ the groups are stacked by column name.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,9 @@ HEAD_COLUMNS = ("areacode", "areaname", "comcode", "comname", "elecode", "elenam
 
 FILE_COLUMN = "file_name"
 
+# Holds the text of a line with a wrong number of fields while it is read.
+REJECTED = "rejected_line"
+
 # Quotes inside a field are doubled and spaces kept, so every text reads back as it was.
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -65,40 +70,65 @@ def source_name(path: Column) -> Column:
                       F.regexp_extract(path, "([^/]+)$", 1))
 
 
-def file_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """path and header line of every CSV file under ``folder``.
+def file_headers(spark: SparkSession, folder: str, at_once: int = 16) -> list[tuple[str, str]]:
+    """Path and first line of every file under ``folder``, by path.
 
-    A header starts with the first head column; data lines never do, because
-    their first field is an area code or empty.
+    Each file is a small job whose task ends with the first line, so headers cost no read
+    of the data; ``at_once`` of them run together. The driver holds the list, as it does for
+    any folder that Spark reads.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(folder)
-    return (
-        text.where(F.col("value").startswith(f"{HEAD_COLUMNS[0]},"))
-        .select(F.input_file_name().alias("path"), F.col("value").alias("header"))
-        .dropDuplicates(["path"])
-    )
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path")
+    paths = sorted(row.path for row in listed.collect())
+    with ThreadPoolExecutor(at_once) as pool:
+        lines = pool.map(lambda path: spark.read.text(path).first(), paths)
+        return [(path, line.value) for path, line in zip(paths, lines) if line]
 
 
-def read_balance_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of balance CSV files, each by its own header, as text columns.
+@dataclass(frozen=True)
+class BalanceFiles:
+    """A folder of balance CSV files, read lazily."""
+
+    lines: DataFrame  # text columns: the head columns, file_name and every year column seen
+    rejected: DataFrame  # lines with a wrong number of fields: file_name, line, fields, expected
+
+
+def count_fields(line: Column) -> Column:
+    """Fields of a CSV line; commas between quotes separate none."""
+    return F.length(F.regexp_replace(F.regexp_replace(line, '"[^"]*"', ""), "[^,]", "")) + 1
 
-    Lines the CSV reader finds malformed (a wrong number of fields) are dropped;
-    the loading rules then quarantine lines whose codes are not numbers.
-    Returns the head columns, ``file_name`` and every year column seen; a year a
-    file lacks is NULL for its lines. The driver holds the list of files, as it does
-    for any folder that Spark reads.
+
+def read_balance_files(spark: SparkSession, folder: str) -> BalanceFiles:
+    """Read a folder of balance CSV files, each by its own header.
+
+    A year that a file lacks is NULL for its lines. A line whose number of fields isn't its
+    header's would put values under wrong years, so it goes to ``rejected``, as it stands in
+    the file; the loading rules then quarantine lines whose codes are not numbers.
     """
     by_header: dict[str, list[str]] = {}
-    for path, header in file_headers(spark, folder).toLocalIterator():
-        by_header.setdefault(header, []).append(path)
+    for path, header in file_headers(spark, folder):
+        if header.startswith(f"{HEAD_COLUMNS[0]},"):
+            by_header.setdefault(header, []).append(path)
     if not by_header:
         raise ValueError(f"no balance CSV files under {folder}")
-    parts = [
-        spark.read.schema(", ".join(f"`{name}` string" for name in header.split(",")))
-        .options(header=True, mode="DROPMALFORMED", enforceSchema=False, **CSV_OPTIONS)
-        .option("columnPruning", False)  # else a wrong number of fields passes when few are read
-        .csv(sorted(paths))
-        .withColumn(FILE_COLUMN, source_name(F.input_file_name()))
-        for header, paths in sorted(by_header.items())
-    ]
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    good, bad = [], []
+    for header, paths in sorted(by_header.items()):
+        names = header.split(",")
+        rows = (
+            spark.read.schema(", ".join(f"`{name}` string" for name in (*names, REJECTED)))
+            .options(header=True, mode="PERMISSIVE", columnNameOfCorruptRecord=REJECTED, enforceSchema=False, **CSV_OPTIONS)
+            .option("columnPruning", False)  # else a wrong number of fields passes when few are read
+            .csv(sorted(paths))
+            .withColumn(FILE_COLUMN, source_name(F.input_file_name()))
+        )
+        # Spark reads the text of a rejected line only beside another column: an empty piece of the first field.
+        line = F.concat(REJECTED, F.substring(F.coalesce(names[0], F.lit("")), 1, 0))
+        good.append(rows.where(line.isNull()).drop(REJECTED))
+        bad.append(rows.where(line.isNotNull()).select(
+            FILE_COLUMN, line.alias("line"), count_fields(line).alias("fields"), F.lit(len(names)).alias("expected")))
+    return BalanceFiles(reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), good),
+                        reduce(DataFrame.unionByName, bad))
+
+
+def read_balance_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder of balance CSV files that have the right number of fields."""
+    return read_balance_files(spark, folder).lines

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradepanel.session import path_exists
 from tradepanel.sources import balance
 
 OBSERVATION_KEY = list(balance.OBSERVATION_COLUMNS)
@@ -32,10 +32,7 @@ def part(comcode: str = "comcode") -> Column:
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def merge_into(path: str, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -59,7 +56,7 @@ def read_parts(spark: SparkSession, path: str, parts: Sequence[int]) -> DataFram
 def new_observations(observations: DataFrame, path: str, parts: Sequence[int]) -> DataFrame:
     """Distinct observations of a batch that are not stored yet."""
     fresh = observations.distinct()
-    if read_or_none(observations.sparkSession, path) is None:
+    if not path_exists(observations.sparkSession, path):
         return fresh
     stored = read_parts(observations.sparkSession, path, parts).select(*OBSERVATION_KEY)
     return fresh.join(stored, OBSERVATION_KEY, "left_anti")

@@ -8,6 +8,7 @@ parquet scan.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,11 @@ class StudyTables:
     def balance_rows(self) -> DataFrame:
         return self._read("balance_rows")
 
+    @property
+    def rejected_lines(self) -> DataFrame | None:
+        """Balance lines that could not be read as rows; tables have none."""
+        return None
+
     @property
     def commodity_pairs(self) -> DataFrame:
         return self._read("commodity_pairs").select(
@@ -107,6 +113,14 @@ class CsvTables(StudyTables):
             f"{self.folder.rstrip('/')}/{name}.csv").withColumnsRenamed(PUBLISHED_NAMES)
         return rows.withColumns({c: F.col(c).cast(NUMBER_TYPES[c]) for c in rows.columns if c in NUMBER_TYPES})
 
+    @cached_property
+    def balance_files(self) -> csv_files.BalanceFiles:
+        return csv_files.read_balance_files(self.spark, f"{self.folder.rstrip('/')}/balance_rows")
+
     @property
     def balance_rows(self) -> DataFrame:
-        return csv_files.read_balance_csv(self.spark, f"{self.folder.rstrip('/')}/balance_rows")
+        return self.balance_files.lines
+
+    @property
+    def rejected_lines(self) -> DataFrame:
+        return self.balance_files.rejected
