@@ -322,6 +322,21 @@ def test_a_long_paragraph_is_no_notice(documents):
     assert [(row.kept, row.clean_text) for _, row in sorted(found.items())] == [(True, text) for text in texts]
 
 
+def test_lists_figures_and_acronyms_are_clean(documents):
+    lines = ["# Introduction", "* 2 cups flour", "Revenue rose 5% & costs fell $3", "NATO, WHO, IMF", "## R&D at AT&T", "**Note:** it is *very* hot"]
+    bullets = "\n".join(f"* {number} cups of {word} flour" for number, word in enumerate("rye oat rice corn wheat bean nut pea lentil barley spelt millet".split(), 2))
+    figures = "\n".join(f"In {1990 + number} sales rose {number}% to ${number * 7} & more" for number in range(1, 11))
+    found = by_id(quality.judge_quality(documents([*lines, bullets, figures])))
+    assert [found[number].n_failed_lines for number in range(8)] == [0] * 8
+    assert found[6].kept and found[7].kept
+
+
+def test_navigation_shouting_and_teasers_are_removed(documents):
+    lines = ["Home | About | Shop | Cart", "BUY CHEAP TICKETS TODAY ONLINE", "win !!! now!! win!!", "<div> <a href=x> </a>", "%%% $$$ sale ###", "The minister said on Monday that ..."]
+    found = by_id(quality.judge_quality(documents(lines)))
+    assert [found[number].n_failed_lines for number in range(6)] == [1] * 6
+
+
 # -- empty tables
 
 def test_empty_tables(spark, documents):

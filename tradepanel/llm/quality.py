@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame
 from tradepanel.llm.texts import Words, map_texts, run_hashes, split_words, word_hashes
 
 SYMBOLS = r"[#*$%&|<>]"
+#: Words whose symbols belong there: one in a word or number (R&D, $3, 5%, a bullet), a
+#: heading mark, emphasis. Bars and angle brackets separate or mark up, so they always count.
+ORDINARY = r"^([^#*$%&|<>]*[#*$%&][^#*$%&|<>]*|#{2,6}|\*{1,2}[^#*$%&|<>]+\*{1,2}[.,:;!?]*)$"
+#: A teaser breaks off and leaves the rest to another page.
+UNFINISHED = r"(\.\.\.|…|\[…\]|\[\.\.\.\])\s*$"
 #: How boilerplate lines begin: licences, notices, cookie banners and page furniture.
 BOILERPLATE = r"(?i)^\s*(licensed under|copyright|\(c\) |©|all rights reserved|terms of (use|service)|privacy policy|cookie|we use cookies|javascript is|click here|read more|share (this|on)|sign (in|up)|log ?in|subscribe|home$|menu$|next$|previous$)"
 #: A longer line is running text, however it begins.
@@ -19,24 +24,27 @@ LEAST_WORDS = 20
 MOST_REPEATED = 0.30
 MOST_SYMBOLS = 0.05
 MOST_SHOUTED = 0.5
+#: Shorter words in capitals are acronyms.
+LEAST_SHOUT = 5
 MOST_STUTTERED = 0.5
 MOST_REMOVED = 0.5
 
 
 def failed_lines(lines: pa.Array, words: Words) -> np.ndarray:
-    """Lines to remove: markup and navigation (many symbols for their letters),
-    shouting (words in capitals or with repeated exclamation marks), stuttering (words
-    equal to the one before), boilerplate of at most MOST_NOTICE_WORDS words."""
+    """Lines to remove: markup and navigation (many symbols for their letters, those of
+    ORDINARY words aside), shouting (long words in capitals or repeated exclamation marks),
+    stuttering (words equal to the one before), and of at most MOST_NOTICE_WORDS words
+    boilerplate and lines that break off."""
     vocabulary = words.vocabulary
     count = lambda values: words.sums(np.asarray(values, np.float64)[words.codes])
     chars = count(pc.utf8_length(vocabulary))
-    symbols = count(pc.count_substring_regex(vocabulary, SYMBOLS))
-    loud = pc.or_(pc.match_substring(vocabulary, "!!"), pc.and_(pc.utf8_is_upper(vocabulary), pc.greater(pc.utf8_length(vocabulary), 2)))
+    symbols = count(np.where(pc.match_substring_regex(vocabulary, ORDINARY), 0, pc.count_substring_regex(vocabulary, SYMBOLS)))
+    loud = pc.or_(pc.match_substring(vocabulary, "!!"), pc.and_(pc.utf8_is_upper(vocabulary), pc.greater_equal(pc.utf8_length(vocabulary), LEAST_SHOUT)))
     shouted = count(loud)
     again = (words.codes[1:] == words.codes[:-1]) & (words.texts[1:] == words.texts[:-1])
     stuttered = np.bincount(words.texts[1:], again, len(lines)) if len(again) else np.zeros(len(lines))
     noise = (symbols > MOST_SYMBOLS * chars) | ((words.counts >= 3) & ((shouted > MOST_SHOUTED * words.counts) | (stuttered > MOST_STUTTERED * words.counts)))
-    notice = np.asarray(pc.match_substring_regex(lines, BOILERPLATE)) & (words.counts <= MOST_NOTICE_WORDS)
+    notice = np.asarray(pc.or_(pc.match_substring_regex(lines, BOILERPLATE), pc.match_substring_regex(lines, UNFINISHED))) & (words.counts <= MOST_NOTICE_WORDS)
     return (noise | notice) & (words.counts > 0)
 
 
