@@ -125,6 +125,30 @@ def test_near_duplicates_equal_brute_force(documents, monkeypatch, size, block):
     assert near_duplicates.drop_near_duplicates(documents(texts), size).count() == len(set(label))
 
 
+def template_pages(rng, count):
+    """Pages of one template: 80 words of each are its own, so no two reach 80 percent; the last two are copies."""
+    template = sentence(rng, 400)
+    pages = [template + "".join(f" own{number}x{place}" for place in range(80)) for number in range(count - 2)]
+    return [*pages, pages[0] + " end", pages[1] + " end"]
+
+
+def test_template_pages_do_not_visit_every_block(documents, monkeypatch):
+    """Four times the pages send about four times the copies of texts, and copies in other blocks are found."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    sent, visit = [], near_duplicates.visit_blocks
+
+    def counted(members, size, share):
+        sent[-1] += members.where("visitor").count()
+        return visit(members, size, share)
+
+    monkeypatch.setattr(near_duplicates, "visit_blocks", counted)
+    for count in (100, 400):
+        sent.append(0)
+        found = by_id(near_duplicates.find_near_duplicates(documents(template_pages(random.Random(1), count))))
+        assert {number: row.component_id for number, row in found.items() if not row.kept} == {count - 2: 0, count - 1: 1}
+    assert sent[1] <= 4 * max(sent[0], 10)
+
+
 def test_many_short_texts_in_one_partition(documents):
     """Each text has three runs of words that no other has; the last is a copy of the first."""
     texts = [" ".join(f"w{number}x{place}" for place in range(7)) for number in range(9_999)]

@@ -7,8 +7,10 @@
    around them allow. Neighbours whose signatures agree well enough form families.
 3. Families are the only places where links can be. Inside, links are confirmed on
    the full sets. A large family is cut into blocks; what a block leaves apart then
-   visits the other blocks. No task holds more than a block, and pairs that are
-   connected already are not compared.
+   visits those other blocks where it can have a link: a text there shares a value
+   that is rare in the family, or has almost no rare values. So pages that share
+   nothing but a template stay where they are. No task holds more than a block, and
+   pairs that are connected already are not compared.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ HASHES, PREFIX, ORDERS = 64, 3, 20
 #: Hashes of two signatures that may differ inside a family; half of them is far below any link.
 MOST_DIFFERENT = 32
 BLOCK = 400
+#: A value is frequent in a family if so many texts of the family's first block hold it.
+FREQUENT = 4
 #: Texts whose sets are sorted together: their numbers take the 13 bits above a value.
 SORTED_TEXTS = 1 << 13
 
@@ -130,15 +134,50 @@ def chunk(table: pa.Table, name: str) -> pa.Array:
     return pa.concat_arrays(table[name].chunks)
 
 
-def link_blocks(members: DataFrame, size: int, share: int) -> DataFrame:
-    """Components inside each block: id, head (of its component there), is_main.
+def frequent_values(texts: DataFrame, size: int) -> DataFrame:
+    """Values that many texts of a family hold: family and frequent. texts: text and family, a block of each."""
 
-    members: id, text, family, block. The head is the text with most links found; the
-    main component of a block is its largest.
+    def run(batches):
+        for table in groups(batches, ["family"]):
+            values, counts = np.unique(text_sets(chunk(table, "text"), size)[0], return_counts=True)
+            frequent = values[counts >= FREQUENT].astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"family": chunk(table, "family")[:1], "frequent": pa.array([frequent], pa.list_(pa.int64()))})
+
+    return texts.select("text", "family").repartition("family").sortWithinPartitions("family").mapInArrow(run, "family long, frequent array<long>")
+
+
+def rare_values(sets: Sets, frequent: np.ndarray) -> dict[str, pa.Array]:
+    """Of each set: n_frequent, n_rare, and the first of its rare values.
+
+    If two linked sets have rare values in common, the first of these is among as many
+    values of each set as a link may leave out, and one more. No others are listed.
+    """
+    rare, owner = ~np.isin(sets.values, frequent), np.repeat(np.arange(len(sets.sizes)), sets.sizes)
+    before = np.concatenate([[0], np.cumsum(rare)])
+    counts = np.diff(before[sets.edges])
+    most = sets.sizes + 1 + -sets.share * sets.sizes // 100
+    listed = rare & (before[:-1] - before[sets.edges[:-1]][owner] < most[owner])
+    edges = np.concatenate([[0], np.cumsum(listed)])[sets.edges]
+    rare_lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(sets.values[listed].astype(np.int64)))
+    return {"n_frequent": pa.array(sets.sizes - counts), "n_rare": pa.array(counts), "rare": rare_lists}
+
+
+def link_blocks(members: DataFrame, frequent: DataFrame, size: int, share: int) -> DataFrame:
+    """Components inside each block: id, head (of its component there), is_main, and
+    what rare_values tells of texts in families of several blocks.
+
+    members: id, text, family, block. frequent: a row for each block of such families:
+    family, block, frequent. The head is the text with most links found; the main
+    component of a block is its largest.
     """
 
     def run(batches):
         for table in groups(batches, ["family", "block"]):
+            frequent = None
+            if not table["id"][0].is_valid:
+                frequent, table = np.array(table["frequent"][0].as_py() or [], np.uint64), table.slice(1)
+                if not len(table):
+                    continue
             ids, sets = chunk(table, "id").to_numpy(), Sets(chunk(table, "text"), size, share)
             label, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
             for place in range(len(ids) - 1):
@@ -153,10 +192,30 @@ def link_blocks(members: DataFrame, size: int, share: int) -> DataFrame:
             heads = dict(zip(label[order][first].tolist(), order[first].tolist()))
             main = np.bincount(label).argmax()
             head = np.array([heads[value] for value in label.tolist()])
-            yield pa.RecordBatch.from_pydict({"id": ids, "family": chunk(table, "family"), "block": chunk(table, "block"), "head": ids[head], "is_main": label == main})
+            nothing = dict.fromkeys(("n_frequent", "n_rare"), pa.nulls(len(ids), pa.int64())) | {"rare": pa.nulls(len(ids), pa.list_(pa.int64()))}
+            found = {"id": ids, "family": chunk(table, "family"), "block": chunk(table, "block"), "head": ids[head], "is_main": label == main}
+            yield pa.RecordBatch.from_pydict(found | (nothing if frequent is None else rare_values(sets, frequent)))
+
+    rows = members.select("id", "text", "family", "block").unionByName(frequent, allowMissingColumns=True)
+    ordered = rows.repartition("family", "block").sortWithinPartitions("family", "block", "id")  # the row without an id comes first
+    return ordered.mapInArrow(run, "id long, family long, block long, head long, is_main boolean, n_frequent long, n_rare long, rare array<long>")
+
 
-    ordered = members.repartition("family", "block").sortWithinPartitions("family", "block").select("id", "text", "family", "block")
-    return ordered.mapInArrow(run, "id long, family long, block long, head long, is_main boolean")
+def blocks_to_visit(guests: DataFrame, crowded: DataFrame, share: int) -> DataFrame:
+    """Other blocks of its family where a text can have links: id, family, head, part (its own block), block.
+
+    Either a text there has a rare value in common with it, or the frequent values
+    alone are enough for a link. These are at most its own n_frequent, so the rare values
+    of both texts must then be few beside them; the block's text with fewest decides.
+    """
+    own = guests.select("id", "family", "head", F.col("block").alias("part"), "rare", ((100 - share) * F.col("n_frequent") - share * F.col("n_rare")).alias("spare"))
+    holders = crowded.select("family", "block", F.explode("rare").alias("value")).distinct()
+    sharing = own.select("id", "family", "head", "part", F.explode("rare").alias("value")).join(holders, ["family", "value"]).drop("value")
+    plain = own.where("spare >= 0").drop("rare")
+    most = plain.groupBy("family").agg(F.max("spare").alias("most"))
+    lowest = crowded.groupBy("family", "block").agg((share * F.min("n_rare")).alias("needed")).join(most, "family").where("needed <= most").drop("most")
+    alike = plain.join(lowest, "family").where("needed <= spare").drop("spare", "needed")
+    return sharing.unionByName(alike).where("block <> part").distinct()
 
 
 def visit_blocks(members: DataFrame, size: int, share: int) -> DataFrame:
@@ -186,7 +245,7 @@ def visit_blocks(members: DataFrame, size: int, share: int) -> DataFrame:
 def join_blocks(crowded: DataFrame, texts: DataFrame, size: int, share: int) -> DataFrame:
     """Head and component of the heads that links between blocks connect.
 
-    crowded: what link_blocks found in families of several blocks, with their number.
+    crowded: what link_blocks found in families of several blocks.
     First all texts visit that are outside their block's main component, and the head
     of each. If main components of a family are still apart, all texts of those that do
     not belong to the most common group visit too; then no pair is left that could
@@ -195,8 +254,7 @@ def join_blocks(crowded: DataFrame, texts: DataFrame, size: int, share: int) ->
     own = crowded.select("id", "family", "block", "head", F.lit(False).alias("visitor"), F.lit(0).cast("long").alias("part"))
 
     def visit(guests: DataFrame) -> DataFrame:
-        blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
-        away = guests.select("id", "family", "head", F.lit(True).alias("visitor"), F.col("block").alias("part"), blocks).where("block <> part")
+        away = blocks_to_visit(guests, crowded, share).withColumn("visitor", F.lit(True))
         return visit_blocks(texts.join(own.unionByName(away), "id"), size, share).distinct().checkpoint()
 
     links = visit(crowded.where("not is_main or id = head"))
@@ -231,8 +289,10 @@ def judge_rows(docs: DataFrame, size: int, share: int, id_column: str, text_colu
     members = members.join(classes.select("node", "first.id", "first.text_hash"), "node").checkpoint()
     texts = texts.join(members, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
     texts = texts.select(F.col("node").alias("id"), "text", "family", "block").checkpoint()  # all later steps read these few texts only
-    linked = link_blocks(texts, size, share).checkpoint()
-    crowded = linked.join(members.where("blocks > 1").select("family", "blocks").distinct(), "family")
+    several = members.where("blocks > 1").select("family", "block").distinct()
+    frequent = several.join(frequent_values(texts.join(several.where("block = 0"), ["family", "block"], "left_semi"), size), "family", "left")
+    linked = link_blocks(texts, frequent, size, share).checkpoint()
+    crowded = linked.where("rare is not null")
     found = linked.join(join_blocks(crowded, texts.select("id", "text"), size, share), "head", "left")
     found = found.select(F.col("id").alias("node"), F.coalesce("component", "head").alias("group")).join(classes.select("node", "first"), "node")
     lowest = found.groupBy("group").agg(F.min("first").alias("lowest"))
