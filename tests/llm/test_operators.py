@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -69,6 +69,37 @@ def test_bins_hold_every_item_once(counts):
     assert packed == Counter(counts)
 
 
+def fewest_bins(sizes, capacity):
+    """By trying every place of every item."""
+    best = len(sizes)
+
+    def place(number, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if number == len(sizes):
+            best = len(rooms)
+            return
+        for room in {room for room in rooms if room >= sizes[number]}:
+            left = list(rooms)
+            left[left.index(room)] -= sizes[number]
+            place(number + 1, left)
+        place(number + 1, [*rooms, capacity - sizes[number]])
+
+    place(0, [])
+    return best
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=10), st.sampled_from([1, 12]))
+@example([12, 9, 9, 9, 6, 5, 4, 3, 2], 12)
+def test_no_packing_has_fewer_bins(sizes, reopened):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bin_completion, "REOPENED", reopened)
+        patterns = bin_completion.pack(Counter(sizes), 20)
+    assert sum(copies for _, copies in patterns) == fewest_bins(sorted(sizes, reverse=True), 20)
+
+
 def test_search_beats_the_first_packing():
     assert sum(copies for _, copies in bin_completion.pack({6: 2, 5: 2, 4: 2, 3: 2, 2: 1}, 20)) == 2
 
