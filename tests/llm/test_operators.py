@@ -201,6 +201,8 @@ def test_rows_that_repeat_an_id(documents):
     found = near_duplicates.find_near_duplicates(docs).collect()
     assert len(found) == len(rows) and Counter(row.doc_id for row in found if row.kept) == Counter(number for number, _ in left.elements())
     assert {row.component_id for row in found if row.doc_id == 1} == {0, 1}
+    clashing = docs.withColumnsRenamed({"source": "extra_id", "lang": "Extra_Hash", "n_tokens": "one_stays"})
+    assert near_duplicates.drop_near_duplicates(clashing).count() == sum(left.values())
 
 
 # -- decontamination
@@ -226,6 +228,19 @@ def test_short_items_are_found_word_for_word(spark, documents):
     found = sorted((row.doc_id, row.item_id, row.first_word, row.n_words, row.similarity) for row in decontamination.find_leaks(docs, benchmark).collect())
     assert found == [(10, 0, 1, 3, 1.0), (10, 1, 1, 3, 1.0), (12, 2, 2, 1, 1.0), (13, 3, 0, 7, 1.0)]
     assert decontamination.drop_leaks(docs, benchmark).count() == docs.count()
+    assert decontamination.drop_leaks(docs, benchmark, least_words=7).count() == docs.count() - 1
+
+
+def test_only_the_row_with_the_leak_goes(spark, documents, monkeypatch):
+    """Under a repeated id, without an id, with columns of any name, and with items taken in turn."""
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 1)
+    one, two, three = (sentence(random.Random(seed), 30) for seed in range(3))
+    benchmark = spark.createDataFrame([(1, one), (2, two), (3, None)], "item_id long, text string")
+    docs = documents([one, two, three, None]).withColumn("leaked", F.lit("x")).withColumn("index", F.lit(1))
+    for key in (F.lit(7).cast("long"), F.lit(None).cast("long")):
+        found = decontamination.drop_leaks(docs.withColumn("doc_id", key), benchmark)
+        assert found.columns == docs.columns and {row.text for row in found.collect()} == {three, None}
+    assert decontamination.drop_leaks(docs, benchmark.limit(0)).count() == 4
 
 
 def test_block_index_finds_every_print_within_the_radius():
@@ -267,6 +282,17 @@ def test_language_of_held_out_texts(documents):
     assert {row.lang_pred for row in language_id.identify_languages(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_missing_languages_are_filled_in(documents):
+    """Rows without a letter go; one of two texts under an id may stay."""
+    english, german = documents(["the house is on a hill", "123 !", None], "en"), documents(["das haus ist auf dem berg"], "de")
+    docs = english.union(german).union(documents(["is the hill on", "auf dem haus", "456"], None)).withColumn("text_", F.lit(1))
+    found = language_id.label_documents(docs)
+    assert found.schema == docs.schema
+    assert sorted((row.doc_id, row.text, row.lang) for row in found.collect()) == [(0, "das haus ist auf dem berg", "de"), (0, "is the hill on", "en"), (0, "the house is on a hill", "en"), (1, "auf dem haus", "de")]
+    assert [row.lang for row in language_id.label_documents(documents(["a", "1"], None)).collect()] == [None]
+    assert language_id.label_documents(docs.limit(0)).count() == 0
+
+
 # -- language model
 
 def test_probabilities_sum_to_one_and_known_text_scores_higher(documents):

@@ -11,15 +11,15 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tradepanel.llm.texts import Words, join_runs, map_texts, mix, run_hashes, split_words, word_hashes
+from tradepanel.llm.texts import Words, join_runs, map_rows, map_texts, mix, run_hashes, split_words, word_hashes
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -143,6 +143,13 @@ class ItemIndex:
                         yield int(text), item, int(places[part[window]] - words.starts[text]), alike
 
 
+def item_groups(benchmark: DataFrame, item_column: str, item_text: str) -> Iterator[tuple[list, list[str | None]]]:
+    """Names and texts of the different items, ITEMS_AT_ONCE at a time."""
+    rows = benchmark.select(item_column, item_text).distinct().toLocalIterator()
+    while group := list(islice(rows, ITEMS_AT_ONCE)):
+        yield [row[0] for row in group], [row[1] for row in group]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text: str = "text") -> DataFrame:
     """Documents that hold a benchmark item, with its place and similarity.
 
@@ -173,18 +180,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
         return map_texts(docs, {"id": id_column, "text": text_column}, schema, make)
 
-    found, names, texts = None, [], []
-    for row in benchmark.select(item_column, item_text).distinct().toLocalIterator():
-        names.append(row[0])
-        texts.append(row[1])
-        if len(names) == ITEMS_AT_ONCE:
-            found, names, texts = leaks(names, texts) if found is None else found.unionByName(leaks(names, texts)), [], []
-    if names or found is None:
-        found = leaks(names, texts) if found is None else found.unionByName(leaks(names, texts))
+    parts = [leaks(names, texts) for names, texts in item_groups(benchmark, item_column, item_text)]
+    found = reduce(DataFrame.unionByName, parts or [leaks([], [])])
     return found.withColumnsRenamed({"id": id_column, "item": item_column})
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark item of at least LEAST_WORDS words; those without an id are kept."""
-    leaked = find_leaks(docs, benchmark, id_column).where(F.col("n_words") >= LEAST_WORDS).select(F.col(id_column).alias("leaked")).distinct()
-    return docs.join(leaked, F.col(f"`{id_column}`") == F.col("leaked"), "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS, text_column: str = "text", item_column: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The rows whose text holds no benchmark item of at least least_words words.
+
+    Shorter items can occur by chance; 1 drops documents for them too. Each row is
+    judged by its own text in one pass, so of rows that repeat an id only those with a
+    leak go, rows without an id are judged like others, and nothing is shuffled.
+    """
+
+    def without(docs: DataFrame, texts: list[str | None]) -> DataFrame:
+        def make():
+            index = ItemIndex(texts)
+
+            def work(part: pa.RecordBatch) -> pa.RecordBatch:
+                clean = np.ones(len(part), bool)
+                clean[[text for text, item, _, _ in index.search(part[text_column]) if index.lengths[item] >= least_words]] = False
+                return part.filter(pa.array(clean))
+
+            return work
+
+        return map_rows(docs, text_column, make)
+
+    return reduce(without, (texts for _, texts in item_groups(benchmark, item_column, item_text)), docs)

@@ -9,6 +9,7 @@ language under which a text is most probable is its language.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradepanel.llm.texts import map_texts, split_words
+from tradepanel.llm.texts import map_rows, map_texts, split_words
 
 UNDETERMINED = "und"
 #: A longer word is scored in runs of this length, so that its probability stays a normal number.
@@ -132,17 +133,9 @@ def count_pieces(docs: DataFrame, language: str, text_column: str, vocabulary: s
     return parts.groupBy("language", "piece").agg(F.sum("n").alias("n"))
 
 
-def identify_languages(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", vocabulary: str | None = None) -> DataFrame:
-    """Predicted language of every text, with its posterior probability.
-
-    training: which rows to learn from, by text and language_column; neither that
-    column nor any other but the text plays a part in a prediction. What the driver
-    gathers is one count for each vocabulary piece and language. A text that is null
-    or has no letter is UNDETERMINED with score 0, as is every text if there is
-    nothing to learn from. Of equally probable languages the first by name wins.
-    vocabulary: path of a sentencepiece model, else piece_bpe_32k.model in the
-    folder TOKENIZER_DIR.
-    """
+def train(docs: DataFrame, training: Column, text_column: str, language_column: str, vocabulary: str | None) -> Callable[[], Callable]:
+    """Learn from some rows; gives what makes, in a task, the function from texts to
+    their languages and scores."""
     counted = count_pieces(docs.where(training), language_column, text_column, vocabulary).toPandas()
     languages = sorted(counted["language"].unique())
     counts = counted.pivot(index="piece", columns="language", values="n").fillna(0)[languages] if languages else counted
@@ -159,24 +152,69 @@ def identify_languages(docs: DataFrame, training: Column, id_column: str = "doc_
             chances /= chances.sum(0)
             finder = PieceTable([every[piece] for piece in usable])
 
-        def work(part: pa.RecordBatch) -> dict:
-            words = split_words(part["text"])
+        def identify(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+            if not languages:
+                return pa.array([UNDETERMINED] * len(texts), pa.string()), np.zeros(len(texts))
+            words = split_words(texts)
             letters = np.fromiter((any(map(str.isalpha, word)) for word in words.vocabulary.to_pylist()), bool, len(words.vocabulary))
             has_letter = words.sums(letters[words.codes]) > 0
-            if not languages:
-                return {"id": part["id"], "lang_pred": [UNDETERMINED] * len(part), "score": np.zeros(len(part))}
             scores = word_scores(words.vocabulary.to_pylist(), finder, chances)
             totals = np.stack([words.sums(scores[words.codes, language]) for language in range(len(languages))], 1)
-            best = totals.argmax(1)
             posterior = 1 / np.exp(totals - totals.max(1, keepdims=True)).sum(1)
-            return {
-                "id": part["id"],
-                "lang_pred": pc.if_else(pa.array(has_letter), pa.array(languages, pa.string()).take(pa.array(best)), UNDETERMINED),
-                "score": np.where(has_letter, posterior, 0.0),
-            }
+            best = pa.array(languages, pa.string()).take(pa.array(totals.argmax(1)))
+            return pc.if_else(pa.array(has_letter), best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
+
+        return identify
+
+    return make
+
+
+def identify_languages(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", vocabulary: str | None = None) -> DataFrame:
+    """Predicted language of every text, with its posterior probability.
+
+    training: which rows to learn from, by text and language_column; neither that
+    column nor any other but the text plays a part in a prediction. What the driver
+    gathers is one count for each vocabulary piece and language. A text that is null
+    or has no letter is UNDETERMINED with score 0, as is every text if there is
+    nothing to learn from. Of equally probable languages the first by name wins.
+    vocabulary: path of a sentencepiece model, else piece_bpe_32k.model in the
+    folder TOKENIZER_DIR.
+    """
+    learned = train(docs, training, text_column, language_column, vocabulary)
+
+    def make():
+        identify = learned()
+
+        def work(part: pa.RecordBatch) -> dict:
+            found, scores = identify(part["text"])
+            return {"id": part["id"], "lang_pred": found, "score": scores}
 
         return work
 
     kind = docs.schema[id_column].dataType.simpleString()
     found = map_texts(docs, {"id": id_column, "text": text_column}, f"id {kind}, lang_pred string, score double", make)
     return found.withColumnRenamed("id", id_column)
+
+
+def label_documents(docs: DataFrame, text_column: str = "text", language_column: str = "lang", vocabulary: str | None = None) -> DataFrame:
+    """The rows whose text has a letter; those without a language get the predicted one.
+
+    All rows that have a language are learned from and keep it; if none has, it stays
+    null. Each row is judged by its own text in one pass, so ids may repeat and nothing
+    is shuffled.
+    """
+    learned = train(docs, F.col(f"`{language_column}`").isNotNull(), text_column, language_column, vocabulary)
+
+    def make():
+        identify = learned()
+
+        def work(part: pa.RecordBatch) -> pa.RecordBatch:
+            found, _ = identify(part[text_column])
+            place = part.schema.get_field_index(language_column)
+            known = pc.if_else(pc.equal(found, UNDETERMINED), pa.scalar(None, pa.string()), found)
+            labelled = part.set_column(place, part.schema.field(place), pc.coalesce(part[language_column], known))
+            return labelled.filter(pc.match_substring_regex(part[text_column], r"\p{L}"))
+
+        return work
+
+    return map_rows(docs, text_column, make)

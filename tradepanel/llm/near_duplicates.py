@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradepanel.llm.graphs import components
-from tradepanel.llm.texts import map_texts, mix, shingles, split_words, word_hashes
+from tradepanel.llm.texts import free_name, map_texts, mix, shingles, split_words, word_hashes
 from tradepanel.session import checkpoint_root
 
 HASHES, PREFIX, ORDERS = 64, 3, 20
@@ -324,10 +324,11 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80, id_co
     Of rows that repeat id and text one stays, any of them if other columns differ.
     """
     judged = judge_rows(docs, words, share, id_column, text_column).where("id is not null")
-    extra = judged.groupBy(F.col("id").alias("extra_id"), F.col("text_hash").alias("extra_hash")).agg(F.max("kept").alias("repeated"), F.min("kept").alias("single"))
-    extra = extra.where("not single").drop("single").checkpoint()
-    same = (F.col(f"`{id_column}`").cast("long") == F.col("extra_id")) & (F.xxhash64(F.col(f"`{text_column}`")) == F.col("extra_hash"))
-    others, repeated = docs.join(extra, same, "left_anti"), extra.where("repeated")
+    own_id, own_hash = free_name(docs, "extra_id"), free_name(docs, "extra_hash")
+    extra = judged.groupBy(F.col("id").alias(own_id), F.col("text_hash").alias(own_hash)).agg(F.max("kept").alias("one_stays"), F.min("kept").alias("all_stay"))
+    extra = extra.where("not all_stay").drop("all_stay").checkpoint()
+    same = (F.col(f"`{id_column}`").cast("long") == F.col(own_id)) & (F.xxhash64(F.col(f"`{text_column}`")) == F.col(own_hash))
+    others, repeated = docs.join(extra.drop("one_stays"), same, "left_anti"), extra.where("one_stays").drop("one_stays")
     if repeated.isEmpty():
         return others
     return others.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([id_column, text_column]))

@@ -49,6 +49,30 @@ def map_texts(docs: DataFrame, columns: dict[str, str], schema: str, make: Calla
     return docs.select(*(F.col(f"`{column}`").alias(name) for name, column in columns.items())).mapInArrow(run, schema)
 
 
+def map_rows(docs: DataFrame, text_column: str, make: Callable[[], Callable]) -> DataFrame:
+    """Apply a function to bounded slices of whole rows, without a shuffle.
+
+    make: called once in each task; gives the function from a record batch to the rows
+    that stay, with the same columns. Each row is judged by itself, so ids may repeat.
+    """
+
+    def run(batches):
+        work = make()
+        for part in slices(batches, text_column):
+            if len(kept := work(part)):
+                yield kept
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, or one like it that no column has."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 @dataclass
 class Words:
     """Words of a list of texts, in order."""
