@@ -7,7 +7,6 @@ table that it was given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradepanel.llm import decontamination, language_id, near_duplicates, packing, personal_data
 from tradepanel.session import fresh_folder
@@ -15,14 +14,12 @@ from tradepanel.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, which are in no language.
+    """Drop documents without a letter, which are in no language; fill in missing languages.
 
     All others stay: a text in a language that no labelled document has gets the
     nearest of the labelled languages.
     """
-    found = language_id.identify_languages(docs, F.col("lang").isNotNull())
-    rejected = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select(F.col("doc_id").alias("rejected"))
-    return docs.join(rejected, F.col("doc_id") == F.col("rejected"), "left_anti")
+    return language_id.label_documents(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
