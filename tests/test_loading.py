@@ -108,6 +108,25 @@ def test_balance_files_are_read_by_their_own_headers(spark, tmp_path):
         ("a.csv", "delta", "areacode")]
 
 
+def test_files_with_other_headers_are_written_in_one_pass(spark, tmp_path):
+    """Invented lines: three files of different years take no more jobs than one file."""
+    text = ("1", 'Côte, "north"', "15", "wheat", "61", None, "t")
+    rows = [("c.csv", 2, *text, None, "5", None), ("c.csv", 1, *text, None, None, " 6 "), ("a.csv", 1, *text, "1", None, None),
+            ("b.csv", 7, *text, None, "2,5", None), ("b.csv", 7, *text, None, "2,5", None)]
+
+    def jobs(name, files):
+        spark.sparkContext.setJobGroup(name, name)
+        csv_files.write_balance_csv(lines(spark, files, [1990, 1991, 1992]), str(tmp_path / name))
+        spark.sparkContext.setJobGroup("", "")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs("all", rows) <= jobs("one", rows[2:3])
+    head, start = "areacode,areaname,comcode,comname,elecode,elename,eleunit", '1,"Côte, ""north""",15,wheat,61,,t'
+    assert {path.parent.name: path.read_text() for path in (tmp_path / "all").glob("*/part-*")} == {
+        "file_name=a.csv": f"{head},Y1990\n{start},1\n", "file_name=b.csv": f'{head},Y1991\n{start},"2,5"\n',
+        "file_name=c.csv": f"{head},Y1991,Y1992\n{start},, 6 \n{start},5,\n"}
+
+
 def test_lines_with_a_wrong_number_of_fields_are_kept_with_their_text(spark, tmp_path):
     """Invented files: a comma in an unquoted name, missing fields, a rejected line twice, quotes."""
     head = "areacode,areaname,comcode,comname,elecode,elename,eleunit"

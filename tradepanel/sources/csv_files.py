@@ -9,6 +9,7 @@ the groups are stacked by column name.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -30,37 +31,46 @@ REJECTED = "rejected_line"
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def header_signatures(lines: DataFrame) -> DataFrame:
-    """file_name and the list of year columns that hold a value on some of its lines."""
-    years = [c for c, _ in year_columns(lines.columns)]
-    present = [F.max(F.col(c).isNotNull().cast("int")).alias(c) for c in years]
-    flags = lines.groupBy(FILE_COLUMN).agg(*present)
-    return flags.select(
-        FILE_COLUMN,
-        F.array_compact(F.array(*[F.when(F.col(c) == 1, F.lit(c)) for c in years])).alias("years"),
-    )
+def file_heads(lines: DataFrame) -> DataFrame:
+    """Per file_name its header, which year columns (by name) are in it, and its first line_no.
+
+    A header is the seven code and label columns, then every year column that is not NULL
+    on some line of the file.
+    """
+    years = sorted(name for name, _ in year_columns(lines.columns))
+    heads = lines.groupBy(FILE_COLUMN).agg(
+        F.min("line_no").alias("first_line"), *(F.bool_or(F.col(year).isNotNull()).alias(year) for year in years))
+    return heads.select(
+        FILE_COLUMN, "first_line", F.array(*years).cast("array<boolean>").alias("kept"),
+        F.concat_ws(",", *map(F.lit, HEAD_COLUMNS), *(F.when(F.col(year), F.lit(year)) for year in years)).alias("header"))
+
+
+def quoted_line(cells: Column) -> Column:
+    """A CSV line of an array of texts: NULL as empty text, quotes only where a cell needs them."""
+    quoted = lambda cell: F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.array_join(F.transform(cells, lambda cell: F.when(cell.rlike('[",\r\n]'), quoted(cell)).otherwise(cell)), ",", "")
 
 
-def write_balance_csv(lines: DataFrame, folder: str) -> str:
-    """Write each source file's distinct lines, in line order, as one CSV file.
+def write_balance_csv(lines: DataFrame, folder: str, as_line: Callable[[Column], Column] = quoted_line) -> str:
+    """Write each source file's distinct lines, in line order, as one file below its header.
 
-    The header is the seven code and label columns, then every year column that
-    is not NULL on some line of that file. NULL is written as empty text. Files
-    with the same header are written in one job, partitioned by file name, so
-    each source file lands in its own ``file_name=...`` folder.
+    ``as_line`` joins the cells of a line. All files are written in one pass, whatever their
+    headers: lines become text first, and the first line of a file brings its header along.
+    Each source file lands in its own ``file_name=...`` folder.
     """
-    distinct_lines = lines.dropDuplicates([FILE_COLUMN, "line_no"])
-    signatures = header_signatures(distinct_lines)
-    for (years,) in signatures.select("years").distinct().collect():
-        same_header = signatures.where(F.array_join("years", ",") == ",".join(years))
-        (distinct_lines.join(same_header, FILE_COLUMN, "left_semi")
-         .repartition(FILE_COLUMN)
-         .sortWithinPartitions(FILE_COLUMN, "line_no")
-         .select(FILE_COLUMN, *HEAD_COLUMNS, *years)
-         .write.mode("append")
-         .partitionBy(FILE_COLUMN)
-         .options(header=True, nullValue="", emptyValue="", **CSV_OPTIONS)
-         .csv(folder))
+    years = sorted(name for name, _ in year_columns(lines.columns))
+    cells = F.concat(F.array(*HEAD_COLUMNS), F.filter(F.array(*years).cast("array<string>"), lambda _, at: F.get("kept", at)))
+    text = as_line(cells)
+    headed = F.when(F.col("line_no") == F.col("first_line"), F.concat("header", F.lit("\n"), "text")).otherwise(F.col("text"))
+    # One small row per file: broadcast, so that the lines are shuffled only once, by file.
+    (lines.join(F.broadcast(file_heads(lines)), FILE_COLUMN)
+     .withColumn("text", text)
+     .select(FILE_COLUMN, "line_no", headed.alias("value"))
+     .repartition(FILE_COLUMN)
+     .dropDuplicates([FILE_COLUMN, "line_no"])
+     .sortWithinPartitions(FILE_COLUMN, "line_no")
+     .select(FILE_COLUMN, "value")
+     .write.partitionBy(FILE_COLUMN).text(folder))
     return folder
 
 
