@@ -26,6 +26,9 @@ QUARANTINE_KEY = list(balance.LINE_KEYS)
 
 PARTS = 64
 
+# Into how many tasks at most a merge deals the commodities of one part.
+DEALS = 16
+
 
 def part(comcode: str = "comcode") -> Column:
     return F.pmod(F.col(comcode), F.lit(PARTS)).cast("int")
@@ -54,12 +57,19 @@ def read_parts(spark: SparkSession, path: str, parts: Sequence[int]) -> DataFram
 
 
 def new_observations(observations: DataFrame, path: str, parts: Sequence[int]) -> DataFrame:
-    """Distinct observations of a batch that are not stored yet."""
-    fresh = observations.distinct()
-    if not path_exists(observations.sparkSession, path):
-        return fresh
-    stored = read_parts(observations.sparkSession, path, parts).select(*OBSERVATION_KEY)
-    return fresh.join(stored, OBSERVATION_KEY, "left_anti")
+    """Distinct observations of a batch that are not stored yet.
+
+    Those of the batch and those stored meet in one shuffle, which finds repeats of both
+    kinds. It deals whole commodities, so the values of a series stay side by side and
+    compress well, and the rows of a part come out in few places, ready to be written.
+    """
+    rows = observations.select(*OBSERVATION_KEY, F.lit(False).alias("stored"))
+    if path_exists(observations.sparkSession, path):
+        stored = read_parts(observations.sparkSession, path, parts)
+        rows = rows.unionByName(stored.select(*OBSERVATION_KEY, F.lit(True).alias("stored")))
+    dealt = rows.withColumn("deal", F.pmod("comcode", F.lit(DEALS * PARTS))).repartition("deal")
+    found = dealt.groupBy("deal", *OBSERVATION_KEY).agg(F.bool_or("stored").alias("stored"))
+    return found.where(~F.col("stored")).select(*OBSERVATION_KEY)
 
 
 def merge_lines(lines: DataFrame, observations_path: str, quarantine_path: str,
@@ -70,11 +80,9 @@ def merge_lines(lines: DataFrame, observations_path: str, quarantine_path: str,
     observation table that hold the batch's commodities.
     """
     merge_into(quarantine_path, balance.malformed_lines(lines), QUARANTINE_KEY)
-    observations = balance.load_observations(lines)
     codes = balance.well_formed(lines).select(balance.parse_code("comcode").alias("comcode"))
     parts = sorted(row[0] for row in codes.select(part()).distinct().collect())
-    fresh = new_observations(observations, observations_path, parts)
+    fresh = new_observations(balance.load_cells(lines), observations_path, parts)
     (fresh.withColumns({"batch": F.lit(batch).cast("long"), "part": part()})
-     .hint("rebalance", "part")
      .write.mode("append").partitionBy("part").parquet(observations_path))
     return parts
