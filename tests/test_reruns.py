@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, rows_of
 from tradepanel.config import StudyConfig
 from tradepanel.plans import quantity, run
+from tradepanel.plans import study as study_plan
 from tradepanel.plans.study import SurgeStudy
 from tradepanel.sources import balance, store
 from tradepanel.sources.tables import StudyTables, read_table
@@ -103,6 +104,29 @@ def test_a_batch_reads_only_the_parts_of_its_commodities(spark, tiny, tmp_path):
     assert "PartitionFilters: [isnotnull(part" in plan or "PartitionFilters: [(part" in plan, plan
 
 
+def test_a_merge_shuffles_each_observation_once(spark, tiny, tmp_path):
+    lines, out = read_table(spark, tiny, "balance_rows"), str(tmp_path / "observations")
+    parts = store.merge_lines(lines, out, str(tmp_path / "quarantine"))
+    rows = store.new_observations(balance.load_cells(lines), out, parts)
+    assert rows.isEmpty()
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_a_batch_is_not_held_in_memory(spark, tiny, tmp_path, monkeypatch):
+    held = []
+    monkeypatch.setattr(store, "merge_lines", lambda lines, *_: held.append(lines.storageLevel.useMemory))
+    streaming.StreamingStudy(spark, str(tmp_path), tiny, outputs=()).process_batch(read_table(spark, tiny, "balance_rows"), 0)
+    assert held == [False]
+
+
+def test_a_larger_panel_has_more_partitions(spark, tiny, monkeypatch):
+    monkeypatch.setattr(study_plan, "ROWS_OF_A_TASK", 10)
+    study = SurgeStudy(spark, tiny)
+    wanted = -(-study.cleaned.count() // 10)
+    assert wanted > 8 and study.panel_partitions >= wanted
+    assert f", {study.panel_partitions}), REPARTITION_BY_NUM" in study.panel._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_year_axis_costs_no_further_pass(spark, tiny):
     study = SurgeStudy(spark, tiny)
     study.cleaned
