@@ -155,6 +155,20 @@ def test_headers_are_read_without_the_data(spark, tmp_path):
         spark.read.text(str(tmp_path)).agg(F.max("value")).collect()
 
 
+def test_more_files_take_no_more_jobs_to_read_their_headers(spark, tmp_path):
+    def jobs(count):
+        folder = tmp_path / str(count)
+        folder.mkdir()
+        for number in range(count):
+            (folder / f"{number}.csv").write_text(f"areacode,{number}\r\n1,2\r\n")
+        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        headers = csv_files.file_headers(spark, str(folder))
+        assert [header for _, header in headers] == [f"areacode,{number}" for number in range(count)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before
+
+    assert jobs(5) == jobs(1)
+
+
 def test_csv_tables_take_published_names_and_declared_types(spark, tmp_path):
     """Invented rows under the column names of the published files."""
     (tmp_path / "area_periods.csv").write_text(

@@ -9,7 +9,7 @@ the groups are stacked by column name.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -45,22 +45,23 @@ def file_heads(lines: DataFrame) -> DataFrame:
         F.concat_ws(",", *map(F.lit, HEAD_COLUMNS), *(F.when(F.col(year), F.lit(year)) for year in years)).alias("header"))
 
 
-def quoted_line(cells: Column) -> Column:
-    """A CSV line of an array of texts: NULL as empty text, quotes only where a cell needs them."""
+def quoted_line(cells: Sequence[Column]) -> Column:
+    """A CSV line of cells, with quotes only where a cell needs them; NULL cells are left out."""
     quoted = lambda cell: F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.array_join(F.transform(cells, lambda cell: F.when(cell.rlike('[",\r\n]'), quoted(cell)).otherwise(cell)), ",", "")
+    return F.concat_ws(",", *(F.when(cell.rlike('[",\r\n]'), quoted(cell)).otherwise(cell) for cell in cells))
 
 
-def write_balance_csv(lines: DataFrame, folder: str, as_line: Callable[[Column], Column] = quoted_line) -> str:
+def write_balance_csv(lines: DataFrame, folder: str, as_line: Callable[[Sequence[Column]], Column] = quoted_line) -> str:
     """Write each source file's distinct lines, in line order, as one file below its header.
 
-    ``as_line`` joins the cells of a line. All files are written in one pass, whatever their
+    ``as_line`` joins the cells of a line; those of years that its file lacks are NULL, all
+    others are text. All files are written in one pass, whatever their
     headers: lines become text first, and the first line of a file brings its header along.
     Each source file lands in its own ``file_name=...`` folder.
     """
     years = sorted(name for name, _ in year_columns(lines.columns))
-    cells = F.concat(F.array(*HEAD_COLUMNS), F.filter(F.array(*years).cast("array<string>"), lambda _, at: F.get("kept", at)))
-    text = as_line(cells)
+    filled = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
+    text = as_line([*map(filled, HEAD_COLUMNS), *(F.when(F.get("kept", F.lit(at)), filled(year)) for at, year in enumerate(years))])
     headed = F.when(F.col("line_no") == F.col("first_line"), F.concat("header", F.lit("\n"), "text")).otherwise(F.col("text"))
     # One small row per file: broadcast, so that the lines are shuffled only once, by file.
     (lines.join(F.broadcast(file_heads(lines)), FILE_COLUMN)
@@ -80,18 +81,31 @@ def source_name(path: Column) -> Column:
                       F.regexp_extract(path, "([^/]+)$", 1))
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """First line of a text file in any store that Spark can read, compressed or not."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(conf).open(file)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+        text = codec.createInputStream(stream) if codec else stream
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+        return line and line.removeprefix("\ufeff")
+    finally:
+        stream.close()
+
+
 def file_headers(spark: SparkSession, folder: str, at_once: int = 16) -> list[tuple[str, str]]:
     """Path and first line of every file under ``folder``, by path.
 
-    Each file is a small job whose task ends with the first line, so headers cost no read
-    of the data; ``at_once`` of them run together. The driver holds the list, as it does for
-    any folder that Spark reads.
+    Only the start of each file is read, without a Spark job for it; ``at_once`` are read
+    together. The driver holds the list, as it does for any folder that Spark reads.
     """
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path")
     paths = sorted(row.path for row in listed.collect())
     with ThreadPoolExecutor(at_once) as pool:
-        lines = pool.map(lambda path: spark.read.text(path).first(), paths)
-        return [(path, line.value) for path, line in zip(paths, lines) if line]
+        lines = pool.map(lambda path: first_line(spark, path), paths)
+        return [(path, line) for path, line in zip(paths, lines) if line is not None]
 
 
 @dataclass(frozen=True)
