@@ -169,6 +169,16 @@ def test_more_files_take_no_more_jobs_to_read_their_headers(spark, tmp_path):
     assert jobs(5) == jobs(1)
 
 
+def test_csv_tables_parse_balance_files_once(spark, tmp_path):
+    (tmp_path / "balance_rows").mkdir()
+    (tmp_path / "balance_rows" / "a.csv").write_text(
+        "areacode,areaname,comcode,comname,elecode,elename,eleunit,Y1990\n1,alpha,15,wheat,61,Imports,t,10\n2,beta,15\n")
+    tables = CsvTables(spark, str(tmp_path))
+    for table in (tables.balance_rows, tables.rejected_lines):
+        assert table.count() == 1
+        assert table.inputFiles() and not any(path.endswith(".csv") for path in table.inputFiles())
+
+
 def test_csv_tables_take_published_names_and_declared_types(spark, tmp_path):
     """Invented rows under the column names of the published files."""
     (tmp_path / "area_periods.csv").write_text(

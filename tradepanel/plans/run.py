@@ -45,14 +45,18 @@ def plain_number(col: Column) -> Column:
 
     Without exponent or trailing zeros where 12 decimals are enough, else the JVM's text.
     """
+    text = col.cast("string")
     fixed = F.regexp_replace(
         F.regexp_replace(col.try_cast("decimal(38,12)").cast("string"), r"(\.[0-9]*?)0+$", "$1"),
         r"\.$", "")
-    fixed = F.when(fixed.try_cast("double") == col, fixed).otherwise(col.cast("string"))
+    fixed = F.when(fixed.try_cast("double") == col, fixed).otherwise(text)
     return (
         F.when(F.isnan(col), F.lit("NaN"))
         .when(col == float("inf"), F.lit("Inf"))
         .when(col == float("-inf"), F.lit("-Inf"))
+        .when(col == 0, F.lit("0"))
+        # Most numbers have no exponent: they are plain already, but for the ".0" of a whole one.
+        .when(~text.contains("E"), F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text))
         .otherwise(fixed)
     )
 

@@ -110,10 +110,29 @@ def file_headers(spark: SparkSession, folder: str, at_once: int = 16) -> list[tu
 
 @dataclass(frozen=True)
 class BalanceFiles:
-    """A folder of balance CSV files, read lazily."""
+    """A folder of balance CSV files, read lazily.
 
-    lines: DataFrame  # text columns: the head columns, file_name and every year column seen
-    rejected: DataFrame  # lines with a wrong number of fields: file_name, line, fields, expected
+    ``rows`` holds text columns: the head columns, file_name and every year column seen; and
+    for a line with a wrong number of fields its text, its fields and those of its header.
+    """
+
+    rows: DataFrame
+
+    @property
+    def lines(self) -> DataFrame:
+        """Lines with the right number of fields."""
+        return self.rows.where(F.col(REJECTED).isNull()).drop(REJECTED, "fields", "expected")
+
+    @property
+    def rejected(self) -> DataFrame:
+        """Lines with a wrong number of fields: file_name, line, fields, expected."""
+        return self.rows.where(F.col(REJECTED).isNotNull()).select(
+            FILE_COLUMN, F.col(REJECTED).alias("line"), "fields", "expected")
+
+    def stored(self, folder: str) -> BalanceFiles:
+        """The same files as a table written to ``folder``, for jobs that read them many times."""
+        self.rows.write.parquet(folder)
+        return BalanceFiles(self.rows.sparkSession.read.parquet(folder))
 
 
 def count_fields(line: Column) -> Column:
@@ -134,7 +153,7 @@ def read_balance_files(spark: SparkSession, folder: str) -> BalanceFiles:
             by_header.setdefault(header, []).append(path)
     if not by_header:
         raise ValueError(f"no balance CSV files under {folder}")
-    good, bad = [], []
+    read = []
     for header, paths in sorted(by_header.items()):
         names = header.split(",")
         rows = (
@@ -146,11 +165,10 @@ def read_balance_files(spark: SparkSession, folder: str) -> BalanceFiles:
         )
         # Spark reads the text of a rejected line only beside another column: an empty piece of the first field.
         line = F.concat(REJECTED, F.substring(F.coalesce(names[0], F.lit("")), 1, 0))
-        good.append(rows.where(line.isNull()).drop(REJECTED))
-        bad.append(rows.where(line.isNotNull()).select(
-            FILE_COLUMN, line.alias("line"), count_fields(line).alias("fields"), F.lit(len(names)).alias("expected")))
-    return BalanceFiles(reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), good),
-                        reduce(DataFrame.unionByName, bad))
+        read.append(rows.withColumns({
+            REJECTED: line, "fields": F.when(line.isNotNull(), count_fields(line)),
+            "expected": F.when(line.isNotNull(), F.lit(len(names)))}))
+    return BalanceFiles(reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), read))
 
 
 def read_balance_csv(spark: SparkSession, folder: str) -> DataFrame:
