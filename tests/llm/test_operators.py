@@ -436,7 +436,9 @@ def test_main_components_that_only_other_texts_join(spark):
     chain = [" ".join(line[8 * step : 8 * step + 80]) for step in range(10)]
     rows = [(number, text, 0, number // 5) for number, text in enumerate(chain)]
     members = spark.createDataFrame(rows, "id long, text string, family long, block long")
-    linked = near_duplicates.link_blocks(members, 1, 80).withColumn("blocks", F.lit(2).cast("long"))
+    frequent = near_duplicates.frequent_values(members.where("block = 0"), 1)
+    frequent = members.select("family", "block").distinct().join(frequent, "family", "left")
+    linked = near_duplicates.link_blocks(members, frequent, 1, 80)
     assert linked.select("head").distinct().count() == 2
     joined = near_duplicates.join_blocks(linked, members.select("id", "text"), 1, 80)
     assert joined.count() == 2 and joined.select("component").distinct().count() == 1
