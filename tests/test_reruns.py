@@ -112,6 +112,33 @@ def test_a_merge_shuffles_each_observation_once(spark, tiny, tmp_path):
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
 
 
+def test_a_merge_shuffles_lines_not_their_cells(spark, tiny, tmp_path, monkeypatch):
+    lines, out, merged = read_table(spark, tiny, "balance_rows"), str(tmp_path / "observations"), []
+    whole = store.new_observations
+
+    def watched(batch, path, parts, bits, partitions):
+        merged.append((whole(batch, path, parts, bits, partitions), partitions))
+        return merged[-1][0]
+
+    monkeypatch.setattr(store, "new_observations", watched)
+    monkeypatch.setattr(store, "LINES_OF_A_TASK", 10)
+    store.merge_lines(lines, out, str(tmp_path / "quarantine"))
+    rows, partitions = merged[0]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate explode") < plan.index("Exchange ")  # the shuffle comes first, further down
+    assert partitions == -(-balance.well_formed(lines).count() // 10)
+    want = balance.load_observations(lines)
+    assert_same_rows(rows_of(spark.read.parquet(out), want.columns), rows_of(want, want.columns))
+
+
+def test_a_merge_leaves_other_stored_series_alone(spark, tiny):
+    stored = balance.load_observations(read_table(spark, tiny, "balance_rows"))
+    series = stored.select(*streaming.SERIES).distinct().orderBy(*streaming.SERIES).limit(3)
+    found = store.of_series(stored, store.series_bits(series))
+    want = stored.join(series, streaming.SERIES, "left_semi")
+    assert_same_rows(rows_of(found, stored.columns), rows_of(want, stored.columns))
+
+
 def test_a_batch_is_not_held_in_memory(spark, tiny, tmp_path, monkeypatch):
     held = []
     monkeypatch.setattr(store, "merge_lines", lambda lines, *_: held.append(lines.storageLevel.useMemory))

@@ -13,11 +13,14 @@ the batch that brought it, so jobs can tell what a batch changed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradepanel.config import SERIES_KEYS
+from tradepanel.functions.parsing import year_columns
 from tradepanel.session import path_exists
 from tradepanel.sources import balance
 
@@ -29,6 +32,12 @@ PARTS = 64
 # Into how many tasks at most a merge deals the commodities of one part.
 DEALS = 16
 
+# Lines of a batch that one task of a merge takes, on average: their observations fit its memory.
+LINES_OF_A_TASK = 50_000
+
+# Rows of 64 bits each that tell the series of a batch from others.
+WORDS = 1 << 18
+
 
 def part(comcode: str = "comcode") -> Column:
     return F.pmod(F.col(comcode), F.lit(PARTS)).cast("int")
@@ -56,18 +65,51 @@ def read_parts(spark: SparkSession, path: str, parts: Sequence[int]) -> DataFram
     return spark.read.parquet(path).where(F.col("part").isin(list(parts)))
 
 
-def new_observations(observations: DataFrame, path: str, parts: Sequence[int]) -> DataFrame:
+def place_of_series() -> Column:
+    return F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(64 * WORDS))
+
+
+def bit_of_word(place: Column) -> Column:
+    return F.pmod(place, F.lit(64)).cast("int")
+
+
+def series_bits(series: DataFrame) -> DataFrame:
+    """A bit for each hash of a series, 64 to a row: at most ``WORDS`` rows for any batch."""
+    place = place_of_series()
+    bits = series.select(F.shiftright(place, 6).alias("word"), bit_of_word(place).alias("bit"))
+    return bits.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+
+
+def of_series(observations: DataFrame, bits: DataFrame) -> DataFrame:
+    """Observations of the series in ``bits``, and of the few others that share a bit with one."""
+    place = place_of_series()
+    found = observations.withColumn("word", F.shiftright(place, 6)).join(F.broadcast(bits), "word")
+    return found.where(F.getbit("bits", bit_of_word(place)) == 1).drop("word", "bits")
+
+
+def new_observations(batch: DataFrame, path: str, parts: Sequence[int], bits: DataFrame | None = None,
+                     partitions: int | None = None) -> DataFrame:
     """Distinct observations of a batch that are not stored yet.
 
+    ``batch`` has a row for each observation, or one for each line with its numbers in columns
+    named by year. Lines are split into observations after the shuffle, which then moves about
+    half as much. Of the stored observations only those of the series in ``bits`` take part.
+
     Those of the batch and those stored meet in one shuffle, which finds repeats of both
     kinds. It deals whole commodities, so the values of a series stay side by side and
     compress well, and the rows of a part come out in few places, ready to be written.
     """
-    rows = observations.select(*OBSERVATION_KEY, F.lit(False).alias("stored"))
-    if path_exists(observations.sparkSession, path):
-        stored = read_parts(observations.sparkSession, path, parts)
-        rows = rows.unionByName(stored.select(*OBSERVATION_KEY, F.lit(True).alias("stored")))
-    dealt = rows.withColumn("deal", F.pmod("comcode", F.lit(DEALS * PARTS))).repartition("deal")
+    rows, years = batch.withColumn("stored", F.lit(False)), year_columns(batch.columns)
+    if path_exists(batch.sparkSession, path):
+        stored = read_parts(batch.sparkSession, path, parts).select(*OBSERVATION_KEY, F.lit(True).alias("stored"))
+        rows = rows.unionByName(stored if bits is None else of_series(stored, bits), allowMissingColumns=True)
+    deal = F.pmod("comcode", F.lit(DEALS * PARTS))
+    dealt = rows.withColumn("deal", deal).repartition(*[partitions] if partitions else [], "deal")
+    if years:
+        single = [F.struct("year", "value")] if "year" in rows.columns else []
+        cells = F.array(*single, *[F.struct(F.lit(year).alias("year"), F.col(name).alias("value")) for name, year in years])
+        dealt = dealt.select("deal", *SERIES_KEYS, "stored", F.explode(cells).alias("cell")).select(
+            "deal", *SERIES_KEYS, "stored", "cell.*").where(F.col("value").isNotNull())
     found = dealt.groupBy("deal", *OBSERVATION_KEY).agg(F.bool_or("stored").alias("stored"))
     return found.where(~F.col("stored")).select(*OBSERVATION_KEY)
 
@@ -80,9 +122,12 @@ def merge_lines(lines: DataFrame, observations_path: str, quarantine_path: str,
     observation table that hold the batch's commodities.
     """
     merge_into(quarantine_path, balance.malformed_lines(lines), QUARANTINE_KEY)
-    codes = balance.well_formed(lines).select(balance.parse_code("comcode").alias("comcode"))
-    parts = sorted(row[0] for row in codes.select(part()).distinct().collect())
-    fresh = new_observations(balance.load_cells(lines), observations_path, parts)
+    codes = balance.well_formed(lines).select(*[balance.parse_code(c).alias(c) for c in SERIES_KEYS])
+    sizes = codes.groupBy(part().alias("part")).count().collect()
+    parts = sorted(row["part"] for row in sizes)
+    partitions = max(lines.sparkSession.sparkContext.defaultParallelism,
+                     math.ceil(sum(row["count"] for row in sizes) / LINES_OF_A_TASK))
+    fresh = new_observations(balance.load_numbers(lines), observations_path, parts, series_bits(codes), partitions)
     (fresh.withColumns({"batch": F.lit(batch).cast("long"), "part": part()})
      .write.mode("append").partitionBy("part").parquet(observations_path))
     return parts
