@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, rows_of
 from tradepanel.config import StudyConfig
+from tradepanel.operators import cleaning
 from tradepanel.plans import quantity, run
 from tradepanel.plans import study as study_plan
 from tradepanel.plans.study import SurgeStudy
@@ -139,6 +140,32 @@ def test_a_merge_leaves_other_stored_series_alone(spark, tiny):
     assert_same_rows(rows_of(found, stored.columns), rows_of(want, stored.columns))
 
 
+def test_a_merge_leaves_other_years_of_its_series_alone(spark, tiny):
+    """Lines with cells from 2005 on meet no stored observation from before."""
+    lines = read_table(spark, tiny, "balance_rows")
+    stored = balance.load_observations(lines)
+    late = lines.where(F.col("file_name").contains("2005_2017"))
+    codes = [balance.parse_code(code).alias(code) for code in streaming.SERIES]
+    years = [name for name, _ in balance.named_years(lines)]
+    found = store.of_series(stored, store.series_bits(balance.well_formed(late).select(*codes, *years)))
+    assert found.agg(F.min("year")).first()[0] == 2005 and stored.agg(F.min("year")).first()[0] < 2005
+    assert balance.load_observations(late).exceptAll(found).isEmpty()
+
+
+def test_further_years_are_those_of_clean_observations(spark, tiny, monkeypatch):
+    """Only years off the axis count, and the pair list meets no row for every area."""
+    study = streaming.StreamingStudy(spark, tiny, tiny)
+    observations = balance.load_observations(read_table(spark, tiny, "balance_rows")).localCheckpoint()
+    every = cleaning.year_axis(study.clean(observations))
+    assert cleaning.year_axis(study.further_years(observations, [])) == every
+    assert cleaning.year_axis(study.further_years(observations, every[2:])) == every[:2]
+    joined = []
+    monkeypatch.setattr(cleaning, "keep_commodity_elements", lambda rows, pairs: joined.append(rows) or rows)
+    study.further_years(observations, every[2:])
+    assert joined[0].count() == joined[0].select("comcode", "elecode", "year").distinct().count()
+    assert {row[0] for row in joined[0].select("year").distinct().collect()}.isdisjoint(every[2:])
+
+
 def test_a_batch_is_not_held_in_memory(spark, tiny, tmp_path, monkeypatch):
     held = []
     monkeypatch.setattr(store, "merge_lines", lambda lines, *_: held.append(lines.storageLevel.useMemory))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,18 +74,31 @@ def bit_of_word(place: Column) -> Column:
     return F.pmod(place, F.lit(64)).cast("int")
 
 
+def year_bits(columns: Sequence[str]) -> Column:
+    """A bit for each year in which a line has a cell; every bit if no column is named by a year."""
+    cells = [F.when(F.col(name).isNotNull(), F.shiftleft(F.lit(1).cast("long"), year % 64)).otherwise(F.lit(0).cast("long"))
+             for name, year in year_columns(columns)]
+    return reduce(Column.bitwiseOR, cells) if cells else F.lit(-1).cast("long")
+
+
 def series_bits(series: DataFrame) -> DataFrame:
-    """A bit for each hash of a series, 64 to a row: at most ``WORDS`` rows for any batch."""
+    """A bit for each hash of a series, 64 to a row: at most ``WORDS`` rows for any batch.
+
+    ``series`` may be lines with their cells in columns named by year. A row then also tells
+    the years in which its series have cells.
+    """
     place = place_of_series()
-    bits = series.select(F.shiftright(place, 6).alias("word"), bit_of_word(place).alias("bit"))
-    return bits.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    bits = series.select(F.shiftright(place, 6).alias("word"), bit_of_word(place).alias("bit"),
+                         year_bits(series.columns).alias("years"))
+    return bits.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"), F.bit_or("years").alias("years"))
 
 
 def of_series(observations: DataFrame, bits: DataFrame) -> DataFrame:
-    """Observations of the series in ``bits``, and of the few others that share a bit with one."""
+    """Observations of the series and years in ``bits``, and of the few others that share bits with them."""
     place = place_of_series()
     found = observations.withColumn("word", F.shiftright(place, 6)).join(F.broadcast(bits), "word")
-    return found.where(F.getbit("bits", bit_of_word(place)) == 1).drop("word", "bits")
+    return found.where((F.getbit("bits", bit_of_word(place)) == 1) & (F.getbit("years", bit_of_word(F.col("year"))) == 1)).drop(
+        "word", "bits", "years")
 
 
 def new_observations(batch: DataFrame, path: str, parts: Sequence[int], bits: DataFrame | None = None,
@@ -93,7 +107,7 @@ def new_observations(batch: DataFrame, path: str, parts: Sequence[int], bits: Da
 
     ``batch`` has a row for each observation, or one for each line with its numbers in columns
     named by year. Lines are split into observations after the shuffle, which then moves about
-    half as much. Of the stored observations only those of the series in ``bits`` take part.
+    half as much. Of the stored observations only those of the series and years in ``bits`` take part.
 
     Those of the batch and those stored meet in one shuffle, which finds repeats of both
     kinds. It deals whole commodities, so the values of a series stay side by side and
@@ -122,7 +136,8 @@ def merge_lines(lines: DataFrame, observations_path: str, quarantine_path: str,
     observation table that hold the batch's commodities.
     """
     merge_into(quarantine_path, balance.malformed_lines(lines), QUARANTINE_KEY)
-    codes = balance.well_formed(lines).select(*[balance.parse_code(c).alias(c) for c in SERIES_KEYS])
+    codes = balance.well_formed(lines).select(*[balance.parse_code(c).alias(c) for c in SERIES_KEYS],
+                                              *[name for name, _ in balance.named_years(lines)])
     sizes = codes.groupBy(part().alias("part")).count().collect()
     parts = sorted(row["part"] for row in sizes)
     partitions = max(lines.sparkSession.sparkContext.defaultParallelism,

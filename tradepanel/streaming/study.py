@@ -137,7 +137,7 @@ class StreamingStudy:
     def update_outputs(self, parts: Sequence[int], batch: int) -> None:
         generation, years = self.generation()
         touched = store.read_parts(self.spark, self.path("observations"), parts)
-        axis = sorted({*years, *cleaning.year_axis(self.clean(touched.where(F.col("batch") == batch)))})
+        axis = sorted({*years, *cleaning.year_axis(self.further_years(touched.where(F.col("batch") == batch), years))})
         anew = generation in (None, batch) or axis != years or batch - generation >= self.fold_after
         if anew:
             generation = batch
@@ -156,6 +156,17 @@ class StreamingStudy:
             self.spark.createDataFrame([(generation, axis)], "generation bigint, years array<int>").coalesce(
                 1).write.mode("append").parquet(self.path("generations"))
 
+    def further_years(self, observations: DataFrame, years: Sequence[int]) -> DataFrame:
+        """Years of clean observations that are not among ``years``, by commodity and element.
+
+        The pair list may be too large to broadcast. So it is joined last, when each pair and
+        year is one row, not one for every area.
+        """
+        rows = cleaning.exclude_areas(observations.where(~F.col("year").isin(list(years))), self.config.excluded_areas)
+        rows = cleaning.apply_validity_period(rows, self.study.tables.area_periods)
+        rows = cleaning.filter_years(rows, last=self.config.last_year).select("comcode", "elecode", "year").distinct()
+        return cleaning.keep_commodity_elements(rows, self.study.tables.commodity_pairs)
+
     @staticmethod
     def touched_series(observations: DataFrame, batch: int) -> DataFrame:
         """All stored observations of the series to which a batch brought one."""
